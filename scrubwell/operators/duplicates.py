@@ -93,13 +93,12 @@ def find_key_duplicates(
     return find_row_duplicates(df.select(*keys), compare)
 
 
-def duplicate_groups(df: DataFrame, compare: Comparison = fold) -> DataFrame:
-    """The least row of each group of two or more equal rows, and the group's size ``copies``."""
+def count_copies(df: DataFrame, compare: Comparison = fold) -> DataFrame:
+    """The least row of each group of equal rows, and the group's size ``copies``."""
     return (
         df.withColumn("_match", row_key(df, df.columns, compare))
         .groupBy(*_hash_first("_match"))
         .agg(F.min(F.struct(*df.columns)).alias("least"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
         .select("least.*", "copies")
     )
 

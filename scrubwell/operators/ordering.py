@@ -1,6 +1,6 @@
 """Sorting, ranking and numbering without sending a whole table or group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,14 +37,39 @@ def weight_before(
     weight: Column,
     within: Column | None = None,
 ) -> DataFrame:
-    """Add the summed ``weight`` of the rows that sort strictly earlier in the group ``within``.
+    """Add the summed ``weight`` of the rows that sort strictly earlier in the group ``within``."""
+    sliced = _slice(df.withColumn("_weight", weight), order_by, within, F.sum("_weight"), F.sum)
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
+    up_to_here = F.sum("_weight").over(in_slice)
+    tied = F.sum("_weight").over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
+    before = F.coalesce("_carried", F.lit(0)) + up_to_here - tied
+    return sliced.select(*df.columns, before.alias(name))
 
-    The sorted rows are cut into even slices, which may split a group. Each slice is summed on
-    its own and then shifted by the totals of the slices before it.
+
+def with_previous(
+    df: DataFrame, name: str, order_by: Sequence[str], within: Column | None = None
+) -> DataFrame:
+    """Add, as a struct, the ``order_by`` columns of the row before in the group ``within``."""
+    own = F.struct(*order_by)
+    sliced = _slice(df, [F.col(column) for column in order_by], within, F.max(own), F.max)
+    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
+    return sliced.select(*df.columns, F.coalesce(F.lag(own).over(in_slice), "_carried").alias(name))
+
+
+def _slice(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    within: Column | None,
+    summary: Column,
+    combine: Callable[[str], Column],
+) -> DataFrame:
+    """Cut the sorted rows into even slices, so that a window never needs a whole group.
+
+    Adds ``_group``, ``_slice`` and ``_carried``: the ``summary`` of each earlier slice of the
+    same group, combined. The slices are stored, because sampling again could cut elsewhere.
+    ``within`` must not be null.
     """
-    grouped = df.withColumns(
-        {"_group": F.struct((F.lit(0) if within is None else within).alias("value")), "_weight": weight}
-    )
+    grouped = df.withColumn("_group", F.lit(0) if within is None else within)
     sliced = materialize(
         grouped.repartitionByRange("_group", *order_by).withColumn("_slice", F.spark_partition_id())
     )
@@ -54,16 +79,11 @@ def weight_before(
     # Only the first group of a slice can have begun earlier: at most one row per slice.
     carried = (
         sliced.groupBy("_group", "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select("_group", "_slice", F.sum("_weight").over(earlier_slices).alias("_carried"))
+        .agg(summary.alias("_summary"))
+        .select("_group", "_slice", combine("_summary").over(earlier_slices).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
-    up_to_here = F.sum("_weight").over(in_slice)
-    tied = F.sum("_weight").over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
-        *df.columns, (F.coalesce("_carried", F.lit(0)) + up_to_here - tied).alias(name)
-    )
+    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
 
 
 def add_position(
@@ -75,7 +95,7 @@ def add_position(
 ) -> DataFrame:
     """Number a list of distinct values from 1 in sorted order, nulls first."""
     order_by = [value_key(df, column, compare), F.col(column)]
-    group = None if within is None else F.col(within)
+    group = None if within is None else F.struct(within)
     return weight_before(df, name, order_by, F.lit(1), group).withColumn(name, F.col(name) + 1)
 
 

@@ -1,8 +1,9 @@
 """Checks and accounts of what the cleaning job did."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scrubwell.operators.duplicates import duplicate_groups
+from scrubwell.operators.duplicates import count_copies
 from scrubwell.operators.validation import validate
 from scrubwell.plans import audit
 from scrubwell.plans.checks import all_checks
@@ -93,7 +94,8 @@ GROUP BY ALL HAVING main_count <> alt_count"""
 
 def duplicates_after_standardizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the published rows that became equal only through filling and standardizing."""
-    return duplicate_groups(clean(use_all_cores(layoffs(spark, data_dir))))
+    published = clean(use_all_cores(layoffs(spark, data_dir)))
+    return count_copies(published).where(F.col("copies") > 1)
 
 
 DUPLICATES_AFTER_STANDARDIZING_SQL = f"""

@@ -15,6 +15,7 @@ from scrubwell.queries import (
     fills,
     inspection,
     loading,
+    models,
     profiles,
     standardizing,
     streams,
@@ -33,6 +34,7 @@ _MODULES = (
     companies,
     audits,
     analysis,
+    models,
     streams,
 )
 

@@ -18,14 +18,14 @@ FILL_INDUSTRY_FROM_PEERS_SQL = f"""
 SELECT {sql.NINE}, was_missing AND industry IS NOT NULL AS was_filled FROM {sql.filled(_MARKED)}"""
 
 
-def fill_country_from_town(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing countries from other reports that name the same town."""
-    return fill.fill_from_peers(layoffs(spark, data_dir), "country", by="location")
+def fill_stage_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing funding stages from other reports of the same company."""
+    return fill.fill_from_peers(layoffs(spark, data_dir), "stage", by="company")
 
 
-FILL_COUNTRY_FROM_TOWN_SQL = f"""
-SELECT * REPLACE (coalesce(nullif(country, ''), min(nullif(country, '')) FILTER (
-    location IS NOT NULL) OVER (PARTITION BY {sql.folded("location")})) AS country)
+FILL_STAGE_FROM_PEERS_SQL = f"""
+SELECT * REPLACE (coalesce(nullif(stage, ''), min(nullif(stage, '')) FILTER (
+    company IS NOT NULL) OVER (PARTITION BY {sql.COMPANY})) AS stage)
 FROM layoffs"""
 
 
