@@ -10,7 +10,9 @@ apply it to keys only, so their output keeps the spelling of the input. There ar
   equates ``ß`` with ``ss`` at several times the cost.
 """
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,24 +63,22 @@ def value_key(df: DataFrame, column: str, compare: Comparison = fold) -> Column:
     return compare(F.col(column)) if is_text(df, column) else F.col(column)
 
 
-def row_key(
-    df: DataFrame, columns: Sequence[str], compare: Comparison = fold, null_safe: bool = True
-) -> Column:
-    """One value that is equal for two rows exactly when they are equal in ``columns``.
+def row_key(df: DataFrame, columns: Sequence[str], compare: Comparison = fold) -> Column:
+    """One value, never null, that two rows share exactly when they are equal in ``columns``.
 
-    With ``null_safe``, null equals null (but not ``''``). Without it, a row that holds a null
-    has a null key and so joins to nothing.
+    Null equals null but not ``''``.
     """
     keys = [value_key(df, column, compare) for column in columns]
     if compare is fold and all(isinstance(df.schema[c].dataType, _JOINABLE) for c in columns):
         # One string sorts and hashes much faster than a struct. Capitals cannot occur in the
         # parts, so they mark the boundaries and the nulls without any escaping.
-        key = F.concat_ws("X", *[F.coalesce(key.cast("string"), F.lit("N")) for key in keys])
-    else:
-        key = F.struct(*[key.alias(f"key_{position}") for position, key in enumerate(keys)])
-    if null_safe:
-        return key
-    return F.when(all_of([F.col(column).isNotNull() for column in columns]), key)
+        return F.concat_ws("X", *[F.coalesce(key.cast("string"), F.lit("N")) for key in keys])
+    return F.struct(*[key.alias(f"key_{position}") for position, key in enumerate(keys)])
+
+
+def none_null(columns: Sequence[str]) -> Column:
+    """Whether every one of ``columns`` has a value."""
+    return all_of([F.isnotnull(name) for name in columns])
 
 
 def stable_hash(values: Sequence[Column], seed: int = 0) -> Column:
@@ -88,7 +88,4 @@ def stable_hash(values: Sequence[Column], seed: int = 0) -> Column:
 
 def all_of(conditions: Sequence[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
-    result = F.lit(True)
-    for condition in conditions:
-        result = result & condition
-    return result
+    return reduce(operator.and_, conditions) if conditions else F.lit(True)

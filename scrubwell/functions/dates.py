@@ -14,12 +14,12 @@ _FIRST_YEAR_OF_1900S = "70"
 
 # The fields a layout may use, and the digits each accepts. There is no year 0000.
 _FIELDS = {
-    "yyyy": "(?!0000)(?<year>[0-9]{4})",
-    "yy": "(?<year>[0-9]{2})",
-    "MM": "(?<month>[0-9]{2})",
-    "M": "(?<month>[0-9]{1,2})",
-    "dd": "(?<day>[0-9]{2})",
-    "d": "(?<day>[0-9]{1,2})",
+    "yyyy": "(?!0000)[0-9]{4}",
+    "yy": "[0-9]{2}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
 }
 
 
@@ -44,13 +44,24 @@ def require_date(text: Column, *layouts: str) -> Column:
 
 
 def _read(text: Column, layout: str) -> Column:
-    parts = re.split("(y+|M+|d+)", layout)
-    fields = parts[1::2]
-    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - set(_FIELDS):
-        raise ValueError(f"a layout needs one year, month and day out of {list(_FIELDS)}: {layout}")
-    pattern = r"\A *" + "".join(_FIELDS.get(part, re.escape(part)) for part in parts) + r" *\z"
-    year_first = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    separator, fields = _split_layout(layout)
+    pattern = rf"\A *{re.escape(separator).join(_FIELDS[field] for field in fields)} *\z"
+    trimmed = F.trim(text)
+    first_two = F.substring_index(trimmed, separator, 2)
+    pieces = [
+        F.substring_index(trimmed, separator, 1),
+        F.substring_index(first_two, separator, -1),
+        F.substring_index(trimmed, separator, -1),
+    ]
+    year, month, day = (pieces[[field[0] for field in fields].index(kind)] for kind in "yMd")
     if "yy" in fields:
-        century = F.when(year_first >= _FIRST_YEAR_OF_1900S, "19").otherwise("20")
-        year_first = F.concat(century, year_first)
-    return F.when(text.rlike(pattern), year_first.try_cast("date"))
+        year = F.concat(F.when(year >= _FIRST_YEAR_OF_1900S, "19").otherwise("20"), year)
+    return F.when(text.rlike(pattern), F.concat_ws("-", year, month, day).try_cast("date"))
+
+
+def _split_layout(layout: str) -> tuple[str, list[str]]:
+    for separator in "/-.":
+        fields = layout.split(separator)
+        if set(fields) <= set(_FIELDS) and sorted(field[0] for field in fields) == ["M", "d", "y"]:
+            return separator, fields
+    raise ValueError(f"a layout joins a year, month and day of {list(_FIELDS)} by / - or .: {layout}")

@@ -32,9 +32,9 @@ class Donors:
 
     def fill(self, df: DataFrame) -> DataFrame:
         """Fill the gaps of ``df``; those without a donor become null. Only gaps are joined."""
-        key = F.when(is_missing(F.col(self._column)), value_key(df, self._by, self._compare))
-        filled = F.coalesce(_stated(self._column), "_donor")
-        return self.lookup.attach(df, key).withColumn(self._column, filled).drop("_donor")
+        column, key = self._column, value_key(df, self._by, self._compare)
+        offered = self.lookup.attach(df, key, only=is_missing(F.col(column)))
+        return offered.withColumn(column, F.coalesce(_stated(column), "_donor")).drop("_donor")
 
 
 def fill_from_peers(
@@ -82,7 +82,7 @@ def fill_from_family(df: DataFrame, column: str, by: str, links: DataFrame) -> D
     )
     filled = F.coalesce(_stated(column), "_donor", "_family_donor")
     return (
-        offers.attach(df, F.when(is_gap, value_key(df, by)))
+        offers.attach(df, value_key(df, by), only=is_gap)
         .withColumns({"fill_source": source, column: filled})
         .drop("_donor", "_family_donor")
     )

@@ -28,8 +28,7 @@ class Lookup:
     Its size in memory is measured while it is stored. If it fits the session's broadcast
     limit, the other side is not shuffled at all. Beyond the limit both sides are shuffled:
     the rows of hot keys are salted over several tasks, and only the entries they need are
-    replicated. Rows with a null key match nothing and never enter the shuffle, so a caller
-    exempts rows by giving them a null key.
+    replicated. A null key matches nothing.
     """
 
     def __init__(self, entries: DataFrame, **figures: Column) -> None:
@@ -45,32 +44,41 @@ class Lookup:
         narrowed.entries = self.entries.select(KEY, *renamed)
         return narrowed
 
-    def attach(self, rows: DataFrame, key: Column, how: str = "left") -> DataFrame:
-        """``rows`` with the other columns of the entries for ``key``; ``how`` may be "inner"."""
+    def attach(
+        self, rows: DataFrame, key: Column, how: str = "left", only: Column | None = None
+    ) -> DataFrame:
+        """``rows`` with the other columns of the entries for ``key``; ``how`` may be "inner".
+
+        Rows for which ``only`` is not true match nothing and never enter a shuffle.
+        """
         added = [name for name in self.entries.columns if name != KEY]
-        return self._join(rows, key, how).select(*rows.columns, *added)
+        return self._join(rows, key, how, only).select(*rows.columns, *added)
 
-    def matching(self, rows: DataFrame, key: Column) -> DataFrame:
+    def matching(self, rows: DataFrame, key: Column, only: Column | None = None) -> DataFrame:
         """The rows whose key has an entry, each once."""
-        return self._join(rows, key, "left_semi").select(*rows.columns)
+        return self._join(rows, key, "left_semi", only).select(*rows.columns)
 
-    def not_matching(self, rows: DataFrame, key: Column) -> DataFrame:
-        """The rows whose key has no entry."""
-        return self._join(rows, key, "left_anti").select(*rows.columns)
+    def not_matching(self, rows: DataFrame, key: Column, only: Column | None = None) -> DataFrame:
+        """The rows that ``matching`` leaves out."""
+        return self._join(rows, key, "left_anti", only).select(*rows.columns)
 
     def discard(self) -> None:
         """Free the stored entries once nothing will read them again."""
         self._stored.folder.remove()
 
-    def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, key: Column, how: str, only: Column | None) -> DataFrame:
+        if only is not None:
+            if how in ("inner", "left_semi"):
+                return self._join(rows.where(only), key, how, None)
+            if self.is_small:
+                return self._join(rows, F.when(only, key), how, None)
+            exempt = rows.where(~only.eqNullSafe(True))
+            return self._join(rows.where(only), key, how, None).unionByName(exempt, True)
         keyed = rows.withColumn("_probe", key)
         entries = self.entries.withColumnRenamed(KEY, "_probe")
         if self.is_small:
             return keyed.join(F.broadcast(entries), "_probe", how)
-        joined = salted_join(keyed.where(F.col("_probe").isNotNull()), entries, "_probe", how)
-        if how in ("inner", "left_semi"):
-            return joined
-        return joined.unionByName(keyed.where(F.col("_probe").isNull()), allowMissingColumns=True)
+        return salted_join(keyed, entries, "_probe", how)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import Comparison, row_key
+from scrubwell.functions.compare import Comparison, none_null, row_key
 from scrubwell.functions.text import fold
 from scrubwell.operators.lookup import KEY, Lookup
 
 
-def _tuples(df: DataFrame, on: Sequence[str], compare: Comparison, null_safe: bool) -> Lookup:
-    return Lookup(df.select(row_key(df, on, compare, null_safe).alias(KEY)).dropna().distinct())
+def _tuples(df: DataFrame, on: Sequence[str], compare: Comparison, only: Column | None) -> Lookup:
+    rows = df if only is None else df.where(only)
+    return Lookup(rows.select(row_key(df, on, compare).alias(KEY)).distinct())
 
 
 def semi_join(
@@ -25,8 +26,8 @@ def semi_join(
 
     A tuple that holds a null matches nothing, unless ``null_safe`` lets null equal null.
     """
-    tuples = _tuples(other, on, compare, null_safe)
-    return tuples.matching(df, row_key(df, on, compare, null_safe))
+    only = None if null_safe else none_null(on)
+    return _tuples(other, on, compare, only).matching(df, row_key(df, on, compare), only)
 
 
 def delete_matching(
@@ -37,8 +38,8 @@ def delete_matching(
     compare: Comparison = fold,
 ) -> DataFrame:
     """The rows that ``semi_join`` leaves out."""
-    tuples = _tuples(other, on, compare, null_safe)
-    return tuples.not_matching(df, row_key(df, on, compare, null_safe))
+    only = None if null_safe else none_null(on)
+    return _tuples(other, on, compare, only).not_matching(df, row_key(df, on, compare), only)
 
 
 def upsert(
@@ -48,14 +49,11 @@ def upsert(
 
     ``changes`` has one row per key and some of the columns of ``df``; its nulls overwrite too.
     The column ``status`` becomes "updated" or "inserted"; other rows keep theirs, or get "kept"
-    if ``df`` has no such column yet. A key that holds a null matches nothing.
+    if ``df`` has no such column yet. Changes whose key holds a null are ignored.
     """
-    key = row_key(df, on, compare, null_safe=False)
+    key = row_key(df, on, compare)
     incoming = Lookup(
-        changes.select(
-            row_key(changes, on, compare, null_safe=False).alias(KEY),
-            F.struct(*changes.columns).alias("_change"),
-        )
+        changes.where(none_null(on)).select(key.alias(KEY), F.struct("*").alias("_change"))
     )
     applied = Lookup(incoming.matching(df.select(key.alias(KEY)), F.col(KEY)).distinct())
 

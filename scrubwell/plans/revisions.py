@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import all_of
+from scrubwell.functions.compare import none_null
 from scrubwell.functions.dates import is_unreadable_date
 from scrubwell.operators.duplicates import remove_duplicates
 from scrubwell.operators.lookup import KEY, Lookup
@@ -17,7 +17,7 @@ from scrubwell.sources.scratch import materialize, scratch_scope
 
 def has_full_key() -> Column:
     """Whether a correction says which company, site and day it is about."""
-    return all_of([F.col(name).isNotNull() for name in EVENT_KEY])
+    return none_null(EVENT_KEY)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:

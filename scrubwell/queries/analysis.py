@@ -7,12 +7,11 @@ from scrubwell.plans.recipes import MAIN, clean, distinct_reports
 from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.workspace import layoffs
 from scrubwell.schema import CATEGORY_COLUMNS
-from scrubwell.sources.datasets import use_all_cores
 
 
 def _kept_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the main job keeps, without the fill, which no sum by date depends on."""
-    return MAIN.usable(distinct_reports(use_all_cores(layoffs(spark, data_dir))))
+    return MAIN.usable(distinct_reports(layoffs(spark, data_dir)))
 
 
 def monthly_layoff_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ GROUP BY report_year, {sql.COMPANY} QUALIFY year_rank <= 5"""
 
 def layoff_totals_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the clean reports by industry, by country and by stage."""
-    return analysis.totals_by_label(clean(use_all_cores(layoffs(spark, data_dir))))
+    return analysis.totals_by_label(clean(layoffs(spark, data_dir)))
 
 
 _TOTALS = f"""

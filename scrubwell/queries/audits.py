@@ -12,7 +12,6 @@ from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.cleaning import CLEAN_LAYOFFS_ALT_SQL, CLEAN_LAYOFFS_SQL
 from scrubwell.queries.workspace import deliveries, layoffs
 from scrubwell.schema import REPORT_COLUMNS
-from scrubwell.sources.datasets import use_all_cores
 
 
 def _violations_sql(source: str, unreadable_date: str = sql.UNREADABLE_DATE) -> str:
@@ -34,7 +33,7 @@ def _violations_sql(source: str, unreadable_date: str = sql.UNREADABLE_DATE) ->
 
 def validate_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of each rule, in the raw table and in the main job's result."""
-    return audit.validate_before_and_after(use_all_cores(layoffs(spark, data_dir)))
+    return audit.validate_before_and_after(layoffs(spark, data_dir))
 
 
 VALIDATE_LAYOFFS_SQL = f"""
@@ -66,7 +65,7 @@ FROM {sql.numbered("layoffs")}"""
 
 def value_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each industry and country that the main job rewrote, and in how many rows."""
-    return audit.value_changes(use_all_cores(layoffs(spark, data_dir)))
+    return audit.value_changes(layoffs(spark, data_dir))
 
 
 _CHANGES = "SELECT '$column', raw_$column, $column FROM published"
@@ -81,7 +80,7 @@ WHERE old_value IS DISTINCT FROM new_value GROUP BY ALL"""
 
 def compare_job_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows on which the two recipes disagree."""
-    return audit.compare_recipes(use_all_cores(layoffs(spark, data_dir)))
+    return audit.compare_recipes(layoffs(spark, data_dir))
 
 
 COMPARE_JOB_VARIANTS_SQL = f"""
@@ -94,7 +93,7 @@ GROUP BY ALL HAVING main_count <> alt_count"""
 
 def duplicates_after_standardizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the published rows that became equal only through filling and standardizing."""
-    published = clean(use_all_cores(layoffs(spark, data_dir)))
+    published = clean(layoffs(spark, data_dir))
     return count_copies(published).where(F.col("copies") > 1)
 
 

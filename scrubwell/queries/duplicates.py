@@ -13,7 +13,7 @@ from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.workspace import deliveries, layoffs
 from scrubwell.schema import EVENT_KEY, REPORT_COLUMNS, SUSPECT_KEY
 from scrubwell.sources.database import Database
-from scrubwell.sources.datasets import read_dataset, use_all_cores
+from scrubwell.sources.datasets import read_dataset
 
 CANDIDATE_KEYS = {
     "company": ("company",),
@@ -40,7 +40,7 @@ BUILD_NUMBERED_TABLE_SQL = f"SELECT * FROM {sql.numbered('layoffs')}"
 def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row of each set of whole-row duplicates."""
     database = Database.temporary(spark)
-    store_without_duplicates(database, use_all_cores(layoffs(spark, data_dir)), "layoffs_distinct")
+    store_without_duplicates(database, layoffs(spark, data_dir), "layoffs_distinct")
     return database.read("layoffs_distinct")
 
 
@@ -68,7 +68,7 @@ FROM layoffs QUALIFY row_num > 1"""
 
 def suspect_duplicate_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each partial-key group holds copies or different reports, and how they differ."""
-    return duplicates.review_suspects(use_all_cores(layoffs(spark, data_dir)), SUSPECT_KEY)
+    return duplicates.review_suspects(layoffs(spark, data_dir), SUSPECT_KEY)
 
 
 _DIFFERING = ", ".join(
@@ -85,7 +85,7 @@ FROM layoffs GROUP BY {sql.folded(*SUSPECT_KEY)} HAVING count(*) > 1"""
 
 def candidate_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare keys for removing duplicates by the rows they delete and the reports they lose."""
-    return duplicates.profile_keys(use_all_cores(layoffs(spark, data_dir)), CANDIDATE_KEYS)
+    return duplicates.profile_keys(layoffs(spark, data_dir), CANDIDATE_KEYS)
 
 
 _KEY_SUMMARIES = " UNION ALL ".join(
@@ -114,7 +114,7 @@ QUALIFY 1 = row_number() OVER (PARTITION BY {sql.folded(*EVENT_KEY)}
 
 def group_repeated_reports(spark: SparkSession, data_dir: str, max_gap_days: int = 3) -> DataFrame:
     """Find runs of reports for one company and site that are only a few days apart."""
-    dated = use_all_cores(layoffs(spark, data_dir)).withColumn("date", read_date(F.col("date")))
+    dated = layoffs(spark, data_dir).withColumn("date", read_date(F.col("date")))
     episodes = group_episodes(dated, ["company", "location"], "date", "total_laid_off", max_gap_days)
     return episodes.where(F.col("row_count") > 1).withColumnsRenamed(
         {"row_count": "reports", "least": "min_total", "greatest": "max_total"}

@@ -27,7 +27,7 @@ _PARSED_LINES = f"""(
 
 
 def _restored_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark).unused_child("export").uri
+    folder = scratch_folder(spark).fresh_child("export").uri
     csv_files.restore_files(read_dataset(spark, data_dir, "layoff_file_lines"), folder, RAW_REPORTS)
     return folder
 

@@ -1,7 +1,5 @@
 """Work on stored tables: copying, reshaping, updating, deleting and starting over."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,20 +86,17 @@ def reset_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage, change and reset a working table, measuring it against the raw one each time."""
     database, raw = with_raw_table(spark, data_dir)
 
-    def measure(phase: str) -> DataFrame:
-        figures = compare_with_raw(database.read(STAGING), spark.table(raw))
-        return figures.select(F.lit(phase).alias("phase"), "*")
-
     def change(rows: DataFrame) -> DataFrame:
         return add_column(drop_all_null_rows(rows, MEASURES), "row_num", "int")
 
+    # A scan stays on the version that was current when it was made.
     staging.stage_copy(database, raw, STAGING)
-    phases = [measure("staged")]
+    phases = {"staged": database.read(STAGING)}
     database.rewrite(STAGING, change)
-    phases.append(measure("changed"))
+    phases["changed"] = database.read(STAGING)
     staging.reset_staging(database, raw, STAGING)
-    phases.append(measure("reset"))
-    return reduce(DataFrame.unionByName, phases)
+    phases["reset"] = database.read(STAGING)
+    return compare_with_raw(spark.table(raw), phases)
 
 
 RESET_STAGING_SQL = f"""

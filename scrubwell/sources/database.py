@@ -25,7 +25,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scrubwell.sources.folders import Location, OwnFolder
+from scrubwell.sources.folders import FreshLocation, Location
 from scrubwell.sources.scratch import scratch_folder
 
 
@@ -47,7 +47,7 @@ class Draft:
 
     table: str
     rows: DataFrame
-    folder: OwnFolder
+    folder: FreshLocation
     based_on: int
 
 
@@ -65,12 +65,12 @@ class Database:
             raise ValueError("keep_versions must be at least 1")
         self.spark = spark
         self.name = _identifier(name)
-        self.location = Location(
+        self.location = Location.of(
             spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.name}.db"
         )
         self._keep_versions = keep_versions
         self._registered: dict[str, int] = {}
-        self._written: dict[str, list[OwnFolder]] = defaultdict(list)
+        self._written: dict[str, list[FreshLocation]] = defaultdict(list)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_text(self.location)}")
 
     @classmethod
@@ -109,7 +109,7 @@ class Database:
 
     def link(self, table: str, path: str) -> str:
         """Name existing Parquet files and return that name. This class never writes to them."""
-        files = _text(Location(self.spark, path))
+        files = _text(Location.of(self.spark, path))
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION {files}")
         return self.qualified(table)
 
@@ -120,7 +120,7 @@ class Database:
             if exist_ok:
                 return
             raise TableError(f"{self.qualified(table)} exists already")
-        folder = OwnFolder(self._home(table), "data")
+        folder = self._home(table).fresh_child("data")
         folder.make_folder()
         self._adopt(table, current.number, folder, schema)
 
@@ -134,22 +134,26 @@ class Database:
         listed = "" if columns is None else f"({', '.join(f'`{name}`' for name in columns)})"
         self.spark.sql(f"INSERT INTO {self.qualified(table)} {listed} TABLE {{rows}}", rows=rows)
 
-    def append(self, table: str, rows: DataFrame, batch: str | None = None) -> None:
-        """Append all of ``rows`` or none, by column name. A named ``batch`` is added only once."""
-        batch = batch or uuid.uuid4().hex
-        target = self._home(table) / self._require(table).folder / f"batch-{batch}"
+    def append(self, table: str, rows: DataFrame, batch: str | None = None) -> bool:
+        """Append all of ``rows`` or none, by column name.
+
+        A named ``batch`` is added only once: a repeat computes nothing and returns False.
+        """
+        folder = self._home(table) / self._require(table).folder
+        target = folder / f"batch-{batch or uuid.uuid4().hex}"
         if target.exists():
-            return
-        pending = OwnFolder(self._home(table), "pending")
-        schema = self.read(table).schema
+            return False
+        schema = self.spark.table(self.qualified(table)).schema
+        pending = self._home(table).fresh_child("pending")
         rows.select(*schema.names).to(schema).write.parquet(pending.uri)
         pending.move_to(target)
         self.spark.catalog.refreshTable(self.qualified(table))
+        return True
 
     def draft(self, table: str, rows: DataFrame) -> Draft:
         """Write the next content of ``table`` without showing it to anyone yet."""
         based_on = self._writable(table).number
-        folder = OwnFolder(self._home(table), "data")
+        folder = self._home(table).fresh_child("data")
         rows.write.parquet(folder.uri)
         written = self.spark.read.schema(rows.schema).parquet(folder.uri)
         return Draft(table, written, folder, based_on)
@@ -217,9 +221,9 @@ class Database:
         return True
 
     def _adopt(
-        self, table: str, after: int, folder: OwnFolder, schema: StructType, tag: str | None = None
+        self, table: str, after: int, folder: FreshLocation, schema: StructType, tag: str | None = None
     ) -> None:
-        version = _Version(after + 1, folder.uri.rpartition("/")[2], _ddl(schema), tag)
+        version = _Version(after + 1, folder.name, _ddl(schema), tag)
         self._record(table, version)
         self._register(table, version)
         written = self._written[_identifier(table)]
@@ -228,7 +232,7 @@ class Database:
             written.pop(0).remove()
 
     def _record(self, table: str, version: _Version) -> None:
-        note = self._home(table).unused_child("note")
+        note = self._home(table).fresh_child("note")
         note.write_text(json.dumps(vars(version)))
         try:
             note.move_to(self._home(table) / f"versions/{version.number}.json")

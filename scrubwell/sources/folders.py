@@ -3,27 +3,43 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
 class Location:
     """A file or folder, addressed the way Spark's readers and writers address it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        given = self._hadoop.fs.Path(path)
-        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(given)
-        self.uri: str = self._path.toString()
+    uri: str
+    _files: Any = field(repr=False, compare=False)
+    _path_type: Any = field(repr=False, compare=False)
+
+    @staticmethod
+    def of(spark: SparkSession, path: str) -> Location:
+        """Resolve ``path`` against the session's default file system."""
+        path_type = spark._jvm.org.apache.hadoop.fs.Path
+        given = path_type(str(path))
+        files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        return Location(files.makeQualified(given).toString(), files, path_type)
+
+    @cached_property
+    def _path(self) -> Any:
+        return self._path_type(self.uri)
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        return Location(f"{self.uri}/{name}", self._files, self._path_type)
 
-    def unused_child(self, prefix: str) -> Location:
+    def fresh_child(self, prefix: str) -> FreshLocation:
         """A location inside this folder that nothing else has used or will use."""
-        return self / f"{prefix}-{uuid.uuid4().hex}"
+        return FreshLocation(f"{self.uri}/{prefix}-{uuid.uuid4().hex}", self._files, self._path_type)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -59,11 +75,8 @@ class Location:
             stream.close()
 
 
-class OwnFolder(Location):
-    """A folder with a fresh name, made by this process: the only kind the library removes."""
-
-    def __init__(self, parent: Location, prefix: str) -> None:
-        super().__init__(parent._spark, parent.unused_child(prefix).uri)
+class FreshLocation(Location):
+    """A location that this process named at random: the only kind the library ever removes."""
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -15,11 +15,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from scrubwell.sources.folders import Location, OwnFolder
+from scrubwell.sources.folders import FreshLocation, Location
 
-_application_folders: dict[tuple[str, str | None], OwnFolder] = {}
+_application_folders: dict[tuple[str, str | None], FreshLocation] = {}
 _application_folders_lock = threading.Lock()
-_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[FreshLocation | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Stored:
 
     rows: DataFrame
     figures: dict[str, Any]
-    folder: OwnFolder
+    folder: FreshLocation
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -38,8 +38,8 @@ def scratch_folder(spark: SparkSession) -> Location:
     owner = (context.applicationId, shared)
     with _application_folders_lock:
         if owner not in _application_folders:
-            parent = Location(spark, shared or _local_fallback(context.master))
-            folder = OwnFolder(parent, "scrubwell")
+            parent = Location.of(spark, shared or _local_fallback(context.master))
+            folder = parent.fresh_child("scrubwell")
             folder.remove_on_exit()
             _application_folders[owner] = folder
         return _application_folders[owner]
@@ -58,7 +58,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     Jobs that leave their output in tables use this, so that a stream or a long session does
     not pile up intermediate files.
     """
-    folder = OwnFolder(scratch_folder(spark), "scope")
+    folder = scratch_folder(spark).fresh_child("scope")
     token = _scope.set(folder)
     try:
         yield
@@ -70,7 +70,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def store(df: DataFrame, **figures: Column) -> Stored:
     """Compute ``df`` now, measuring the aggregates in ``figures`` in the same pass."""
     spark = df.sparkSession
-    folder = OwnFolder(_scope.get() or scratch_folder(spark), "result")
+    folder = (_scope.get() or scratch_folder(spark)).fresh_child("result")
     observation = Observation()
     if figures:
         df = df.observe(observation, *[figure.alias(name) for name, figure in figures.items()])

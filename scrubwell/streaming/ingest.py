@@ -18,7 +18,6 @@ from scrubwell.schema import RAW_REPORTS, REPORT_COLUMNS
 from scrubwell.session import run_together
 from scrubwell.sources.csv_files import parse_files, parse_lines
 from scrubwell.sources.database import Database
-from scrubwell.sources.scratch import materialize
 from scrubwell.streaming.batches import for_each_batch
 
 
@@ -72,8 +71,9 @@ def pass_first_arrivals(
     database.create(table, first_seen.schema, exist_ok=True)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        # Computed even if the batch was appended before, because computing it saves the state.
-        database.append(table, materialize(rows), batch)
+        if not database.append(table, rows, batch):
+            # A repeated batch must still be computed, because that is what saves its state.
+            rows.write.format("noop").mode("append").save()
 
     return for_each_batch(first_seen, database, table, handle, "update")
 

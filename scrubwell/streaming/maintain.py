@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from scrubwell.functions.compare import row_key
 from scrubwell.functions.text import is_missing
 from scrubwell.operators.lookup import KEY, Lookup
-from scrubwell.operators.matching import delete_matching
 from scrubwell.operators.profile import stack_columns
 from scrubwell.plans.checks import all_checks
 from scrubwell.plans.job import CleaningJob
@@ -21,7 +20,7 @@ from scrubwell.plans.revisions import has_full_key, latest_corrections
 from scrubwell.schema import CATEGORY_COLUMNS, EVENT_KEY
 from scrubwell.session import run_together
 from scrubwell.sources.database import Database
-from scrubwell.sources.scratch import materialize, store
+from scrubwell.sources.scratch import materialize
 from scrubwell.streaming.batches import for_each_batch
 
 _SECONDS_PER_DAY = 86_400
@@ -90,11 +89,12 @@ def keep_new_labels(
 ) -> DataStreamWriter:
     """Keep a list of the arriving values that the same column of ``history`` has never held.
 
-    Values are counted in the state store first, so each is looked up once per batch.
+    The state is one row per distinct value, so only those are compared with the history, whose
+    own distinct values are worked out once, when this is called.
     """
     stored_values = stack_columns(history, columns).distinct()
     key = row_key(stored_values, ["column_name", "value"]).alias(KEY)
-    known = Lookup(stored_values.select(key))
+    known = materialize(stored_values.select(key))
     totals = (
         stack_columns(arrivals, columns, keep=["delivery_id"])
         .where(~is_missing(F.col("value")))
@@ -108,9 +108,6 @@ def keep_new_labels(
     database.create(table, totals.drop(KEY).schema, exist_ok=True)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        new = store(known.not_matching(materialize(rows), F.col(KEY)).drop(KEY), n=F.count("*"))
-        if new.figures["n"]:
-            others = delete_matching(database.read(table), new.rows, ["column_name", "label"])
-            database.replace(table, others.unionByName(new.rows), tag=batch)
+        database.replace(table, rows.join(known, KEY, "left_anti").drop(KEY), tag=batch)
 
-    return for_each_batch(totals, database, table, handle, "update")
+    return for_each_batch(totals, database, table, handle, "complete")

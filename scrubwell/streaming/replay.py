@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from scrubwell.sources.csv_files import read_lines, restore_files
-from scrubwell.sources.folders import Location, OwnFolder
+from scrubwell.sources.folders import Location
 from scrubwell.sources.scratch import scratch_folder
 from scrubwell.streaming.batches import catch_up, read_arrivals
 
@@ -24,7 +24,7 @@ def replay_table(
 ) -> None:
     """Feed ``history`` to ``job`` by ascending ``arrival``; rows that share one stay together."""
     spark = history.sparkSession
-    folder = OwnFolder(scratch_folder(spark), "replay")
+    folder = scratch_folder(spark).fresh_child("replay")
     _with_wave(history, arrival, waves).write.partitionBy("wave").parquet((folder / "waiting").uri)
     _deliver(folder, waves, lambda inbox: job(read_arrivals(spark, inbox, schema)))
     folder.remove()
@@ -33,7 +33,7 @@ def replay_table(
 def replay_files(archive: DataFrame, schema: StructType, job: StreamingJob, waves: int = 3) -> None:
     """Feed an archive of CSV lines (see ``restore_files``) to ``job`` as arriving files."""
     spark = archive.sparkSession
-    folder = OwnFolder(scratch_folder(spark), "replay")
+    folder = scratch_folder(spark).fresh_child("replay")
     restore_files(_with_wave(archive, "file_id", waves), (folder / "waiting").uri, schema, "wave")
     _deliver(folder, waves, lambda inbox: job(read_lines(spark, inbox, "\n", stream=True)))
     folder.remove()
