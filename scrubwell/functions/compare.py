@@ -76,6 +76,11 @@ def row_key(df: DataFrame, columns: Sequence[str], compare: Comparison = fold) -
     return F.struct(*[key.alias(f"key_{position}") for position, key in enumerate(keys)])
 
 
+def hashes_alike(df: DataFrame, column: str) -> bool:
+    """Whether equal values of ``column`` have equal ``xxhash64``, which ignores collations."""
+    return " collate " not in df.schema[column].dataType.simpleString()
+
+
 def none_null(columns: Sequence[str]) -> Column:
     """Whether every one of ``columns`` has a value."""
     return all_of([F.isnotnull(name) for name in columns])

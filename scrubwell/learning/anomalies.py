@@ -3,23 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.numbers import read_share, share_status
+from scrubwell.functions.numbers import share_status
 from scrubwell.functions.text import plain_name
-from scrubwell.learning.head_counts import expected_totals
+from scrubwell.learning.head_counts import describe, with_estimates
+from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.operators.ordering import add_rank
 from scrubwell.operators.profile import commonest, stack_columns
 from scrubwell.session import run_together
-from scrubwell.sources.scratch import materialize
+from scrubwell.sources.scratch import materialize, store
 
 _FIGURES = ("total_laid_off", "funds_raised_millions")
 # Scores count standard deviations. Findings that are not a matter of degree get a fixed one.
 _CERTAINLY_WRONG = 20.0
+_CONTRADICTORY = 8.0
 _BADLY_WRITTEN = 5.0
+_UNUSUAL = 3.5
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
-# Floors for the spreads on the log scale, so that near-constant data does not inflate scores.
+# A floor on the log scale, so that near-constant totals do not inflate scores.
 _LEAST_TOTAL_SPREAD = 0.1
-_LEAST_FUNDS_SPREAD = 1.0
+# A company's funds mostly stay the same and then jump, by about this much on the log scale.
+_FUNDS_SPREAD = 1.0
 
 
 def find_placeholders(reports: DataFrame) -> DataFrame:
@@ -50,30 +54,42 @@ def find_placeholders(reports: DataFrame) -> DataFrame:
 def score_reports(reports: DataFrame) -> DataFrame:
     """Every report with its ``expected_total``, ``anomaly_score``, ``reason`` and ``anomaly_rank``.
 
-    The score is that of the report's worst finding, and the reason names it; reports within three
-    standard deviations of the usual have the reason "ordinary". Rank 1 is the most suspicious.
+    The score is that of the report's worst finding, and the reason names it, or is "ordinary" if
+    the score is low. Rank 1 is the most suspicious.
     """
-    expected, placeholders = run_together(
+    placeholders = find_placeholders(reports).collect()
+    is_placeholder = {
+        name: F.col(name).isin([row.value for row in placeholders if row.column_name == name])
+        for name in _FIGURES
+    }
+    described = describe(reports, trusted=~is_placeholder["total_laid_off"]).rows
+    error, has_share = F.abs(F.col("target") - F.log("estimated_total")), F.isnotnull("log_share")
+    estimated, usual_funds = run_together(
         reports.sparkSession,
-        lambda: expected_totals(reports),
-        lambda: find_placeholders(reports).collect(),
+        lambda: store(
+            with_estimates(described),
+            with_share=_spread(F.when(has_share, error)),
+            without_share=_spread(F.when(~has_share, error)),
+        ),
+        lambda: Lookup(
+            described.groupBy(F.col("name").alias(KEY)).agg(
+                F.percentile_approx("log_funds", 0.5, 100).alias("usual_funds")
+            )
+        ),
     )
+    with_share, without_share = estimated.figures.values()
     total, funds = (F.col(name) for name in _FIGURES)
     share = F.col("percentage_laid_off")
-
-    def is_placeholder(name: str) -> Column:
-        return F.col(name).isin([row.value for row in placeholders if row.column_name == name])
-
     findings = {
-        "placeholder_total": F.when(is_placeholder("total_laid_off"), _CERTAINLY_WRONG),
-        "placeholder_funds": F.when(is_placeholder("funds_raised_millions"), _CERTAINLY_WRONG),
-        "impossible_total": F.when(total < 1, _CERTAINLY_WRONG),
+        "placeholder_total": F.when(is_placeholder["total_laid_off"], _CERTAINLY_WRONG),
+        "placeholder_funds": F.when(is_placeholder["funds_raised_millions"], _CERTAINLY_WRONG),
+        "impossible_total": F.when(total < 0, _CERTAINLY_WRONG).when(total == 0, _CONTRADICTORY),
         "impossible_funds": F.when(funds.isNotNull() & F.isnull("log_funds"), _CERTAINLY_WRONG),
         "impossible_share": F.when(
-            (share_status(share) == "too_large") | (read_share(share) == 0), _BADLY_WRITTEN
+            ~has_share & share_status(share).isin("ok", "too_large"), _BADLY_WRITTEN
         ),
-        "total_at_odds": F.when(~is_placeholder("total_laid_off"), _total_surprise(expected)),
-        "funds_at_odds": F.abs(F.col("log_funds") - F.col("usual_log_funds")) / _LEAST_FUNDS_SPREAD,
+        "total_at_odds": error / F.when(has_share, with_share).otherwise(without_share),
+        "funds_at_odds": F.abs(F.col("log_funds") - F.col("usual_funds")) / _FUNDS_SPREAD,
     }
     worst = F.greatest(
         *[
@@ -82,21 +98,21 @@ def score_reports(reports: DataFrame) -> DataFrame:
         ]
     )
     score = F.col("_worst.score")
-    scored = expected.withColumn("_worst", worst).select(
-        *reports.columns,
-        F.bround("estimated_total", 1).alias("expected_total"),
-        F.bround(score, 2).alias("anomaly_score"),
-        F.when(score >= 3, F.col("_worst.reason")).otherwise("ordinary").alias("reason"),
+    scored = (
+        usual_funds.attach(estimated.rows, F.col("name"))
+        .withColumn("_worst", worst)
+        .select(
+            *reports.columns,
+            F.bround("estimated_total", 1).alias("expected_total"),
+            F.bround(score, 2).alias("anomaly_score"),
+            F.when(score >= _UNUSUAL, F.col("_worst.reason")).otherwise("ordinary").alias("reason"),
+        )
     )
-    ranked = materialize(scored).withColumn("_descending", -F.col("anomaly_score"))
+    ranked = materialize(scored).withColumn("_descending", 0 - F.col("anomaly_score"))
     return add_rank(ranked, "_descending", "anomaly_rank").drop("_descending")
 
 
-def _total_surprise(expected: DataFrame) -> Column:
-    """How many usual errors a total lies from its estimate; without a share, errors are larger."""
-    error, has_share = F.abs(F.col("target") - F.log("estimated_total")), F.col("has_share") == 1
-    usual = expected.agg(
-        *[F.percentile_approx(F.when(kind, error), 0.5, 1000) for kind in (has_share, ~has_share)]
-    ).first()
-    with_share, without = (max((e or 0) / _MEDIAN_DEVIATION, _LEAST_TOTAL_SPREAD) for e in usual)
-    return error / F.when(has_share, with_share).otherwise(without)
+def _spread(error: Column) -> Column:
+    """Aggregate: the standard deviation that the median error implies, whatever the outliers."""
+    implied = F.percentile_approx(error, 0.5, 1000) / _MEDIAN_DEVIATION
+    return F.greatest(implied, F.lit(_LEAST_TOTAL_SPREAD))

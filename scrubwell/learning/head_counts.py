@@ -5,49 +5,67 @@ stage hint at that size, and the company's other reports pin it down.
 """
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import row_key
 from scrubwell.functions.numbers import read_share
-from scrubwell.functions.text import plain_name
+from scrubwell.functions.text import fold, plain_name
 from scrubwell.learning.regression import predict_out_of_fold
 from scrubwell.learning.scorecard import Predictions, Scorecard, fold_of, reported
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.schema import REPORT_COLUMNS
-from scrubwell.sources.scratch import materialize
+from scrubwell.session import run_together
+from scrubwell.sources.scratch import Stored, store
 
 _LARGEST_INTEGER = 2**31 - 1
 # Without its share, a report says much less about the size of the company.
 _WEIGHT_WITHOUT_SHARE = 0.15
 
 
-def expected_totals(reports: DataFrame) -> DataFrame:
-    """The reports with ``estimated_total`` and the model's inputs.
+def log_funds() -> Column:
+    """The funds on a log scale; null if negative or stuck at the largest integer."""
+    funds = F.col("funds_raised_millions")
+    return F.when(funds.between(0, _LARGEST_INTEGER - 1), F.log1p(funds))
 
-    Those include ``target`` (the log of a total above 0), ``has_share``, ``log_funds`` and the
-    company's median of that, ``usual_log_funds``. Reports that agree in the other eight columns
-    share a fold, so no estimate rests on the report itself or on a copy of it.
+
+def describe(reports: DataFrame, trusted: Column | None = None) -> Stored:
+    """Store the reports with the model's view of them, measuring the ``median`` of ``target``.
+
+    ``target`` is the log of a total that is above 0 and ``trusted``. Reports that agree in the
+    other eight columns share a fold, so no estimate rests on the report itself or on a copy.
     """
-    funds, share = F.col("funds_raised_millions"), read_share(F.col("percentage_laid_off"))
     others = [name for name in REPORT_COLUMNS if name != "total_laid_off"]
-    described = materialize(
-        reports.select(
-            "*",
-            plain_name(F.col("company")).alias("name"),
-            fold_of(row_key(reports, others)).alias("fold"),
-            F.log("total_laid_off").alias("target"),
-            F.log(share).alias("log_share"),
-            F.when(funds.between(0, _LARGEST_INTEGER - 1), F.log1p(funds)).alias("log_funds"),
-        )
-    )
-    usual_funds = Lookup(
-        described.groupBy(F.col("name").alias(KEY)).agg(
-            F.percentile_approx("log_funds", 0.5, 100).alias("usual_log_funds")
-        )
+    target = F.log("total_laid_off")
+    described = reports.withColumns(
+        {
+            "name": plain_name(F.col("company")),
+            "stage_name": plain_name(F.col("stage")),
+            "fold": fold_of(fold(F.concat_ws("", *[F.col(n).cast("string") for n in others]))),
+            "target": target if trusted is None else F.when(trusted, target),
+            "log_share": F.log(read_share(F.col("percentage_laid_off"))),
+            "log_funds": log_funds(),
+        }
     )
-    size, has_share = F.coalesce("log_funds", "usual_log_funds"), F.col("log_share").isNotNull()
+    return store(described, median=F.percentile_approx("target", 0.5, 1000))
+
+
+def with_estimates(described: DataFrame) -> DataFrame:
+    """Add ``estimated_total`` to the rows of ``describe``.
+
+    Missing funds are taken from the company's other reports, or else from those at its stage.
+    """
+
+    def mean_funds(by: str) -> Lookup:
+        means = described.groupBy(F.col(by).alias(KEY)).agg(F.avg("log_funds").alias(f"{by}_funds"))
+        return Lookup(means)
+
+    cases, keys = described, ("name", "stage_name")
+    lookups = run_together(described.sparkSession, *[partial(mean_funds, key) for key in keys])
+    for key, lookup in zip(keys, lookups):
+        cases = lookup.attach(cases, F.col(key), only=F.isnull("log_funds"))
+    size, has_share = F.coalesce("log_funds", "name_funds", "stage_name_funds"), F.isnotnull("log_share")
     features = {
         "share_term": F.coalesce("log_share", F.lit(0.0)),
         "has_share": has_share.cast("int"),
@@ -55,23 +73,23 @@ def expected_totals(reports: DataFrame) -> DataFrame:
         "funds_curve": F.coalesce(F.sqrt(size), F.lit(0.0)),
         "has_funds": size.isNotNull().cast("int"),
     }
-    stage = F.concat_ws("/", size.isNull().cast("string"), plain_name(F.col("stage")))
     weight = F.when(has_share, 1.0).otherwise(_WEIGHT_WITHOUT_SHARE)
-    cases = usual_funds.attach(described, F.col("name")).withColumns(
-        features | {"stage_group": stage, "weight": weight}
+    predicted = predict_out_of_fold(
+        cases.withColumns(features | {"weight": weight}), list(features), group="name"
     )
     plausible = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(_LARGEST_INTEGER)))
-    predicted = predict_out_of_fold(cases, list(features), groups=["stage_group", "name"])
-    return predicted.withColumn("estimated_total", F.exp(plausible))
+    return predicted.select(*described.columns, F.exp(plausible).alias("estimated_total"))
 
 
 def estimate_totals(reports: DataFrame) -> Predictions:
     """Every report unchanged, with an ``estimated_total`` that is always a positive number."""
-    expected = expected_totals(reports)
-    target = F.col("target")
-    median = next(iter(expected.approxQuantile("target", [0.5], 0.001)), 0.0)
-    cases, error, baseline = expected.agg(
-        F.count(target), F.avg(F.abs(target - F.log("estimated_total"))), F.avg(F.abs(target - median))
-    ).first()
+    described, actual = describe(reports), F.log("total_laid_off")
+    estimated = store(
+        with_estimates(described.rows).select(*reports.columns, "estimated_total"),
+        cases=F.count(actual),
+        error=F.avg(F.abs(actual - F.log("estimated_total"))),
+        baseline=F.avg(F.abs(actual - (described.figures["median"] or 0.0))),
+    )
+    cases, error, baseline = estimated.figures.values()
     scorecard = Scorecard("mean absolute log error", cases, error, "median", baseline)
-    return reported("head counts", expected.select(*reports.columns, "estimated_total"), scorecard)
+    return reported("head counts", estimated.rows, scorecard)

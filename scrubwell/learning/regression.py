@@ -18,42 +18,36 @@ _RIDGE = 1e-3
 
 
 def predict_out_of_fold(
-    cases: DataFrame,
-    features: Sequence[str],
-    groups: Sequence[str],
-    shrinkage: float = 0.5,
-    largest_residual: float = 3.0,
+    cases: DataFrame, features: Sequence[str], group: str, shrinkage: float = 0.4
 ) -> DataFrame:
     """Add a ``prediction`` of ``target`` from a model fitted on the other values of ``fold``.
 
-    ``cases`` also has a ``weight``, the non-null numeric ``features`` and the ``groups`` keys;
-    rows with a null target are predicted but not learned from. After the linear part, each
-    group in turn gets the mean of its residuals, clipped so that a wild entry cannot dominate
-    and pulled towards zero as if it had ``shrinkage`` more weight on rows without error.
+    ``cases`` also has a ``weight``, the non-null numeric ``features`` and the key ``group``; rows
+    with a null target are predicted but not learned from. On top of the linear part, each group
+    gets the mean of its residuals, pulled towards zero as if it had ``shrinkage`` more weight on
+    rows without error. From three rows on, the two extremes are left out of that mean, so that a
+    wild entry does not spoil the predictions for the rest of its group.
     """
     terms = ["1", *features]
     linear = [
-        F.expr(" + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms)))
+        " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, terms))
         for weights in _fit_linear(cases, terms)
     ]
-    by_fold = [f"_without_fold_{held}" for held in range(FOLDS)]
-    rows = cases.withColumns(dict(zip(by_fold, linear)))
 
     def effect(held: int) -> Column:
-        residual = F.col("target") - F.col(by_fold[held])
-        clipped = F.greatest(F.least(residual, F.lit(largest_residual)), F.lit(-largest_residual))
         weight = F.when(F.col("fold") != held, F.col("weight"))
-        return F.sum(weight * clipped) / (F.sum(weight) + shrinkage)
+        error, rows = weight * F.expr(f"target - ({linear[held]})"), F.count(weight)
+        trimmed = (F.sum(error) - F.max(error) - F.min(error)) * rows / (rows - 2)
+        return F.when(rows > 2, trimmed).otherwise(F.sum(error)) / (F.sum(weight) + shrinkage)
 
-    for group in groups:
-        effects = Lookup(
-            rows.where(F.col("target").isNotNull())
-            .groupBy(F.col(group).alias(KEY))
-            .agg(*[effect(held).alias(f"{name}_effect") for held, name in enumerate(by_fold)])
-        )
-        shifted = {name: F.col(name) + F.coalesce(f"{name}_effect", F.lit(0)) for name in by_fold}
-        rows = effects.attach(rows, F.col(group)).withColumns(shifted).select(*rows.columns)
-    return rows.select(*cases.columns, F.array(*by_fold)[F.col("fold")].alias("prediction"))
+    effects = Lookup(
+        cases.where(F.col("target").isNotNull())
+        .groupBy(F.col(group).alias(KEY))
+        .agg(*[effect(held).alias(f"_effect_{held}") for held in range(FOLDS)])
+    )
+    by_fold = [F.expr(f"{linear[held]} + coalesce(_effect_{held}, 0)") for held in range(FOLDS)]
+    prediction = F.array(*by_fold)[F.col("fold")].alias("prediction")
+    return effects.attach(cases, F.col(group)).select(*cases.columns, prediction)
 
 
 def _fit_linear(cases: DataFrame, terms: Sequence[str]) -> list[list[float]]:

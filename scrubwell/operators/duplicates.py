@@ -10,14 +10,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import Comparison, row_key, sortable_columns
+from scrubwell.functions.compare import Comparison, hashes_alike, row_key, sortable_columns
 from scrubwell.functions.text import fold
 from scrubwell.operators.ordering import expand_range, weight_before
 
+_GROUP = ("_hash", "_match")
 
-def _hash_first(key: str) -> list[Column]:
-    """Group by a hash and then by the key, so that sorting mostly compares two integers."""
-    return [F.xxhash64(key), F.col(key)]
+
+def _with_group(df: DataFrame, keys: Sequence[str], compare: Comparison) -> DataFrame:
+    """Add the columns ``_GROUP``. The hash leads, so that sorting mostly compares two integers."""
+    keyed = df.withColumn("_match", row_key(df, keys, compare))
+    return keyed.withColumn("_hash", F.xxhash64("_match" if hashes_alike(keyed, "_match") else F.lit(0)))
 
 
 def _full_order(df: DataFrame, order_by: Sequence[Column]) -> list[Column]:
@@ -42,9 +45,8 @@ def remove_duplicates(
     if keep > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = number_rows(df, keys, order_by, "_number", compare)
     else:
-        group = Window.partitionBy(*_hash_first("_match")).orderBy(*_full_order(df, order_by))
-        keyed = df.withColumn("_match", row_key(df, keys, compare))
-        numbered = keyed.withColumn("_number", F.row_number().over(group))
+        group = Window.partitionBy(*_GROUP).orderBy(*_full_order(df, order_by))
+        numbered = _with_group(df, keys, compare).withColumn("_number", F.row_number().over(group))
     return numbered.where(F.col("_number") <= keep).select(*df.columns)
 
 
@@ -64,20 +66,16 @@ def number_rows(
     keys = keys or df.columns
     order = _full_order(df, order_by)
     copies = F.col("_copies")
-    counted = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_match", row_key(df, keys, compare))
-    )
+    counted = _with_group(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), keys, compare)
     if set(keys) == set(df.columns):
         # All that is left of a group are the spellings of one row.
-        group = Window.partitionBy(*_hash_first("_match")).orderBy(*order)
+        group = Window.partitionBy(*_GROUP).orderBy(*order)
         so_far = F.sum(copies).over(group.rowsBetween(Window.unboundedPreceding, 0))
         placed = counted.withColumn("_before", so_far - copies)
     else:
         placed = weight_before(counted, "_before", order, copies, within=F.col("_match"))
     first = F.greatest("_before", F.lit(skip)) + 1
-    numbered = expand_range(placed.drop("_match"), first, F.col("_before") + copies, name)
+    numbered = expand_range(placed.drop(*_GROUP), first, F.col("_before") + copies, name)
     return numbered.select(*df.columns, name)
 
 
@@ -96,8 +94,8 @@ def find_key_duplicates(
 def count_copies(df: DataFrame, compare: Comparison = fold) -> DataFrame:
     """The least row of each group of equal rows, and the group's size ``copies``."""
     return (
-        df.withColumn("_match", row_key(df, df.columns, compare))
-        .groupBy(*_hash_first("_match"))
+        _with_group(df, df.columns, compare)
+        .groupBy(*_GROUP)
         .agg(F.min(F.struct(*df.columns)).alias("least"), F.count("*").alias("copies"))
         .select("least.*", "copies")
     )
@@ -119,16 +117,13 @@ def review_suspects(df: DataFrame, keys: Sequence[str], compare: Comparison = fo
     least_keys = [F.min(name).alias(name) for name in keys]
     differing = [F.when(F.min(name) != F.max(name), name) for name in others]
     variants = (
-        df.select(
-            *keys,
-            row_key(df, keys, compare).alias("_match"),
-            *[row_key(df, [name], compare).alias(name) for name in others],
-        )
-        .groupBy(*_hash_first("_match"), *others)
+        _with_group(df, keys, compare)
+        .withColumns({name: row_key(df, [name], compare) for name in others})
+        .groupBy(*_GROUP, *others)
         .agg(*least_keys, F.count("*").alias("_copies"))
     )
     return (
-        variants.groupBy(*_hash_first("_match"))
+        variants.groupBy(*_GROUP)
         .agg(
             *least_keys,
             F.sum("_copies").alias("row_count"),

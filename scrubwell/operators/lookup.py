@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubwell.functions.compare import sortable_columns
+from scrubwell.functions.compare import hashes_alike, sortable_columns
 from scrubwell.session import broadcast_limit, shuffle_partitions
 from scrubwell.sources.scratch import store
 
@@ -86,8 +86,11 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
 
     One extra pass over the key of ``left`` finds them. A row's salt depends on its values and
     its input partition, never on chance or on row order, so a task that is run again after
-    losing an executor sends every row to the same place.
+    losing an executor sends every row to the same place. Collated keys cannot be salted by
+    hash and are left to Spark's adaptive skew handling.
     """
+    if not hashes_alike(left, on):
+        return left.join(right, on, how)
     pieces = shuffle_partitions(left.sparkSession) * _PIECES_PER_TASK
     slot = F.pmod(F.xxhash64(on), F.lit(pieces * _SLOTS_PER_PIECE))
     load = store(left.groupBy(slot.alias("_slot")).count(), rows=F.sum("count"))

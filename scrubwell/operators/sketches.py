@@ -11,17 +11,15 @@ from scrubwell.functions.text import fold
 from scrubwell.operators.profile import per_column
 
 
-def approx_distinct_profile(
-    df: DataFrame, precision: int = 15, compare: Comparison = fold
-) -> DataFrame:
-    """Per column, the exact number of non-null rows and an estimate of their distinct values.
+def approx_distinct_profile(df: DataFrame, precision: int = 15) -> DataFrame:
+    """Per column, the exact number of non-null rows and an estimate of its distinct folded values.
 
     The standard error is about ``1 / sqrt(2 ** precision)``: 0.6% by default.
     """
 
     def figures(name: str) -> list[Column]:
         # Hashed first, because the sketch would skip empty text and takes few types.
-        item = F.when(F.col(name).isNotNull(), F.xxhash64(value_key(df, name, compare)))
+        item = F.when(F.col(name).isNotNull(), F.xxhash64(value_key(df, name)))
         estimate = F.hll_sketch_estimate(F.hll_sketch_agg(item, precision))
         return [F.count(name).alias("non_null_count"), estimate.alias("distinct_estimate")]
 

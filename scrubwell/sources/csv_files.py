@@ -27,7 +27,14 @@ SKIPPED, BAD_SHAPE, BAD_INTEGER, LOADED = OUTCOMES = (
 
 # Possessive, so that a line of any length is matched without backtracking or deep recursion.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_DIALECT = {"quote": '"', "escape": '"', "nullValue": "NULL", "emptyValue": ""}
+_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # Left at its default, this makes the parser swallow NUL characters. No line holds a line feed.
+    "charToEscapeQuoteEscaping": "\n",
+    "nullValue": "NULL",
+    "emptyValue": "",
+}
 
 
 def read_lines(

@@ -76,7 +76,8 @@ def store(df: DataFrame, **figures: Column) -> Stored:
         df = df.observe(observation, *[figure.alias(name) for name, figure in figures.items()])
     df.write.parquet(folder.uri)
     rows = spark.read.schema(df.schema).parquet(folder.uri)
-    return Stored(rows, observation.get if figures else {}, folder)
+    measured = observation.get if figures else {}
+    return Stored(rows, {name: measured[name] for name in figures}, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def write_odd_tables(folder, empty=False):
         return chance.choice([None, datetime.date(2021, 1, 1), datetime.date(2022, 1, 1)])
 
     arriving += chance.sample(stored, 50) + [Report(industry="Brand New", stage="Série Z")] * 2
+    arriving += [Report(company=name) for name in ("Ostrevane Food", " ÁCNESS", LONG_NAME + "x")]
     names = [name for name in VALUES.company if name not in ("Lone", "Heir", "Ring A")]
     links = [(chance.choice(names), chance.choice(names)) for _ in range(20)]
     links += [("Ring A", "Ring B"), ("ring b", "Ring A"), ("Tail", "Ring A"), ("Self", "SELF")]

@@ -3,13 +3,17 @@
 import contextlib
 import datetime
 import io
+import itertools
 import re
 import unicodedata
 from collections import Counter, namedtuple
+from unittest import mock
 
 from pyspark.sql import functions as F
 
 from scrubwell.schema import RAW_REPORTS, REPORT_COLUMNS
+from scrubwell.sources.database import Database
+from scrubwell.sources.scratch import materialize
 
 # Companies, places and figures in all tests are made up.
 Report = namedtuple(
@@ -50,7 +54,7 @@ def plan_of(df):
 
 def largest_task_share(df):
     """The share of the rows that the busiest task of the last stage produces."""
-    sizes = column(df.groupBy(F.spark_partition_id()).count(), "count")
+    sizes = column(materialize(df).groupBy("_metadata.file_name").count(), "count")
     return max(sizes) / sum(sizes)
 
 
@@ -66,6 +70,34 @@ def configured(spark, settings):
             spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+@contextlib.contextmanager
+def stopping(target, method, after_calls=0, finish_call=False):
+    """Let ``after_calls`` calls of a method pass, and stop before or after each later one."""
+    original, calls = getattr(target, method), itertools.count()
+
+    def failing(*arguments, **options):
+        if next(calls) < after_calls:
+            return original(*arguments, **options)
+        if finish_call:
+            original(*arguments, **options)
+        raise Stop
+
+    with mock.patch.object(target, method, failing):
+        yield
+
+
+def restarted(database):
+    """The database as a new process with an empty catalog finds it."""
+    for table in database.spark.sql(f"SHOW TABLES IN {database.name}").collect():
+        if not table.isTemporary:
+            database.spark.sql(f"DROP TABLE {database.name}.{table.tableName}")
+    return Database(database.spark, database.name, database.location.uri)
+
+
 def folded(value):
     if not isinstance(value, str):
         return value
