@@ -64,4 +64,4 @@ def _split_layout(layout: str) -> tuple[str, list[str]]:
         fields = layout.split(separator)
         if set(fields) <= set(_FIELDS) and sorted(field[0] for field in fields) == ["M", "d", "y"]:
             return separator, fields
-    raise ValueError(f"a layout joins a year, month and day of {list(_FIELDS)} by / - or .: {layout}")
+    raise ValueError(f"layout {layout!r} must join three of {list(_FIELDS)} by one of / - .")

@@ -9,6 +9,7 @@ from scrubwell.learning.head_counts import describe, with_estimates
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.operators.ordering import add_rank
 from scrubwell.operators.profile import commonest, stack_columns
+from scrubwell.schema import REPORT_COLUMNS
 from scrubwell.session import run_together
 from scrubwell.sources.scratch import materialize, store
 
@@ -62,7 +63,7 @@ def score_reports(reports: DataFrame) -> DataFrame:
         name: F.col(name).isin([row.value for row in placeholders if row.column_name == name])
         for name in _FIGURES
     }
-    described = describe(reports, trusted=~is_placeholder["total_laid_off"]).rows
+    described = describe(reports, REPORT_COLUMNS, trusted=~is_placeholder["total_laid_off"]).rows
     error, has_share = F.abs(F.col("target") - F.log("estimated_total")), F.isnotnull("log_share")
     estimated, usual_funds = run_together(
         reports.sparkSession,

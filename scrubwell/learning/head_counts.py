@@ -5,6 +5,7 @@ stage hint at that size, and the company's other reports pin it down.
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from scrubwell.learning.scorecard import Predictions, Scorecard, fold_of, report
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.schema import REPORT_COLUMNS
 from scrubwell.session import run_together
-from scrubwell.sources.scratch import Stored, store
+from scrubwell.sources.scratch import Stored, materialize, store
 
 _LARGEST_INTEGER = 2**31 - 1
 # Without its share, a report says much less about the size of the company.
@@ -30,19 +31,18 @@ def log_funds() -> Column:
     return F.when(funds.between(0, _LARGEST_INTEGER - 1), F.log1p(funds))
 
 
-def describe(reports: DataFrame, trusted: Column | None = None) -> Stored:
+def describe(reports: DataFrame, fold_by: Sequence[str], trusted: Column | None = None) -> Stored:
     """Store the reports with the model's view of them, measuring the ``median`` of ``target``.
 
     ``target`` is the log of a total that is above 0 and ``trusted``. Reports that agree in the
-    other eight columns share a fold, so no estimate rests on the report itself or on a copy.
+    columns ``fold_by`` share a fold, so no estimate rests on the report itself or on a copy.
     """
-    others = [name for name in REPORT_COLUMNS if name != "total_laid_off"]
     target = F.log("total_laid_off")
     described = reports.withColumns(
         {
             "name": plain_name(F.col("company")),
             "stage_name": plain_name(F.col("stage")),
-            "fold": fold_of(fold(F.concat_ws("", *[F.col(n).cast("string") for n in others]))),
+            "fold": fold_of(fold(F.concat_ws("", *[F.col(n).cast("string") for n in fold_by]))),
             "target": target if trusted is None else F.when(trusted, target),
             "log_share": F.log(read_share(F.col("percentage_laid_off"))),
             "log_funds": log_funds(),
@@ -65,7 +65,10 @@ def with_estimates(described: DataFrame) -> DataFrame:
     lookups = run_together(described.sparkSession, *[partial(mean_funds, key) for key in keys])
     for key, lookup in zip(keys, lookups):
         cases = lookup.attach(cases, F.col(key), only=F.isnull("log_funds"))
-    size, has_share = F.coalesce("log_funds", "name_funds", "stage_name_funds"), F.isnotnull("log_share")
+        if not lookup.is_small:
+            cases = materialize(cases)
+    size = F.coalesce("log_funds", "name_funds", "stage_name_funds")
+    has_share = F.isnotnull("log_share")
     features = {
         "share_term": F.coalesce("log_share", F.lit(0.0)),
         "has_share": has_share.cast("int"),
@@ -83,7 +86,8 @@ def with_estimates(described: DataFrame) -> DataFrame:
 
 def estimate_totals(reports: DataFrame) -> Predictions:
     """Every report unchanged, with an ``estimated_total`` that is always a positive number."""
-    described, actual = describe(reports), F.log("total_laid_off")
+    others = [name for name in REPORT_COLUMNS if name != "total_laid_off"]
+    described, actual = describe(reports, fold_by=others), F.log("total_laid_off")
     estimated = store(
         with_estimates(described.rows).select(*reports.columns, "estimated_total"),
         cases=F.count(actual),

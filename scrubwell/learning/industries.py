@@ -7,12 +7,13 @@ company's own contribution is subtracted from the counts before they are used fo
 gives exactly the model that would have been learned without it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubwell.functions.text import core, fold, plain_name, words
 from scrubwell.learning.scorecard import Predictions, Scorecard, reported
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.lookup import KEY
+from scrubwell.operators.profile import two_commonest
 from scrubwell.sources.scratch import materialize, store
 
 # Imagined companies that contradict each clue, so that one seen twice is not taken for certain.
@@ -26,13 +27,14 @@ def predict_industries(reports: DataFrame) -> Predictions:
     known = F.col("known_label")
     companies = materialize(_companies(reports))
     clues = companies.select("company", known, F.explode("clues").alias("clue"))
-    model = Lookup(_leading_labels(clues.where(known.isNotNull())))
+    labelled = clues.where(known.isNotNull())
+    model = two_commonest(labelled.groupBy(F.col("clue").alias(KEY), known.alias("value")).count())
 
     def vote(leader: Column) -> Column:
-        support = leader["companies"] - leader["label"].eqNullSafe(known).cast("int")
-        others = F.col("companies") - known.isNotNull().cast("int")
+        support = leader["count"] - leader["value"].eqNullSafe(known).cast("int")
+        others = F.col("total") - known.isNotNull().cast("int")
         doubt = 1 - support / (others + _DOUBT)
-        return F.when(support > 0, F.struct(doubt.alias("doubt"), leader["label"].alias("label")))
+        return F.when(support > 0, F.struct(doubt.alias("doubt"), leader["value"].alias("label")))
 
     best = F.min(F.least(vote(F.col("first")), vote(F.col("second"))))
     predicted = store(
@@ -53,11 +55,11 @@ def _companies(reports: DataFrame) -> DataFrame:
     """Each company's least spelling, its commonest label, and clues that involve no industry."""
     label = F.col("label")
     least = [F.min(name).alias(name) for name in ("company", *_DETAILS)]
-    name_words = words(F.col("company"))
+    name_words, stem_length = words(F.col("company")), F.lit(_STEM_LENGTH)
     clues = F.concat(
         F.array(F.lit("any company")),
         F.transform(name_words, lambda word: F.concat(F.lit("word "), word)),
-        F.transform(name_words, lambda word: F.concat(F.lit("stem "), word[1:_STEM_LENGTH])),
+        F.transform(name_words, lambda word: F.concat(F.lit("stem "), F.left(word, stem_length))),
         F.array(*[F.concat_ws(" ", F.lit(name), core(F.col(name))) for name in _DETAILS]),
     )
     by_frequency = F.when(label.isNotNull(), F.struct(-F.col("rows"), label))
@@ -69,22 +71,3 @@ def _companies(reports: DataFrame) -> DataFrame:
         .agg(*least, F.min(by_frequency)["label"].alias("known_label"))
         .select("company", "known_label", F.array_distinct(clues).alias("clues"))
     )
-
-
-def _leading_labels(labelled_clues: DataFrame) -> DataFrame:
-    """Per clue, its number of companies and its two commonest labels.
-
-    Leaving one company out can only let the second label overtake the first, so two suffice.
-    """
-    counts = labelled_clues.groupBy(F.col("clue").alias(KEY), "known_label").count()
-    place = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("count"), "known_label"))
-    leader = F.struct(F.col("known_label").alias("label"), F.col("count").alias("companies"))
-    return (
-        counts.withColumn("place", place)
-        .groupBy(KEY)
-        .agg(
-            F.sum("count").alias("companies"),
-            F.max(F.when(F.col("place") == 1, leader)).alias("first"),
-            F.max(F.when(F.col("place") == 2, leader)).alias("second"),
-        )
-    )

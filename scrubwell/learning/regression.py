@@ -18,15 +18,20 @@ _RIDGE = 1e-3
 
 
 def predict_out_of_fold(
-    cases: DataFrame, features: Sequence[str], group: str, shrinkage: float = 0.4
+    cases: DataFrame,
+    features: Sequence[str],
+    group: str,
+    shrinkage: float = 0.4,
+    unconfirmed: float = 1.2,
 ) -> DataFrame:
     """Add a ``prediction`` of ``target`` from a model fitted on the other values of ``fold``.
 
     ``cases`` also has a ``weight``, the non-null numeric ``features`` and the key ``group``; rows
     with a null target are predicted but not learned from. On top of the linear part, each group
     gets the mean of its residuals, pulled towards zero as if it had ``shrinkage`` more weight on
-    rows without error. From three rows on, the two extremes are left out of that mean, so that a
-    wild entry does not spoil the predictions for the rest of its group.
+    rows without error. So that a wild entry cannot spoil the predictions for the rest of its
+    group, the two extremes are left out of that mean; with too few rows for that, the mean is
+    limited to ``unconfirmed`` either way.
     """
     terms = ["1", *features]
     linear = [
@@ -38,7 +43,8 @@ def predict_out_of_fold(
         weight = F.when(F.col("fold") != held, F.col("weight"))
         error, rows = weight * F.expr(f"target - ({linear[held]})"), F.count(weight)
         trimmed = (F.sum(error) - F.max(error) - F.min(error)) * rows / (rows - 2)
-        return F.when(rows > 2, trimmed).otherwise(F.sum(error)) / (F.sum(weight) + shrinkage)
+        capped = F.signum(F.sum(error)) * F.least(F.abs(F.sum(error)), F.sum(weight) * unconfirmed)
+        return F.when(rows > 2, trimmed).otherwise(capped) / (F.sum(weight) + shrinkage)
 
     effects = Lookup(
         cases.where(F.col("target").isNotNull())

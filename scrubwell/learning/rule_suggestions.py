@@ -7,7 +7,7 @@ best target per label, so the work is linear in the number of labels.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubwell.functions.text import core, fold, plain_name, words
@@ -15,7 +15,7 @@ from scrubwell.operators.graph import follow_chains
 from scrubwell.operators.labels import match_rules
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.operators.ordering import weight_before
-from scrubwell.operators.profile import commonest, stack_columns, value_counts
+from scrubwell.operators.profile import commonest, stack_columns, two_commonest, value_counts
 from scrubwell.schema import CATEGORY_COLUMNS
 from scrubwell.session import run_together
 from scrubwell.sources.scratch import materialize
@@ -43,9 +43,10 @@ def suggest_rules(
         lambda: materialize(_spellings(reports, rules, columns)),
         lambda: materialize(_companions(reports, columns)),
     )
+    preference = F.struct(~F.col("is_approved"), -F.col("row_count"), "value", "ruled")
     labels = Lookup(
         spellings.groupBy(F.col("label_key").alias(KEY), "column_name").agg(
-            F.min(F.struct(~F.col("is_approved"), -F.col("row_count"), "value", "ruled")).alias("best"),
+            F.min(preference).alias("best"),
             F.sum("row_count").alias("label_rows"),
             F.bool_or("is_approved").alias("is_approved"),
         )
@@ -62,8 +63,8 @@ def suggest_rules(
 
     open_spellings = spellings.where(~F.col("is_approved") & F.col("ruled").isNull())
     linked = ends.attach(open_spellings, F.col("label_key"))
-    target = F.col("target")
-    new_label = F.when(target["ruled"].isNull(), target["value"]).otherwise(target["ruled"]["label"])
+    ruled = F.col("target.ruled")
+    new_label = F.when(ruled.isNull(), F.col("target.value")).otherwise(ruled["label"])
     proposals = (
         labels.select(target="best")
         .attach(linked, F.coalesce("label", "label_key"))
@@ -124,13 +125,15 @@ def _abbreviation_links(labels: DataFrame) -> DataFrame:
 
     def with_word_cut(length: int) -> Column:
         def cut(_: Column, at: Column) -> Column:
-            kept = F.transform(parts, lambda word, i: F.when(i == at, word[1:length]).otherwise(word))
+            kept = F.transform(
+                parts, lambda word, i: F.when(i == at, word.substr(1, length)).otherwise(word)
+            )
             return F.array_join(kept, "")
 
         # Labels of more words than this are lists or notes, which nobody abbreviates.
         return F.when(F.size(parts) <= 8, F.transform(parts, cut)).otherwise(F.array())
 
-    initials = F.array_join(F.transform(parts, lambda word: word[1:1]), "")
+    initials = F.array_join(F.transform(parts, lambda word: word.substr(1, 1)), "")
     short_forms = F.concat(F.array(initials), *[with_word_cut(length) for length in (1, 3, 4)])
     expansions = (
         labels.withColumn("parts", words(text))
@@ -155,16 +158,21 @@ def _companions(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``votes`` of the ``voters``, the companies with the label and some other, name that one.
     """
-    named = reports.select(plain_name(F.col("company")).alias("name"), *columns).dropna(subset="name")
-    by_use = Window.partitionBy("name", "column_name").orderBy(F.desc("count"), "node")
-    favourite = F.first("node").over(by_use)
-    other = F.when(favourite != F.col("node"), favourite).otherwise(F.lead("node").over(by_use))
-    return (
+    named = reports.select(plain_name(F.col("company")).alias("name"), *columns)
+    label = _label_key(F.col("value")).alias("value")
+    uses = materialize(
         stack_columns(named, columns, keep=["name"])
-        .groupBy("name", "column_name", F.coalesce(_label_key(F.col("value")), F.lit("")).alias("node"))
-        .agg(F.count(_label_key(F.col("value"))).alias("count"))
-        .where(F.col("count") > 0)
-        .select("node", other.alias("successor"))
+        .groupBy("name", "column_name", "value")
+        .count()
+        .groupBy(F.concat("column_name", F.lit(" "), "name").alias(KEY), label)
+        .agg(F.sum("count").alias("count"))
+    ).dropna()
+    favourite, runner_up = F.col("first.value"), F.col("second.value")
+    other = F.when(favourite != F.col("value"), favourite).otherwise(runner_up)
+    return (
+        two_commonest(uses)
+        .attach(uses, F.col(KEY))
+        .select(F.col("value").alias("node"), other.alias("successor"))
         .dropna()
         .groupBy("node", "successor")
         .count()

@@ -20,7 +20,8 @@ _GROUP = ("_hash", "_match")
 def _with_group(df: DataFrame, keys: Sequence[str], compare: Comparison) -> DataFrame:
     """Add the columns ``_GROUP``. The hash leads, so that sorting mostly compares two integers."""
     keyed = df.withColumn("_match", row_key(df, keys, compare))
-    return keyed.withColumn("_hash", F.xxhash64("_match" if hashes_alike(keyed, "_match") else F.lit(0)))
+    hashed = F.xxhash64("_match") if hashes_alike(keyed, "_match") else F.lit(0)
+    return keyed.withColumn("_hash", hashed)
 
 
 def _full_order(df: DataFrame, order_by: Sequence[Column]) -> list[Column]:

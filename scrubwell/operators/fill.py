@@ -11,7 +11,9 @@ from scrubwell.functions.compare import Comparison, value_key
 from scrubwell.functions.text import fold, is_missing
 from scrubwell.operators.graph import connected_components
 from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.profile import commonest
 from scrubwell.session import run_together
+from scrubwell.sources.scratch import materialize
 
 
 def _stated(column: str) -> Column:
@@ -49,8 +51,9 @@ def fill_from_peers(
 
 
 def fill_from_any(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """Fill gaps with the least value stated anywhere, in place or as the new column ``name``."""
-    donor = df.select(F.min(_stated(column))).scalar()
+    """Fill gaps with the commonest stated value, in place or as the new column ``name``."""
+    counts = df.where(~is_missing(F.col(column))).groupBy(F.col(column).alias("value")).count()
+    donor = counts.agg(commonest("value", "count")).scalar()
     return df.withColumn(name or column, F.coalesce(_stated(column), donor, F.col(column)))
 
 
@@ -114,27 +117,21 @@ def fill_candidates(df: DataFrame, column: str, by: str, compare: Comparison = f
 
     The pairs are counted by multiplying two group sizes; they are never formed.
     """
-    group = Window.partitionBy(KEY)
+    values = materialize(_values_per_group(df, column, by, compare))
     kinds = {"null": F.col(column).isNull(), "empty": F.col(column) == ""}
-    gaps = [
-        F.struct(
-            F.lit(kind).alias("gap_kind"),
-            F.sum(F.when(is_kind, F.col("_rows"))).over(group).alias("_gaps"),
-        )
-        for kind, is_kind in kinds.items()
-    ]
-    return (
-        _values_per_group(df, column, by, compare)
-        .select(F.min(by).over(group).alias(by), column, "_rows", F.array(*gaps).alias("_kinds"))
-        .where(F.col(column).isNotNull())
-        .select("*", F.inline("_kinds"))
+    counts = [F.sum(F.when(is_kind, F.col("_rows"))).alias(kind) for kind, is_kind in kinds.items()]
+    gaps = Lookup(
+        values.groupBy(KEY)
+        .agg(F.min(by).alias(by), *counts)
+        .unpivot([KEY, by], list(kinds), "gap_kind", "_gaps")
         .where(F.col("_gaps") > 0)
-        .select(
-            by,
-            "gap_kind",
-            F.col(column).alias(f"peer_{column}"),
-            (F.col("_gaps") * F.col("_rows")).alias("pair_count"),
-        )
+    )
+    peers = values.where(F.col(column).isNotNull()).drop(by)
+    return gaps.attach(peers, F.col(KEY), "inner").select(
+        by,
+        "gap_kind",
+        F.col(column).alias(f"peer_{column}"),
+        (F.col("_gaps") * F.col("_rows")).alias("pair_count"),
     )
 
 

@@ -35,6 +35,7 @@ class Lookup:
         self._stored = store(entries, _bytes=F.sum(_size_in_memory(entries.schema)), **figures)
         self.entries = self._stored.rows
         self.figures = self._stored.figures
+        self.is_empty = self.figures["_bytes"] is None
         self.is_small = (self.figures["_bytes"] or 0) <= broadcast_limit(entries.sparkSession)
 
     def select(self, **columns: str) -> Lookup:
@@ -91,7 +92,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
     """
     if not hashes_alike(left, on):
         return left.join(right, on, how)
-    pieces = shuffle_partitions(left.sparkSession) * _PIECES_PER_TASK
+    tasks = shuffle_partitions(left.sparkSession)
+    pieces = tasks * _PIECES_PER_TASK
     slot = F.pmod(F.xxhash64(on), F.lit(pieces * _SLOTS_PER_PIECE))
     load = store(left.groupBy(slot.alias("_slot")).count(), rows=F.sum("count"))
     piece_size = max((load.figures["rows"] or 0) / pieces, 1)
@@ -104,7 +106,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_slot", slot).join(hot_slots, "_slot", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        # Copies compress so well that Spark, going by bytes, would merge their tasks again.
+        return marked.select(*side.columns, salt.alias("_salt")).repartition(tasks, on, "_salt")
 
     salts = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *sortable_columns(left)), salts)

@@ -18,7 +18,12 @@ def sort_by(df: DataFrame, *columns: str, compare: Comparison = dictionary_order
     """
     keys = [value_key(df, column, compare).asc_nulls_first() for column in columns]
     tiebreak = F.xxhash64(F.spark_partition_id(), *sortable_columns(df))
-    return df.withColumn("_tiebreak", tiebreak).orderBy(*keys, "_tiebreak").drop("_tiebreak")
+    return (
+        df.withColumn("_tiebreak", tiebreak)
+        .repartitionByRange(shuffle_partitions(df.sparkSession), *keys, "_tiebreak")
+        .orderBy(*keys, "_tiebreak")
+        .drop("_tiebreak")
+    )
 
 
 def sort_by_position(

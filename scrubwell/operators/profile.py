@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from scrubwell.functions.compare import Comparison, is_text, value_key
 from scrubwell.functions.text import core, fold, shape
+from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.sources.scratch import materialize
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -87,22 +89,66 @@ def commonest(value: str, count: str) -> Column:
     return F.min_by(value, F.struct(-F.col(count), value))
 
 
+def two_commonest(counts: DataFrame) -> Lookup:
+    """Reduce the ``count`` of each ``KEY`` and ``value`` to one entry per key.
+
+    An entry has the ``total`` and the two commonest values as ``first`` and ``second``, each a
+    struct of value and count. Only two rows per key and task are shuffled.
+    """
+    place = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("count"), "value"))
+    leader = F.struct("value", "count")
+    leaders = (
+        counts.withColumn("place", place)
+        .where(F.col("place") <= 2)
+        .groupBy(KEY)
+        .agg(
+            F.max(F.when(F.col("place") == 1, leader)).alias("first"),
+            F.max(F.when(F.col("place") == 2, leader)).alias("second"),
+        )
+    )
+    return Lookup(leaders.join(counts.groupBy(KEY).agg(F.sum("count").alias("total")), KEY))
+
+
+def dependency_violations(
+    df: DataFrame, determinant: str, dependent: str, least_share: float = 0.8
+) -> DataFrame:
+    """Where one text column nearly always decides another, the combinations that break the rule.
+
+    Returns both values, their ``row_count``, and the ``usual`` dependent value with its
+    ``usual_share`` of the determinant's rows. Missing values take no part.
+    """
+    stated = df.where((F.col(determinant) != "") & (F.col(dependent) != ""))
+    counts = materialize(
+        stated.groupBy(fold(F.col(determinant)).alias(KEY), fold(F.col(dependent)).alias("_match"))
+        .agg(
+            F.min(determinant).alias(determinant),
+            F.min(dependent).alias(dependent),
+            F.count("*").alias("row_count"),
+        )
+        .drop("_match")
+    )
+    rules = Lookup(
+        counts.groupBy(KEY)
+        .agg(
+            commonest(dependent, "row_count").alias("usual"),
+            (F.max("row_count") / F.sum("row_count")).alias("usual_share"),
+        )
+        .where((F.col("usual_share") >= least_share) & (F.col("usual_share") < 1))
+    )
+    broken = rules.attach(counts, F.col(KEY), "inner")
+    return broken.where(F.col(dependent) != F.col("usual")).drop(KEY)
+
+
 def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spellings that share their letters and digits with another, and the commonest of each set."""
-    # A spelling without letters or digits stands for itself, and so is never one of several.
-    own_core = F.coalesce(F.nullif(core(F.col("spelling")), F.lit("")), "spelling")
-    same_core = Window.partitionBy("column_name", "_core")
-    return (
-        value_counts(df, columns)
-        .withColumnRenamed("value", "spelling")
-        .withColumn("_core", own_core)
-        .select(
-            "column_name",
-            "spelling",
-            "row_count",
-            commonest("spelling", "row_count").over(same_core).alias("suggested"),
-            F.count("*").over(same_core).alias("_spellings"),
-        )
-        .where(F.col("_spellings") > 1)
-        .drop("_spellings")
+    spellings = materialize(value_counts(df, columns).withColumn("core", core(F.col("value"))))
+    same_core = F.struct("column_name", "core")
+    sets = Lookup(
+        spellings.where(F.col("core") != "")
+        .groupBy(same_core.alias(KEY))
+        .agg(commonest("value", "row_count").alias("suggested"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return sets.attach(spellings, same_core, "inner").select(
+        "column_name", F.col("value").alias("spelling"), "row_count", "suggested"
     )

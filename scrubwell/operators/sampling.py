@@ -32,7 +32,8 @@ def stratified_sample(
     drawn = (
         df.groupBy(*df.columns)
         .agg(F.count("*").alias("_copies"))
-        .select("*", stratum, stable_hash([F.col(name) for name in df.columns], seed).alias("_hash"))
+        .select("*", stratum)
+        .withColumn("_hash", stable_hash([F.col(name) for name in df.columns], seed))
         .withColumn("_copy", F.explode(entrants))
         .withColumn("_time", time)
         .withColumn("draw_no", F.row_number().over(race))

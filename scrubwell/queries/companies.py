@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scrubwell.operators import similarity
+from scrubwell.operators.trigram_match import match_new_names
 from scrubwell.plans.aliases import resolve_aliases
 from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.workspace import deliveries, layoffs
@@ -66,4 +67,4 @@ FROM reached GROUP BY name"""
 
 def approx_match_new_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For delivered names that the raw table lacks, find known names they probably misspell."""
-    return similarity.match_new_names(deliveries(spark, data_dir), layoffs(spark, data_dir), "company")
+    return match_new_names(deliveries(spark, data_dir), layoffs(spark, data_dir), "company")

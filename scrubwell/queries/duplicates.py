@@ -67,7 +67,7 @@ FROM layoffs QUALIFY row_num > 1"""
 
 
 def suspect_duplicate_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether each partial-key group holds copies or different reports, and how they differ."""
+    """Show whether each partial-key group holds copies or different reports, and what differs."""
     return duplicates.review_suspects(layoffs(spark, data_dir), SUSPECT_KEY)
 
 
@@ -115,7 +115,8 @@ QUALIFY 1 = row_number() OVER (PARTITION BY {sql.folded(*EVENT_KEY)}
 def group_repeated_reports(spark: SparkSession, data_dir: str, max_gap_days: int = 3) -> DataFrame:
     """Find runs of reports for one company and site that are only a few days apart."""
     dated = layoffs(spark, data_dir).withColumn("date", read_date(F.col("date")))
-    episodes = group_episodes(dated, ["company", "location"], "date", "total_laid_off", max_gap_days)
+    site = ["company", "location"]
+    episodes = group_episodes(dated, site, "date", "total_laid_off", max_gap_days)
     return episodes.where(F.col("row_count") > 1).withColumnsRenamed(
         {"row_count": "reports", "least": "min_total", "greatest": "max_total"}
     )

@@ -34,8 +34,14 @@ def fill_industry_from_any(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill.fill_from_any(layoffs(spark, data_dir), "industry", "filled_industry")
 
 
-FILL_INDUSTRY_FROM_ANY_SQL = """
-SELECT *, coalesce(nullif(industry, ''), min(nullif(industry, '')) OVER (), industry)
+def _commonest_industry(source: str) -> str:
+    return f"""(
+    SELECT industry FROM {source} WHERE industry <> ''
+    GROUP BY industry ORDER BY count(*) DESC, industry LIMIT 1)"""
+
+
+FILL_INDUSTRY_FROM_ANY_SQL = f"""
+SELECT *, coalesce(nullif(industry, ''), {_commonest_industry("layoffs")}, industry)
     AS filled_industry
 FROM layoffs"""
 
@@ -47,8 +53,9 @@ def fill_industry_in_two_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILL_INDUSTRY_IN_TWO_STEPS_SQL = f"""
-SELECT * REPLACE (coalesce(industry, min(industry) OVER ()) AS industry)
-FROM {sql.filled("layoffs")}"""
+WITH from_peers AS {sql.filled("layoffs")}
+SELECT * REPLACE (coalesce(industry, {_commonest_industry("from_peers")}) AS industry)
+FROM from_peers"""
 
 
 def fill_industry_across_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

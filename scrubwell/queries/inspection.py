@@ -46,7 +46,8 @@ WHERE starts_with(company, ' ') AND length(company) > 1"""
 
 def rows_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the reports whose industry is null, followed by those where it is empty."""
-    return sort_by(rows.filter_missing(layoffs(spark, data_dir), "industry"), "industry", compare=exact)
+    incomplete = rows.filter_missing(layoffs(spark, data_dir), "industry")
+    return sort_by(incomplete, "industry", compare=exact)
 
 
 ROWS_MISSING_INDUSTRY_SQL = f"SELECT * FROM layoffs WHERE {sql.NO_INDUSTRY}"

@@ -60,7 +60,8 @@ WITH loaded AS ({LOAD_RAW_FILES_SQL}) SELECT * FROM {cleaned("loaded")}"""
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per file, the lines that a load takes, skips and rejects."""
-    lines = read_dataset(spark, data_dir, "layoff_file_lines").withColumnRenamed("line_text", "line")
+    archive = read_dataset(spark, data_dir, "layoff_file_lines")
+    lines = archive.withColumnRenamed("line_text", "line")
     parsed = csv_files.parse_lines(lines, RAW_REPORTS, is_header=F.col("line_no") == 1)
     return csv_files.load_report(parsed, by="file_id")
 

@@ -1,11 +1,14 @@
 """Profiles of the raw table, exact and approximate, that show what needs cleaning."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubwell.functions.text import without_trailing
 from scrubwell.operators import profile, sketches
 from scrubwell.operators.ordering import add_position
+from scrubwell.operators.standardize import strip_trailing
 from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.workspace import layoffs
 from scrubwell.schema import LABEL_COLUMNS, REPORT_COLUMNS
@@ -38,9 +41,8 @@ SELECT min(stage) AS label, count(*) AS row_count FROM layoffs GROUP BY {sql.fol
 
 def preview_country_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each country, in order, beside its form without trailing periods."""
-    preview = profile.preview_change(
-        layoffs(spark, data_dir), "country", lambda text: without_trailing(text, "."), "fixed_country"
-    )
+    fix = partial(without_trailing, character=".")
+    preview = profile.preview_change(layoffs(spark, data_dir), "country", fix, "fixed_country")
     return add_position(preview, "country").orderBy("sort_position")
 
 
@@ -109,6 +111,23 @@ SPELLING_VARIANTS_SQL = sql.for_each(
 )
 
 
+def towns_in_unusual_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reports that put a town in another country than nearly all its other reports do."""
+    reports = strip_trailing(layoffs(spark, data_dir), "country", ".")
+    return profile.dependency_violations(reports, "location", "country")
+
+
+TOWNS_IN_UNUSUAL_COUNTRIES_SQL = f"""
+SELECT *, first(country) OVER (town ORDER BY row_count DESC, country) AS usual,
+    max(row_count) OVER town / sum(row_count) OVER town AS usual_share
+FROM (
+    SELECT min(location) AS location, min(country) AS country, count(*) AS row_count
+    FROM (SELECT location, rtrim(country, '.') AS country FROM layoffs)
+    WHERE location <> '' AND country <> '' GROUP BY {sql.folded("location", "country")})
+WINDOW town AS (PARTITION BY {sql.folded("location")})
+QUALIFY usual_share >= 0.8 AND country <> usual"""
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each column holds."""
     return sketches.approx_distinct_profile(layoffs(spark, data_dir))
@@ -122,4 +141,5 @@ def approx_frequent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quantiles of head count and funds for each funding stage."""
     measures = ["total_laid_off", "funds_raised_millions"]
-    return sketches.approx_quantiles(layoffs(spark, data_dir), "stage", measures, [1, 25, 50, 75, 99])
+    percent_points = [1, 25, 50, 75, 99]
+    return sketches.approx_quantiles(layoffs(spark, data_dir), "stage", measures, percent_points)

@@ -19,7 +19,9 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "layoff_deliveries")
 
 
-def with_raw_table(spark: SparkSession, data_dir: str, name: str = "layoffs") -> tuple[Database, str]:
+def with_raw_table(
+    spark: SparkSession, data_dir: str, name: str = "layoffs"
+) -> tuple[Database, str]:
     """A new database, and the catalog name under which it shows the input table ``name``."""
     database = Database.temporary(spark)
     return database, database.link(name, dataset_path(data_dir, name))

@@ -58,12 +58,10 @@ def parse_lines(lines: DataFrame, schema: StructType, is_header: Column | None =
         raise ValueError(f"raw columns are text or integers; type the others afterwards: {odd}")
     line, fields, record = F.col("line"), F.col("_fields"), F.col("record")
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    as_text = StructType([StructField(name, StringType()) for name in schema.names]).toDDL()
     integers = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
-    typed = [
-        (read_integer(fields[name], integers[name]) if name in integers else fields[name]).alias(name)
-        for name in schema.names
-    ]
+    typed = {name: fields[name] for name in schema.names}
+    typed |= {name: read_integer(fields[name], data_type) for name, data_type in integers.items()}
     integers_read = all_of([fields[name].isNull() | record[name].isNotNull() for name in integers])
     outcome = (
         F.when(F.trim(line) == "", SKIPPED)
@@ -72,8 +70,8 @@ def parse_lines(lines: DataFrame, schema: StructType, is_header: Column | None =
         .otherwise(LOADED)
     )
     parsed = (
-        lines.withColumn("_fields", F.when(well_formed, F.from_csv(line, as_text.toDDL(), _DIALECT)))
-        .withColumn("record", F.struct(*typed))
+        lines.withColumn("_fields", F.when(well_formed, F.from_csv(line, as_text, _DIALECT)))
+        .withColumn("record", F.struct(*[value.alias(name) for name, value in typed.items()]))
         .withColumn("outcome", outcome)
         .drop("_fields")
     )
@@ -130,7 +128,7 @@ def restore_files(
     folder: str,
     schema: StructType,
     subfolder: str | None = None,
-    lines_per_file: int = 1_000_000,
+    lines_per_file: int = 100_000,
 ) -> None:
     """Write an archive of ``file_id``, ``line_no`` and ``line_text`` back out as CSV files.
 

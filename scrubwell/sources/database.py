@@ -15,6 +15,7 @@ renames and one writer per table at a time.
 
 from __future__ import annotations
 
+import atexit
 import json
 import re
 import uuid
@@ -75,8 +76,9 @@ class Database:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Database:
-        """A new, empty database whose files last as long as the application."""
+        """A new, empty database that lasts as long as the application."""
         name = f"scrubwell_{uuid.uuid4().hex}"
+        atexit.register(_drop_temporary, spark, name)
         return cls(spark, name, (scratch_folder(spark) / name).uri)
 
     def qualified(self, table: str) -> str:
@@ -113,7 +115,9 @@ class Database:
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} USING parquet LOCATION {files}")
         return self.qualified(table)
 
-    def create(self, table: str, schema: StructType, exist_ok: bool = False) -> None:
+    def create(
+        self, table: str, schema: StructType, exist_ok: bool = False, tag: str | None = None
+    ) -> None:
         """Create an empty table. Every column may be null."""
         current = self._writable(table)
         if current.folder is not None:
@@ -122,7 +126,7 @@ class Database:
             raise TableError(f"{self.qualified(table)} exists already")
         folder = self._home(table).fresh_child("data")
         folder.make_folder()
-        self._adopt(table, current.number, folder, schema)
+        self._adopt(table, current.number, folder, schema, tag)
 
     def create_like(self, table: str, source: str) -> None:
         """Create an empty table with the columns of the catalog table ``source``."""
@@ -181,6 +185,18 @@ class Database:
         self._record(table, replace(current, number=current.number + 1, columns=widened, tag=None))
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({_ddl(columns)})")
 
+    def undo(self, table: str) -> None:
+        """Go back to the version before the last replace, rewrite or drop. No row is rewritten."""
+        number = self._writable(table).number
+        earlier = self._version(table, number - 1)
+        if earlier.folder is None or not (self._home(table) / earlier.folder).exists():
+            raise TableError(f"{self.qualified(table)} has no earlier version to go back to")
+        restored = replace(earlier, number=number + 1)
+        self._record(table, restored)
+        self._register(table, restored)
+        written = self._written[_identifier(table)]
+        written.sort(key=lambda folder: folder.name == restored.folder)
+
     def drop(self, table: str) -> None:
         """Forget ``table``, also if it is absent or was left half written. Its files stay."""
         current = self._writable(table)
@@ -193,11 +209,12 @@ class Database:
         return self.location / _identifier(table)
 
     def _current(self, table: str) -> _Version:
-        notes = self._home(table) / "versions"
-        number = notes.entry_count()
-        if number == 0:
+        return self._version(table, (self._home(table) / "versions").entry_count())
+
+    def _version(self, table: str, number: int) -> _Version:
+        if number < 1:
             return _Version()
-        return _Version(**json.loads((notes / f"{number}.json").read_text()))
+        return _Version(**json.loads((self._home(table) / f"versions/{number}.json").read_text()))
 
     def _require(self, table: str) -> _Version:
         current = self._current(table)
@@ -221,7 +238,7 @@ class Database:
         return True
 
     def _adopt(
-        self, table: str, after: int, folder: FreshLocation, schema: StructType, tag: str | None = None
+        self, table: str, after: int, folder: FreshLocation, schema: StructType, tag: str | None
     ) -> None:
         version = _Version(after + 1, folder.name, _ddl(schema), tag)
         self._record(table, version)
@@ -261,6 +278,11 @@ def scan_table(spark: SparkSession, table: str, database: str | None = None) ->
     return spark.table(table if database is None else f"`{database}`.`{table}`")
 
 
+def _drop_temporary(spark: SparkSession, name: str) -> None:
+    if SparkSession.getActiveSession() is spark:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise TableError(f"names start with a letter and hold letters, digits and _: {name!r}")

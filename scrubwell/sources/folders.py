@@ -39,7 +39,8 @@ class Location:
 
     def fresh_child(self, prefix: str) -> FreshLocation:
         """A location inside this folder that nothing else has used or will use."""
-        return FreshLocation(f"{self.uri}/{prefix}-{uuid.uuid4().hex}", self._files, self._path_type)
+        uri = f"{self.uri}/{prefix}-{uuid.uuid4().hex}"
+        return FreshLocation(uri, self._files, self._path_type)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -55,6 +55,8 @@ def pass_first_arrivals(
     """Append each distinct row of ``columns`` once, with the ``arrival`` that first brought it.
 
     The state store remembers the rows seen, so a batch never reads the table it appends to.
+    That state grows with the distinct rows, so large feeds need Spark's RocksDB state store.
+
     ``dropDuplicates`` would pass on an arbitrary copy; this aggregate picks the least one, and a
     row is new exactly when the first and the last batch that held it are the same.
     """

@@ -25,7 +25,8 @@ VALUES = Report(
     + ["101%", "10", "0,1", "-0.1", ".", "%", "1e-1", " 0.1 ", "0.1\t", "٠.١"],
     date=[None, "", "NULL", "3/7/2022", "03/07/2022", " 3/7/2022 ", "3/9/2022", "3/12/2022"]
     + ["3/16/2022", "2/29/2020", "2/29/2021", "13/1/2022", "2022-03-07", "2022-3-7", "7/3/22"]
-    + ["1/1/70", "29/2/00", "3/7/2022 (est.)", "\t3/7/2022", "1/1/0000", "10/10/1582", "12/31/9999"],
+    + ["1/1/70", "29/2/00", "3/7/2022 (est.)", "\t3/7/2022"]
+    + ["1/1/0000", "10/10/1582", "12/31/9999"],
     stage=[None, "", "Seed", "seed", "Round-A", "Round A", "Not Stated"],
     country=[None, "", "...", "Peru", "Perú.", "Peru. ", "U.K.", "United Veldmark..", "Zed-Land"],
     funds_raised_millions=[None, 0, 50, 2147483647],

@@ -129,13 +129,15 @@ def cleaned_by_hand(rows):
     kept = distinct_rows(rows)
     published, quarantined = [], []
     for row in kept:
-        peers = [r for r in kept if r.company is not None and folded(r.company) == folded(row.company)]
+        name = folded(row.company)
+        peers = [r for r in kept if name is not None and folded(r.company) == name]
         industry = row.industry or min((r.industry for r in peers if r.industry), default=None)
         if folded(industry) in ("crypto currency", "cryptocurrency"):
             industry = "Crypto"
-        if row.date is not None and day_of(row.date) is None:
+        day = day_of(row.date)
+        if row.date is not None and day is None:
             quarantined.append(row)
         elif row.total_laid_off is not None or row.percentage_laid_off is not None:
             country = row.country and row.country.rstrip(".")
-            published.append(row._replace(industry=industry, country=country, date=day_of(row.date)))
+            published.append(row._replace(industry=industry, country=country, date=day))
     return published, quarantined

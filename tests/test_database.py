@@ -58,7 +58,8 @@ def test_a_stop_just_before_the_catalog_is_updated_is_made_good(spark, database,
     assert spark.table(raw).count() == len(VALUES)
     monkeypatch.setattr(database, "_register", lambda *arguments: None)
     database.publish(draft)
-    assert column(Database(spark, database.name, database.location.uri).read("raw"), "value") == ["new"]
+    reopened = Database(spark, database.name, database.location.uri)
+    assert column(reopened.read("raw"), "value") == ["new"]
     assert column(spark.table(raw), "value") == ["new"]
 
 
@@ -88,6 +89,19 @@ def test_a_named_batch_is_appended_whole_and_once(spark, database, raw):
     assert bag(spark.table(raw)) == bag((value,) for value in [*VALUES, "x"])
 
 
+def test_a_rewrite_or_a_drop_can_be_undone(spark, database, raw):
+    with pytest.raises(TableError, match="no earlier version"):
+        database.undo("raw")
+    for _ in range(4):
+        database.rewrite("raw", lambda rows: rows.limit(1).withColumn("row_num", F.lit(1)))
+        database.undo("raw")
+        assert bag(spark.table(raw)) == bag(zip(VALUES))
+    database.drop("raw")
+    assert not database.exists("raw") and not spark.catalog.tableExists(raw)
+    database.undo("raw")
+    assert bag(spark.table(raw)) == bag(zip(VALUES))
+
+
 def test_only_surplus_versions_of_the_same_run_are_removed(spark, database, raw):
     later_run = Database(spark, database.name, database.location.uri, keep_versions=2)
     earlier = set(local_path(database.location.uri).glob("raw/data-*"))

@@ -60,7 +60,7 @@ def test_the_comparison_decides_what_a_duplicate_is(spark):
 def test_columns_of_any_type_pass_through(spark):
     rows = [("a", 1.5, {"x": 1}, [1]), ("A", 1.5, {"y": 2}, [2])]
     df = spark.createDataFrame(rows, "k string, d double, m map<string, int>, l array<int>")
-    assert [tuple(row) for row in duplicates.remove_duplicates(df, ["k", "d"]).collect()] == rows[1:]
+    assert duplicates.remove_duplicates(df, ["k", "d"]).collect() == rows[1:]
 
 
 def test_long_ranges_are_cut_into_chunks_without_gaps(spark):

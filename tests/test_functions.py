@@ -52,7 +52,8 @@ def test_names_cores_words_and_shapes(spark):
 
 
 def test_trigrams_count_code_points(spark):
-    assert_maps(spark, text.trigrams, {"ab": [], "aaaa": ["aaa"], "a🙂\nb🙂": ["a🙂\n", "🙂\nb", "\nb🙂"]})
+    expected = {"ab": [], "aaaa": ["aaa"], "a🙂\nb🙂": ["a🙂\n", "🙂\nb", "\nb🙂"]}
+    assert_maps(spark, text.trigrams, expected)
 
 
 def test_without_trailing_removes_the_whole_run_of_one_character(spark):

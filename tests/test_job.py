@@ -15,6 +15,8 @@ from scrubwell.sources.datasets import read_dataset
 from tests.odd_tables import odd_reports
 from tests.support import Report, Stop, bag, cleaned_by_hand, column, reports, restarted, stopping
 
+NO_MEASURE = {"total_laid_off": None, "percentage_laid_off": None}
+
 # Each raw row with the changes that the main recipe makes to it, or None if it is removed.
 GOLDEN = [
     (Report(), {}),
@@ -26,11 +28,14 @@ GOLDEN = [
     (Report(company="Cedar", total_laid_off=None, date=None), {"date": None}),
     (Report(company="Cedar", total_laid_off=None, date=None), None),
     (Report(company="Dune", industry="Travel", date=" 05/05/2020"), {"date": date(2020, 5, 5)}),
-    (Report(company="Dune", industry="", country="Peru.."), {"industry": "Travel", "country": "Peru"}),
+    (
+        Report(company="Dune", industry="", country="Peru.."),
+        {"industry": "Travel", "country": "Peru"},
+    ),
     (Report(company="Elm", industry="", country="U.K."), {"industry": None, "country": "U.K"}),
     (Report(company="Fir", industry="Crypto Currency"), {"industry": "Crypto"}),
     (Report(company="Fir", industry="cryptocurrency"), {"industry": "Crypto"}),
-    (Report(company="Gale", industry="Health", total_laid_off=None, percentage_laid_off=None), None),
+    (Report(company="Gale", industry="Health", **NO_MEASURE), None),
     (Report(company="Gale", industry=None), {"industry": "Health"}),
     (Report(company="Gale", industry="Sales"), {}),
     (Report(company=None, industry="Legal"), {}),
@@ -84,7 +89,7 @@ def test_a_rerun_replaces_the_outputs(database):
 
 def test_strict_mode_publishes_nothing_even_if_the_bad_row_would_be_dropped(database):
     job = CleaningJob(database, strict=True)
-    bad = Report(date="soon", total_laid_off=None, percentage_laid_off=None)
+    bad = Report(date="soon", **NO_MEASURE)
     with pytest.raises(ValidationError, match="unreadable_date: 1"):
         job.run(store_raw(database, [Report(), bad]))
     assert not database.exists(job.tables.published)
@@ -170,6 +175,20 @@ def test_a_stopped_merge_leaves_no_mix_and_can_be_repeated(spark, database, step
     assert outputs(job) == (bag(PUBLISHED), bag(QUARANTINED))
 
 
+def test_a_merge_needs_a_finished_run_of_its_recipe_and_outlives_a_resume(spark, database):
+    job, raw = CleaningJob(database), store_raw(database, RAW[::2])
+    arrivals = reports(spark, RAW[1::2])
+    job.run(raw, "night", until="stage")
+    with pytest.raises(TableError, match="full main run"):
+        job.merge(arrivals)
+    job.run(raw, "night")
+    with pytest.raises(TableError, match="full alt run"):
+        replace(job, recipe=ALT).merge(arrivals)
+    job.merge(arrivals)
+    job.run(raw, "night")
+    assert outputs(job) == (bag(PUBLISHED), bag(QUARANTINED))
+
+
 def test_corrections_applied_twice_change_no_report(spark, database, odd_dir):
     corrections = read_dataset(spark, odd_dir, "layoff_corrections")
     database.replace("stored", read_dataset(spark, odd_dir, "layoffs"))

@@ -67,7 +67,7 @@ def test_filling_under_a_collation(spark, either_join):
 
 def test_without_any_donor_the_last_resort_changes_nothing(spark):
     assert column(fill.fill_from_any(texts(spark, [None, ""]), "value"), "value") == [None, ""]
-    assert column(fill.fill_from_any(texts(spark, ["", "b", "a"]), "value"), "value") == list("aba")
+    assert column(fill.fill_from_any(texts(spark, ["", *"bab"]), "value"), "value") == list("bbab")
 
 
 def test_families_lend_through_names_that_have_no_rows(spark, either_join):

@@ -22,6 +22,10 @@ from scrubwell.sources.datasets import read_dataset
 from tests.support import Report, bag, column, folded, reports
 
 
+def reported(predictions):
+    return predictions.scorecard.model, predictions.scorecard.baseline
+
+
 def error_of_commonest(answers):
     return 1 - max(Counter(answers).values()) / len(answers)
 
@@ -33,7 +37,7 @@ def test_pair_scores_beat_the_commoner_verdict(spark, medium_dir, caplog):
     error = fmean(row.predicted != row.is_duplicate for row in judged)
     baseline = error_of_commonest([row.is_duplicate for row in judged])
     assert error < 0.25 * baseline
-    assert (result.scorecard.model, result.scorecard.baseline) == pytest.approx((1 - error, 1 - baseline))
+    assert reported(result) == pytest.approx((1 - error, 1 - baseline))
     assert "always the commoner verdict" in caplog.text
 
 
@@ -63,7 +67,7 @@ def test_predicted_industries_beat_the_commonest_label(spark, small_dir):
     error = fmean(row.predicted_label != row.known_label for row in known)
     baseline = error_of_commonest([row.known_label for row in known])
     assert error < 0.5 * baseline
-    assert (result.scorecard.model, result.scorecard.baseline) == pytest.approx((1 - error, 1 - baseline))
+    assert reported(result) == pytest.approx((1 - error, 1 - baseline))
 
 
 def test_every_odd_company_gets_its_known_label_and_a_prediction(spark, odd_dir, either_join):
@@ -99,7 +103,7 @@ def test_estimated_totals_beat_the_median(spark, small_dir):
     error = fmean(abs(math.log(row.estimated_total / row.total_laid_off)) for row in known)
     baseline = fmean(abs(math.log(middle / row.total_laid_off)) for row in known)
     assert error < 0.4 * baseline
-    assert (result.scorecard.model, result.scorecard.baseline) == pytest.approx((error, baseline), rel=0.01)
+    assert reported(result) == pytest.approx((error, baseline), rel=0.01)
 
 
 def test_no_total_affects_its_own_estimate_or_that_of_its_copies(spark, odd_dir):
@@ -206,7 +210,8 @@ def test_retold_events_are_merged_and_different_ones_are_not(spark, medium_dir):
     [merged] = [event for event in events if event.current_company == "Afterwards"]
     assert merged[1:10] == Report(company="Before", date=date(2023, 3, 6))
     events.remove(merged)
-    assert bag((e.company.lower(), e.total_laid_off, e.report_count) for e in events) == bag(expected)
+    found = [(event.company.lower(), event.total_laid_off, event.report_count) for event in events]
+    assert bag(found) == bag(expected)
 
 
 def test_consolidation_accounts_for_every_odd_row_whatever_the_layout(spark, odd_dir):

@@ -52,8 +52,8 @@ def test_query(request, results, name, tables):
 
     described = "SELECT column_name, column_type FROM (DESCRIBE {})"
     assert fetch(described.format("actual")) == fetch(described.format("expected"))
-    surplus, missing = "FROM actual EXCEPT ALL FROM expected", "FROM expected EXCEPT ALL FROM actual"
-    assert (fetch(surplus), fetch(missing)) == ([], [])
+    assert fetch("FROM actual EXCEPT ALL FROM expected") == []
+    assert fetch("FROM expected EXCEPT ALL FROM actual") == []
 
 
 def test_every_query_says_what_it_is_for():

@@ -42,7 +42,7 @@ def test_small_lookups_leave_the_table_unshuffled(spark, small_dir, query):
         (inspection.rows_missing_measures, "IsNull(total_laid_off)"),
         (inspection.rows_missing_industry, "Or(IsNull(industry),EqualTo(industry,))"),
         (profiles.value_shape_profile, "struct<percentage_laid_off:string,date:string>"),
-        (fills.fill_candidates, "struct<company:string,industry:string>"),
+        (fills.conflicting_industries, "struct<company:string,industry:string>"),
     ],
 )
 def test_filters_and_column_lists_reach_the_scan(spark, small_dir, query, pushed):

@@ -2,10 +2,12 @@
 
 import random
 from itertools import combinations
+from string import ascii_lowercase, digits
 
 import pytest
 
 from scrubwell.operators import similarity
+from scrubwell.operators.trigram_match import find_candidates, match_new_names
 from scrubwell.queries.companies import approx_match_new_companies
 from scrubwell.sources.datasets import read_dataset
 from tests.support import bag, column, folded, texts
@@ -57,23 +59,46 @@ def test_clusters_follow_chains_and_take_the_commonest_name(spark, either_join):
     assert bag(similarity.cluster_names(names_of(spark, [*names, None, " "]))) == bag(expected)
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_approximate_matches_are_exact_and_nearly_complete(request, spark, either_join, tables):
-    folder = request.getfixturevalue(tables)
-
-    def trigrams_by_name(table):
-        values = column(read_dataset(spark, folder, table).select("company").distinct(), "company")
+def qualifying_pairs(arriving, stored):
+    def trigrams_by_name(values):
         names = {folded(value).strip(" ") for value in values if value}
         return {n: {n[i : i + 3] for i in range(len(n) - 2)} for n in names if len(n) > 2}
 
-    known = trigrams_by_name("layoffs")
-    qualifying = bag(
+    known = trigrams_by_name(stored)
+    return bag(
         (new_name, known_name, len(new & old) / len(new | old))
-        for new_name, new in trigrams_by_name("layoff_deliveries").items()
+        for new_name, new in trigrams_by_name(arriving).items()
         if new_name not in known
         for known_name, old in known.items()
-        if len(new & old) >= 0.7 * len(new) - 1e-9 and len(new & old) / len(new | old) >= 0.7
+        if 17 * len(new & old) >= 7 * (len(new) + len(old))
     )
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_approximate_matches_are_exact_and_nearly_complete(request, spark, either_join, tables):
+    folder = request.getfixturevalue(tables)
+    arriving, stored = (
+        column(read_dataset(spark, folder, table).select("company").distinct(), "company")
+        for table in ("layoff_deliveries", "layoffs")
+    )
+    qualifying = qualifying_pairs(arriving, stored)
     found = bag(approx_match_new_companies(spark, folder))
     assert qualifying and found <= qualifying
     assert len(found) >= 0.9 * len(qualifying)
+
+
+def test_names_with_a_long_common_part_are_matched_without_trying_all_pairs(spark):
+    chance, common = random.Random(2), " international freight holdings"
+    stored = ["".join(chance.choices(ascii_lowercase, k=9)) + common for _ in range(1000)]
+    arriving = [
+        "".join(chance.choices(digits, k=n % 7 + 4)) + stored[n][n % 5 :] for n in range(500)
+    ]
+    qualifying = qualifying_pairs(arriving, stored)
+    found = bag(match_new_names(texts(spark, arriving), texts(spark, stored), "value"))
+    assert found <= qualifying and len(found) >= 0.98 * len(qualifying) > 250
+
+    flagged = [(name, name[0] in digits) for name in arriving + stored]
+    table = spark.createDataFrame(flagged, "name string, is_new boolean")
+    names = similarity.by_hash(table).entries
+    unsplit = find_candidates(names, 0.7, 0.01, crowd=len(arriving)).count()
+    assert find_candidates(names, 0.7, 0.01).count() < unsplit / 10

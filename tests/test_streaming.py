@@ -26,7 +26,9 @@ JOBS = {
     "publish": lambda feed, history, db: maintain.keep_published(
         feed, CleaningJob(db, tables=Tables(published="out", quarantine="aside"))
     ),
-    "corrections": lambda feed, history, db: maintain.keep_current_figures(feed, db, "out", "aside"),
+    "corrections": lambda feed, history, db: maintain.keep_current_figures(
+        feed, db, "out", "aside"
+    ),
     "quality": lambda feed, history, db: maintain.keep_daily_quality(feed, db, "out"),
     "new_labels": lambda feed, history, db: maintain.keep_new_labels(feed, history, db, "out"),
 }
