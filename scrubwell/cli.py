@@ -5,6 +5,8 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from scrubwell.operators.validation import ValidationError, require_valid, validate
 from scrubwell.plans.checks import all_checks, publication_checks
 from scrubwell.plans.job import STEPS, CleaningJob, Tables
@@ -13,7 +15,7 @@ from scrubwell.plans.recipes import RECIPES
 from scrubwell.queries.catalog import all_queries
 from scrubwell.schema import RAW_REPORTS
 from scrubwell.session import get_session
-from scrubwell.sources.csv_files import load_raw
+from scrubwell.sources.csv_files import load_raw, read_lines
 from scrubwell.sources.database import Database, TableError
 from scrubwell.streaming.batches import catch_up, read_arrivals
 from scrubwell.streaming.maintain import keep_published
@@ -28,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("scrubwell").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (TableError, ValidationError) as error:
+    except (AnalysisException, TableError, ValidationError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -57,6 +59,8 @@ def _summarize(job: CleaningJob) -> None:
 def _clean_files(options: Options) -> None:
     """load a folder of CSV files, clean the reports and publish them"""
     job = _job(options)
+    if not read_lines(job.database.spark, options.input).inputFiles():
+        raise TableError(f"{options.input} holds no files, so the tables would be emptied")
     tables = LoadTables(options.raw_table, options.rejected_table, options.report_table)
     clean_files(job, options.input, tables, run_id=options.run_id)
     _summarize(job)

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> D
     share a member form the next, much smaller graph.
     """
     first, second = (F.col(name) for name in edges.columns)
-    edges = edges.where(first != second).toDF("a", "b")
+    edges = edges.where(first != second).distinct().toDF("a", "b")
     stored = store(edges, edges=F.count("*"))
     edges, edge_count = stored.rows, stored.figures["edges"]
     passes = []
@@ -104,30 +104,30 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Every pass doubles the distance covered. While any walk that can end is unfinished, a pass
     finishes at least one, so a pass that finishes none leaves only the walks into rings.
     """
-    moving = F.col("successor").isNotNull()
-    state = ("successor", "label", "hops")
-    walks = links.withColumn("hops", F.lit(1).cast("long"))
-    progress = Lookup(walks.withColumnRenamed("node", KEY))
+    moving = F.isnotnull("successor")
+    walks = Lookup(links.withColumnRenamed("node", KEY).withColumn("hops", F.lit(1).cast("long")))
     while True:
-        ahead = progress.select(**{f"_next_{name}": name for name in state})
-        walks = ahead.attach(progress.entries, F.col("successor")).withColumns(
-            {
-                "_arrived": moving & F.col("_next_successor").isNull(),
-                "successor": F.col("_next_successor"),
-                "label": F.when(F.col("_next_hops") > 0, F.col("_next_label")).otherwise(
-                    F.col("label")
-                ),
-                "hops": F.col("hops") + F.coalesce("_next_hops", F.lit(0)),
-            }
-        )
-        previous, progress = progress, Lookup(
-            walks.drop(*[f"_next_{name}" for name in state]),
-            arrived=F.count_if("_arrived"),
-            moving=F.count_if(moving),
-        )
-        previous.discard()
-        if not (progress.figures["arrived"] and progress.figures["moving"]):
+        longer = Lookup(_doubled(walks), arrived=F.count_if("_arrived"), moving=F.count_if(moving))
+        walks.discard()
+        walks = longer
+        if walks.figures["arrived"] == 0 or walks.figures["moving"] == 0:
             break
-    ended = {name: F.when(~moving, F.col(name)) for name in ("label", "hops")}
-    finished = progress.entries.withColumns(ended).withColumnRenamed(KEY, "node")
-    return finished.drop("successor", "_arrived")
+    ended = walks.entries.withColumns({n: F.when(~moving, F.col(n)) for n in ("label", "hops")})
+    return ended.withColumnRenamed(KEY, "node").drop("successor", "_arrived")
+
+
+def _doubled(walks: Lookup) -> DataFrame:
+    """Extend each walk by the one that starts where it stands. Ended walks have no successor."""
+    moving = F.isnotnull("successor")
+    ahead = walks.select(_successor="successor", _label="label", _hops="hops")
+    extended = {
+        "_arrived": moving & F.isnull("_successor"),
+        "successor": F.col("_successor"),
+        "label": F.nvl2("_hops", "_label", "label"),
+        "hops": F.col("hops") + F.zeroifnull("_hops"),
+    }
+    return (
+        ahead.attach(walks.entries, F.col("successor"), only=moving)
+        .withColumns(extended)
+        .drop("_successor", "_label", "_hops")
+    )

@@ -70,20 +70,23 @@ def find_candidates(
         F.col(KEY).alias("id"), "is_new", hashed.alias("trigrams")
     )
     bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
-    bucket, is_new = F.col("bucket"), F.col("is_new")
-    buckets = materialize(_minhash_buckets(sets, bands))
-    sizes = buckets.where(is_new).groupBy(bucket.alias(KEY)).count()
-    crowded = Lookup(sizes.where(F.col("count") > crowd))
+    bucket, is_new = F.col(KEY), F.col("is_new")
+    new = Lookup(_minhash_buckets(sets.where(is_new), bands))
+    known = _minhash_buckets(sets.where(~is_new), bands)
+    crowded = Lookup(new.entries.groupBy(bucket).count().where(F.col("count") > crowd))
+    if not (crowded.is_empty and new.is_small):
+        known = materialize(known)
     if not crowded.is_empty:
+        buckets = new.entries.unionByName(known)
         split = _split_by_rare_trigrams(crowded.matching(buckets, bucket), sets, threshold)
         buckets = crowded.not_matching(buckets, bucket).unionByName(materialize(split))
-    new = Lookup(buckets.where(is_new).select(bucket.alias(KEY), "id"))
-    known = buckets.where(~is_new).withColumnRenamed("id", "other")
-    return new.attach(known, bucket, "inner").select("id", "other").distinct()
+        new, known = Lookup(buckets.where(is_new)), buckets.where(~is_new)
+    pairs = new.select(id="id").attach(known.withColumnRenamed("id", "other"), bucket, "inner")
+    return pairs.select("id", "other").distinct()
 
 
 def _minhash_buckets(sets: DataFrame, bands: int) -> DataFrame:
-    """One bucket per name and band. The names are partitioned already, so nothing is shuffled."""
+    """A bucket ``KEY`` per name and band. The names are partitioned already: nothing shuffles."""
     minima = [
         F.min(F.xxhash64(F.col("trigram") + F.col("band") * _HASHES_PER_BAND + index))
         for index in range(_HASHES_PER_BAND)
@@ -92,7 +95,7 @@ def _minhash_buckets(sets: DataFrame, bands: int) -> DataFrame:
         sets.withColumn("trigram", F.explode("trigrams"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("id", "is_new", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+        .agg(F.xxhash64(*minima).alias(KEY))
         .drop("band")
     )
 
@@ -122,5 +125,5 @@ def _split_by_rare_trigrams(members: DataFrame, sets: DataFrame, threshold: floa
         members.join(ranked.where(leaves_room_for(threshold)), "id")
         .withColumn("new_is_smaller", F.explode(F.lit([True, False])))
         .where(~is_smaller | leaves_room_for(2 * threshold / (1 + threshold)))
-        .select("id", "is_new", F.xxhash64("bucket", "trigram", "new_is_smaller").alias("bucket"))
+        .select("id", "is_new", F.xxhash64(KEY, "trigram", "new_is_smaller").alias(KEY))
     )

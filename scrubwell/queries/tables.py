@@ -106,18 +106,6 @@ SELECT unnest(['staged', 'changed', 'reset']) AS phase,
 FROM (SELECT count(*) AS n, count(*) FILTER ({sql.NO_MEASURE}) AS unusable FROM layoffs)"""
 
 
-def undo_mistaken_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take back an update that reached too far, keeping the delete that came before it."""
-    database = with_staged_copy(spark, data_dir)
-    database.rewrite(STAGING, lambda rows: drop_all_null_rows(rows, MEASURES))
-    database.rewrite(STAGING, lambda rows: update_where(rows, "industry", F.lit("Crypto")))
-    database.undo(STAGING)
-    return database.read(STAGING)
-
-
-UNDO_MISTAKEN_UPDATE_SQL = f"SELECT * FROM layoffs WHERE NOT {sql.NO_MEASURE}"
-
-
 def evolve_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add columns to the filled staging table, then append the deliveries by column list."""
     database = with_staged_copy(spark, data_dir)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scrubwell.functions.compare import row_key
 from scrubwell.functions.text import is_missing
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.lookup import KEY
+from scrubwell.operators.matching import Touched
 from scrubwell.operators.profile import stack_columns
 from scrubwell.plans.checks import all_checks
 from scrubwell.plans.job import CleaningJob
@@ -48,9 +49,9 @@ def keep_current_figures(
     key = row_key(corrections, EVENT_KEY)
 
     def upsert(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        contested = Lookup(rows.select(key.alias(KEY)).distinct())
-        winners = latest_corrections(contested.matching(stored, key).unionByName(rows))
-        return contested.not_matching(stored, key).unionByName(winners)
+        contested = Touched(rows, key)
+        winners = latest_corrections(contested.inside(stored).unionByName(rows))
+        return contested.outside(stored).unionByName(winners)
 
     def handle(rows: DataFrame, batch: str) -> None:
         run_together(

@@ -46,6 +46,12 @@ def test_a_failed_run_exits_with_an_error_and_resumes_under_its_id(run, database
     assert files == [database.read(table).inputFiles() for table in ("layoffs", "layoffs_distinct")]
 
 
+def test_a_missing_or_empty_input_folder_publishes_nothing(run, database, tmp_path):
+    assert run("clean-files", "--input", tmp_path) == 1
+    assert run("clean-files", "--input", tmp_path / "missing") == 1
+    assert not database.exists("layoffs_clean")
+
+
 @pytest.mark.parametrize("command", ["merge", "watch"])
 def test_a_cleaned_table_takes_later_reports(spark, run, database, tmp_path, command):
     database.replace("raw", reports(spark, [Report(industry=None)]))

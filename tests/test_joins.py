@@ -93,6 +93,15 @@ def test_matching_and_remaining_rows_make_up_the_table(spark, either_join, null_
     assert bag(matching.delete_matching(df, other, df.columns, null_safe)) == bag(rows[matches:])
 
 
+def test_touched_buckets_hold_every_arriving_key_and_never_split_one(spark, no_broadcast):
+    key = F.col("id") % 100
+    rows, touched = spark.range(1000), matching.Touched(spark.range(3), key, bucket_bits=3)
+    inside, outside = column(touched.inside(rows), "id"), column(touched.outside(rows), "id")
+    assert sorted(inside + outside) == list(range(1000)) and outside
+    assert {0, 1, 2} < {n % 100 for n in inside} == set(range(100)) - {n % 100 for n in outside}
+    assert "SortMergeJoin" not in plan_of(touched.outside(rows))
+
+
 def test_an_upsert_overwrites_with_nulls_too_and_can_be_repeated(spark, either_join):
     df = pairs(spark, [("a", "old"), ("A", "old"), ("b", "old"), (None, "old")])
     changes = pairs(spark, [("á", None), ("c", "new"), (None, "new")])

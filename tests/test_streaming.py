@@ -89,6 +89,15 @@ def test_each_file_is_loaded_once_across_a_crash(spark, database, tmp_path):
     assert sorted(column(database.read(LoadTables.report), "line_count")) == [2, 3]
 
 
+def test_two_streams_can_share_a_quarantine(spark, database, tmp_path):
+    feed = spark.createDataFrame([(1, None, *Report(date="soon"))], DELIVERIES)
+    feed.write.parquet(str(tmp_path / "delivery"))
+    arrivals = read_arrivals(spark, str(tmp_path), DELIVERIES)
+    for table in ("first", "second"):
+        catch_up(ingest.standardize_arrivals(arrivals, feed, database, table, "shared"))
+    assert column(database.read("shared"), "date") == ["soon", "soon"]
+
+
 def test_a_later_report_revises_a_published_one(spark, database, tmp_path):
     job = CleaningJob(database)
     writer = maintain.keep_published(read_arrivals(spark, str(tmp_path), DELIVERIES), job)
