@@ -22,6 +22,8 @@ from scrubwell.sources.scratch import materialize
 
 _SAME_LETTERS_CONFIDENCE = 0.99
 _ABBREVIATION_CONFIDENCE = 0.9
+_ABBREVIATED_LENGTHS = (1, 2, 3, 4)
+_STEM_LENGTH = 4
 # Imagined companies that contradict a link: few if the spellings are alike, else many.
 _DOUBT_IF_ALIKE, _DOUBT_OTHERWISE = 1, 10
 
@@ -43,15 +45,8 @@ def suggest_rules(
         lambda: materialize(_spellings(reports, rules, columns)),
         lambda: materialize(_companions(reports, columns)),
     )
-    preference = F.struct(~F.col("is_approved"), -F.col("row_count"), "value", "ruled")
-    labels = Lookup(
-        spellings.groupBy(F.col("label_key").alias(KEY), "column_name").agg(
-            F.min(preference).alias("best"),
-            F.sum("row_count").alias("label_rows"),
-            F.bool_or("is_approved").alias("is_approved"),
-        )
-    )
-    links = materialize(
+    labels = _labels(spellings)
+    links = (
         _abbreviation_links(labels.entries)
         .unionByName(_company_links(companions, labels))
         .where(F.col("confidence") >= least_confidence)
@@ -59,26 +54,7 @@ def suggest_rules(
         .agg(F.max(F.struct("confidence", "evidence", "successor")).alias("link"))
         .select("node", "link.*", F.col("link.successor").alias("label"))
     )
-    ends = Lookup(follow_chains(links).drop("hops").withColumnRenamed("node", KEY))
-
-    open_spellings = spellings.where(~F.col("is_approved") & F.col("ruled").isNull())
-    linked = ends.attach(open_spellings, F.col("label_key"))
-    ruled = F.col("target.ruled")
-    new_label = F.when(ruled.isNull(), F.col("target.value")).otherwise(ruled["label"])
-    proposals = (
-        labels.select(target="best")
-        .attach(linked, F.coalesce("label", "label_key"))
-        .where(~fold(F.col("value")).eqNullSafe(fold(new_label)))
-        .select(
-            "column_name",
-            F.lit("equals").alias("match_kind"),
-            F.col("value").alias("spelling"),
-            new_label.alias("new_label"),
-            "row_count",
-            F.coalesce("confidence", F.lit(_SAME_LETTERS_CONFIDENCE)).alias("confidence"),
-            F.coalesce("evidence", F.lit("same_letters")).alias("evidence"),
-        )
-    )
+    proposals = _proposals(spellings, labels, follow_chains(links))
     by_use = [F.desc("row_count"), F.col("column_name"), F.col("spelling")]
     last_id = rules.agg(F.max("rule_id")).first()[0] or 0
     return weight_before(proposals, "_before", by_use, F.lit(1)).select(
@@ -119,25 +95,55 @@ def _spellings(reports: DataFrame, rules: DataFrame, columns: Sequence[str]) ->
     return values.join(ruled, ["column_name", "value"], "left")
 
 
-def _abbreviation_links(labels: DataFrame) -> DataFrame:
-    """Link ``U.T.R.``, ``U. Veldmark`` or ``Med.`` to the commonest label they shorten."""
-    text, parts = F.col("best.value"), F.col("parts")
+def _labels(spellings: DataFrame) -> Lookup:
+    """Each label's rows and its ``best`` spelling: one that a rule produces, else the commonest."""
+    preference = F.struct(~F.col("is_approved"), -F.col("row_count"), "value", "ruled")
+    return Lookup(
+        spellings.groupBy(F.col("label_key").alias(KEY), "column_name").agg(
+            F.min(preference).alias("best"),
+            F.sum("row_count").alias("label_rows"),
+            F.bool_or("is_approved").alias("is_approved"),
+        )
+    )
+
+
+def _proposals(spellings: DataFrame, labels: Lookup, chains: DataFrame) -> DataFrame:
+    """Send each uncovered spelling to the best one of its own label, or of its chain's end."""
+    ends = Lookup(chains.drop("hops").withColumnRenamed("node", KEY))
+    uncovered = spellings.where(~F.col("is_approved") & F.col("ruled").isNull())
+    ruled = F.col("target.ruled")
+    new_label = F.when(ruled.isNull(), F.col("target.value")).otherwise(ruled["label"])
+    return (
+        labels.select(target="best")
+        .attach(ends.attach(uncovered, F.col("label_key")), F.coalesce("label", "label_key"))
+        .where(~fold(F.col("value")).eqNullSafe(fold(new_label)))
+        .select(
+            "column_name",
+            F.lit("equals").alias("match_kind"),
+            F.col("value").alias("spelling"),
+            new_label.alias("new_label"),
+            "row_count",
+            F.coalesce("confidence", F.lit(_SAME_LETTERS_CONFIDENCE)).alias("confidence"),
+            F.coalesce("evidence", F.lit("same_letters")).alias("evidence"),
+        )
+    )
 
-    def with_word_cut(length: int) -> Column:
-        def cut(_: Column, at: Column) -> Column:
-            kept = F.transform(
-                parts, lambda word, i: F.when(i == at, word.substr(1, length)).otherwise(word)
-            )
-            return F.array_join(kept, "")
 
-        # Labels of more words than this are lists or notes, which nobody abbreviates.
-        return F.when(F.size(parts) <= 8, F.transform(parts, cut)).otherwise(F.array())
+def _abbreviation_links(labels: DataFrame) -> DataFrame:
+    """Link ``U.K.``, ``N. Zealand`` or ``Czech Rep.`` to the commonest label that it shortens.
 
-    initials = F.array_join(F.transform(parts, lambda word: word.substr(1, 1)), "")
-    short_forms = F.concat(F.array(initials), *[with_word_cut(length) for length in (1, 3, 4)])
+    A label offers its initials, and itself with the first or the last word cut short.
+    """
+    text = F.col("best.value")
+    cuts = [r"(\S)\S*"] + [
+        pattern
+        for length in _ABBREVIATED_LENGTHS
+        for pattern in (rf"\A(\S{{{length}}})\S*", rf"( \S{{{length}}})\S*+\z")
+    ]
+    short_forms = [F.replace(F.regexp_replace("words", cut, "$1"), F.lit(" ")) for cut in cuts]
     expansions = (
-        labels.withColumn("parts", words(text))
-        .withColumn("short", F.explode(F.array_distinct(short_forms)))
+        labels.withColumn("words", F.array_join(words(text), " "))
+        .withColumn("short", F.explode(F.array_distinct(F.array(*short_forms))))
         .withColumn("node", F.concat_ws(" ", "column_name", "short"))
         .where((F.length("short") > 1) & (F.col("node") != F.col(KEY)))
         .groupBy("node")
@@ -194,7 +200,8 @@ def _company_links(companions: DataFrame, labels: Lookup) -> DataFrame:
         own.attach(companions, F.col("node"), "inner"), F.col("successor"), "inner"
     )
     letters, target_letters = (F.substring_index(end, " ", -1) for end in ("node", "successor"))
-    alike = (F.levenshtein(letters, target_letters, 1) >= 0) | letters.contains(target_letters[1:4])
+    has_same_stem = letters.contains(target_letters.substr(1, _STEM_LENGTH))
+    alike = has_same_stem | (F.levenshtein(letters, target_letters, 1) >= 0)
     doubt = F.when(alike, _DOUBT_IF_ALIKE).otherwise(_DOUBT_OTHERWISE)
     chance = F.col("target_rows") / column_rows.cast("map<string, bigint>")[F.col("column")]
     beyond_chance = F.try_divide(F.col("votes") / (F.col("voters") + doubt) - chance, 1 - chance)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubwell.learning.anomalies import score_reports
-from scrubwell.learning.consolidation import consolidate
+from scrubwell.learning.consolidation import consolidate, match_reports, merge_events
 from scrubwell.learning.head_counts import estimate_totals
 from scrubwell.learning.industries import predict_industries
 from scrubwell.learning.pairs import classify_pairs
@@ -19,7 +19,7 @@ from scrubwell.learning.rule_suggestions import suggest_rules
 from scrubwell.operators.labels import apply_label_rules
 from scrubwell.schema import LABEL_COLUMNS
 from scrubwell.sources.datasets import read_dataset
-from tests.support import Report, bag, column, folded, reports
+from tests.support import Report, bag, column, distinct_rows, folded, reports
 
 
 def reported(predictions):
@@ -217,7 +217,10 @@ def test_retold_events_are_merged_and_different_ones_are_not(spark, medium_dir):
 def test_consolidation_accounts_for_every_odd_row_whatever_the_layout(spark, odd_dir):
     tables = ("layoffs", "suspect_reviews", "company_aliases")
     df, reviews, aliases = (read_dataset(spark, odd_dir, name) for name in tables)
-    events = consolidate(df, reviews, aliases).collect()
+    matched = match_reports(df, reviews, aliases)
+    events = merge_events(matched).collect()
+    assert bag(matched.select(*df.columns)) == bag(distinct_rows(df.collect()))
+    assert Counter(column(matched, "event_id")) == {e.event_id: e.distinct_reports for e in events}
     assert sum(event.report_count for event in events) == df.count()
     assert len({event.event_id for event in events}) == len(events)
     assert bag(consolidate(df.repartition(5), reviews, aliases)) == bag(events)
