@@ -57,6 +57,26 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(\P{Cs}..))"), 1))
 
 
+def within_one_edit(a: Column, b: Column) -> Column:
+    """Whether at most one character inserted, deleted or replaced turns ``a`` into ``b``.
+
+    ``levenshtein`` takes quadratic time on long texts even with a threshold. This finds the first
+    difference by bisection and compares what follows it.
+    """
+    longer = F.greatest(F.length(a), F.length(b))
+
+    def extend(shared: Column, bit: Column) -> Column:
+        further = shared + F.pow(F.lit(2), bit).cast("int")
+        return F.when(F.left(a, further) == F.left(b, further), further).otherwise(shared)
+
+    def rests_agree(shared: Column) -> Column:
+        rest = longer - shared - 1
+        return (F.abs(F.length(a) - F.length(b)) <= 1) & (F.right(a, rest) == F.right(b, rest))
+
+    bits = F.sequence(F.log2(longer + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(bits, F.lit(0), extend, rests_agree)
+
+
 def shape(text: Column) -> Column:
     """The format of a value: every digit becomes ``9`` and every run of ASCII letters ``a``."""
     return F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]+", "a")

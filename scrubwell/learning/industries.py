@@ -25,8 +25,8 @@ _DETAILS = ("location", "stage", "country")
 def predict_industries(reports: DataFrame) -> Predictions:
     """Per company: its ``known_label``, a ``predicted_label`` and the ``confidence`` in that."""
     known = F.col("known_label")
-    companies = materialize(_companies(reports))
-    clues = companies.select("company", known, F.explode("clues").alias("clue"))
+    companies = materialize(_companies(reports).withColumn("id", F.monotonically_increasing_id()))
+    clues = companies.select("id", known, F.explode("clues").alias("clue"))
     labelled = clues.where(known.isNotNull())
     model = two_commonest(labelled.groupBy(F.col("clue").alias(KEY), known.alias("value")).count())
 
@@ -37,10 +37,13 @@ def predict_industries(reports: DataFrame) -> Predictions:
         return F.when(support > 0, F.struct(doubt.alias("doubt"), leader["value"].alias("label")))
 
     best = F.min(F.least(vote(F.col("first")), vote(F.col("second"))))
-    predicted = store(
+    choices = (
         model.attach(clues, F.col("clue"))
-        .groupBy("company", known)
-        .agg(best["label"].alias("predicted_label"), (1 - best["doubt"]).alias("confidence")),
+        .groupBy("id")
+        .agg(best["label"].alias("predicted_label"), (1 - best["doubt"]).alias("confidence"))
+    )
+    predicted = store(
+        companies.join(choices, "id").drop("id", "clues"),
         cases=F.count(known),
         right=F.count_if(known == F.col("predicted_label")),
     )

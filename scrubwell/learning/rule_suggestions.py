@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.text import core, fold, plain_name, words
+from scrubwell.functions.text import core, fold, plain_name, within_one_edit, words
 from scrubwell.operators.graph import follow_chains
 from scrubwell.operators.labels import match_rules
 from scrubwell.operators.lookup import KEY, Lookup
@@ -201,7 +201,7 @@ def _company_links(companions: DataFrame, labels: Lookup) -> DataFrame:
     )
     letters, target_letters = (F.substring_index(end, " ", -1) for end in ("node", "successor"))
     has_same_stem = letters.contains(target_letters.substr(1, _STEM_LENGTH))
-    alike = has_same_stem | (F.levenshtein(letters, target_letters, 1) >= 0)
+    alike = has_same_stem | within_one_edit(letters, target_letters)
     doubt = F.when(alike, _DOUBT_IF_ALIKE).otherwise(_DOUBT_OTHERWISE)
     chance = F.col("target_rows") / column_rows.cast("map<string, bigint>")[F.col("column")]
     beyond_chance = F.try_divide(F.col("votes") / (F.col("voters") + doubt) - chance, 1 - chance)

@@ -118,10 +118,10 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
 
 def _size_in_memory(schema: T.StructType) -> Column:
     """A generous estimate of the bytes one row takes in a broadcast hash table."""
-    size = F.lit(16 + 8 * len(schema)).cast("long")
+    parts = [f"{16 + 8 * len(schema)}L"]
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+            parts.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            size += 4 * F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return size
+            parts.append(f"4L * coalesce(octet_length(string(`{field.name}`)), 0)")
+    return F.expr(" + ".join(parts))

@@ -40,7 +40,8 @@ def replay_files(archive: DataFrame, schema: StructType, job: StreamingJob, wave
 
 
 def _with_wave(history: DataFrame, arrival: str, waves: int) -> DataFrame:
-    cuts = history.approxQuantile(arrival, [wave / waves for wave in range(waves)], 0.01)[1:]
+    fractions = [wave / waves for wave in range(waves)]
+    cuts = history.select(arrival).distinct().approxQuantile(arrival, fractions, 0.01)[1:]
     later_than = [(F.col(arrival) > cut).cast("int") for cut in cuts]
     return history.withColumn("wave", F.coalesce(sum(later_than, F.lit(0)), F.lit(0)))
 

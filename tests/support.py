@@ -116,6 +116,21 @@ def distinct_rows(rows):
     return list(kept.values())
 
 
+def is_one_edit(a, b):
+    a, b = sorted((a, b), key=len)
+    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a != b and b[at + 1 :] == a[at + (len(a) == len(b)) :]
+
+
+def components_by_hand(edges):
+    groups = []
+    for edge in edges:
+        touched = [group for group in groups if group & set(edge)]
+        groups = [group for group in groups if group not in touched]
+        groups.append(frozenset(edge).union(*touched))
+    return set(groups)
+
+
 def day_of(text):
     found = re.fullmatch(r" *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) *", text or "")
     try:

@@ -1,6 +1,7 @@
 """Column functions on their edge cases."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scrubwell.functions import dates, numbers, text
 from scrubwell.functions.compare import collated, exact, row_key, stable_hash
-from tests.support import configured, day_of, evaluate, folded
+from tests.support import column, configured, day_of, evaluate, folded, is_one_edit
 
 
 def assert_maps(spark, expression, expected):
@@ -56,6 +57,15 @@ def test_trigrams_count_code_points(spark):
     assert_maps(spark, text.trigrams, expected)
 
 
+def test_one_edit_on_all_short_texts_and_on_very_long_ones(spark):
+    short = ["".join(letters) for size in range(5) for letters in product("ab🙂", repeat=size)]
+    long = ["abé" * 50_000 + middle + "abé" * 20_000 for middle in ("", "x", "y", "xy")]
+    pairs = [*product(short, repeat=2), *product(long, repeat=2)]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    found = column(df.select(text.within_one_edit(df.a, df.b).alias("near")), "near")
+    assert found == [a == b or is_one_edit(a, b) for a, b in pairs]
+
+
 def test_without_trailing_removes_the_whole_run_of_one_character(spark):
     expected = {"a.b..": "a.b", "a. ": "a. ", "...": "", None: None}
     assert_maps(spark, lambda value: text.without_trailing(value, "."), expected)

@@ -5,16 +5,7 @@ import random
 import pytest
 
 from scrubwell.operators.graph import connected_components, follow_chains
-from tests.support import bag
-
-
-def components_by_hand(edges):
-    groups = []
-    for edge in edges:
-        touched = [group for group in groups if group & set(edge)]
-        groups = [group for group in groups if group not in touched]
-        groups.append(frozenset(edge).union(*touched))
-    return set(groups)
+from tests.support import bag, components_by_hand
 
 
 def components_of(labels):

@@ -10,14 +10,7 @@ from scrubwell.operators import similarity
 from scrubwell.operators.trigram_match import find_candidates, match_new_names
 from scrubwell.queries.companies import approx_match_new_companies
 from scrubwell.sources.datasets import read_dataset
-from tests.support import bag, column, folded, texts
-from tests.test_graph import components_by_hand
-
-
-def is_one_edit(a, b):
-    a, b = sorted((a, b), key=len)
-    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a != b and b[at + 1 :] == a[at + (len(a) == len(b)) :]
+from tests.support import bag, column, components_by_hand, folded, is_one_edit, texts
 
 
 def names_of(spark, values):
