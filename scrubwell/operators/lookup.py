@@ -10,16 +10,19 @@ from pyspark.sql import types as T
 
 from scrubwell.functions.compare import hashes_alike, sortable_columns
 from scrubwell.session import broadcast_limit, shuffle_partitions
-from scrubwell.sources.scratch import store
+from scrubwell.sources.scratch import materialize, store
 
 KEY = "_key"
 
+_DROPS_UNMATCHED = ("inner", "left_semi")
 # A hot key is cut into pieces of a quarter of an average task, so that pieces which happen to
 # meet in one task do no harm.
 _PIECES_PER_TASK = 4
 # Load is counted per slot (a hash of the key) to keep the count small. Many slots per piece
 # mean that few ordinary keys share a slot with a hot one and get replicated along with it.
 _SLOTS_PER_PIECE = 16
+# A bitmap of this many buckets takes at most 2 ** 20 rows of two integers.
+_BUCKETS = 2**26
 
 
 class Lookup:
@@ -29,14 +32,23 @@ class Lookup:
     limit, the other side is not shuffled at all. Beyond the limit both sides are shuffled:
     the rows of hot keys are salted over several tasks, and only the entries they need are
     replicated. A null key matches nothing.
+
+    ``selective`` says that few rows will match. A lookup that is too large to broadcast but has
+    no more than millions of keys then broadcasts a bitmap of them, so that most rows of the other
+    side still skip the shuffle. ``figures`` are further aggregates to measure while storing.
     """
 
-    def __init__(self, entries: DataFrame, **figures: Column) -> None:
-        self._stored = store(entries, _bytes=F.sum(_size_in_memory(entries.schema)), **figures)
+    def __init__(self, entries: DataFrame, selective: bool = False, **figures: Column) -> None:
+        size = F.zeroifnull(F.sum(_size_in_memory(entries.schema)))
+        self._stored = store(entries, _rows=F.count("*"), _bytes=size, **figures)
         self.entries = self._stored.rows
         self.figures = self._stored.figures
-        self.is_empty = self.figures["_bytes"] is None
-        self.is_small = (self.figures["_bytes"] or 0) <= broadcast_limit(entries.sparkSession)
+        self.is_empty = self.figures["_rows"] == 0
+        self.is_small = self.figures["_bytes"] <= broadcast_limit(entries.sparkSession)
+        self._touched = None
+        fits_bitmap = self.figures["_rows"] <= _BUCKETS / 4 and hashes_alike(entries, KEY)
+        if selective and fits_bitmap and not self.is_small:
+            self._touched = Touched(self.entries.withColumnRenamed(KEY, "_probe"), F.col("_probe"))
 
     def select(self, **columns: str) -> Lookup:
         """A lookup on the same files that offers only some columns, as ``new_name="column"``."""
@@ -69,17 +81,52 @@ class Lookup:
 
     def _join(self, rows: DataFrame, key: Column, how: str, only: Column | None) -> DataFrame:
         if only is not None:
-            if how in ("inner", "left_semi"):
+            if how in _DROPS_UNMATCHED:
                 return self._join(rows.where(only), key, how, None)
             if self.is_small:
                 return self._join(rows, F.when(only, key), how, None)
             exempt = rows.where(~only.eqNullSafe(True))
-            return self._join(rows.where(only), key, how, None).unionByName(exempt, True)
+            joined = self._join(rows.where(only), key, how, None)
+            return joined.unionByName(exempt, allowMissingColumns=True)
         keyed = rows.withColumn("_probe", key)
         entries = self.entries.withColumnRenamed(KEY, "_probe")
         if self.is_small:
             return keyed.join(F.broadcast(entries), "_probe", how)
-        return salted_join(keyed, entries, "_probe", how)
+        if self._touched is None:
+            return salted_join(keyed, entries, "_probe", how)
+        joined = salted_join(materialize(self._touched.inside(keyed)), entries, "_probe", how)
+        if how in _DROPS_UNMATCHED:
+            return joined
+        return joined.unionByName(self._touched.outside(keyed), allowMissingColumns=True)
+
+
+class Touched:
+    """Divides a table, without a shuffle, into rows whose key may have arrived and all others.
+
+    Keys are hashed into ``buckets`` (a power of two), so the bitmap of touched ones can always be
+    broadcast. Rows that merely share a bucket with an arriving key count as touched too.
+    """
+
+    def __init__(self, arrivals: DataFrame, key: Column, buckets: int = _BUCKETS) -> None:
+        self._bucket = F.xxhash64(key).bitwiseAND(buckets - 1)
+        self._bitmap = materialize(
+            arrivals.select(self._bucket.alias("_bucket"))
+            .groupBy(F.expr("_bucket >> 6").alias("_word"))
+            .agg(F.expr("bit_or(1L << int(_bucket & 63))").alias("_bits"))
+        )
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """At least all rows whose key has arrived, and all or none of any other key's."""
+        return self._join(rows, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``inside`` leaves out."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        is_set = F.expr("_word = (_bucket >> 6) AND bit_get(_bits, int(_bucket & 63)) = 1")
+        hashed = rows.withColumn("_bucket", self._bucket)
+        return hashed.join(F.broadcast(self._bitmap), is_set, how).drop("_bucket")
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from scrubwell.functions.compare import Comparison, none_null, row_key
 from scrubwell.functions.text import fold
 from scrubwell.operators.lookup import KEY, Lookup
-from scrubwell.sources.scratch import materialize
 
 
 def _tuples(df: DataFrame, on: Sequence[str], compare: Comparison, only: Column | None) -> Lookup:
     rows = df if only is None else df.where(only)
-    return Lookup(rows.select(row_key(df, on, compare).alias(KEY)).distinct())
+    return Lookup(rows.select(row_key(df, on, compare).alias(KEY)).distinct(), selective=True)
 
 
 def semi_join(
@@ -54,7 +53,8 @@ def upsert(
     """
     key = row_key(df, on, compare)
     incoming = Lookup(
-        changes.where(none_null(on)).select(key.alias(KEY), F.struct("*").alias("_change"))
+        changes.where(none_null(on)).select(key.alias(KEY), F.struct("*").alias("_change")),
+        selective=True,
     )
     applied = Lookup(incoming.matching(df.select(key.alias(KEY)), F.col(KEY)).distinct())
 
@@ -74,31 +74,6 @@ def upsert(
     return revised.drop("_change").unionByName(inserted, allowMissingColumns=True)
 
 
-class Touched:
-    """Divides stored rows into those that arriving rows may affect and those they cannot.
-
-    Keys are hashed into ``2 ** bucket_bits`` buckets, so the list of touched ones can always be
-    broadcast and dividing a table never shuffles it. Rows that merely share a bucket with an
-    arriving one count as touched too, which is harmless if touched rows are simply worked out
-    again.
-    """
-
-    def __init__(self, arrivals: DataFrame, key: Column, bucket_bits: int = 20) -> None:
-        self._bucket = F.shiftrightunsigned(F.xxhash64(key), 64 - bucket_bits)
-        self._touched = materialize(arrivals.select(self._bucket.alias("_bucket")).distinct())
-
-    def inside(self, rows: DataFrame) -> DataFrame:
-        """At least all rows whose key has arrived, and all or none of any other key's."""
-        return self._join(rows, "left_semi")
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """The rows that ``inside`` leaves out."""
-        return self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self._touched), self._bucket == F.col("_bucket"), how)
-
-
 def count_differences(
     first: DataFrame, second: DataFrame, first_name: str, second_name: str
 ) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scrubwell.functions.compare import row_key
 from scrubwell.functions.text import is_missing
-from scrubwell.operators.lookup import KEY
-from scrubwell.operators.matching import Touched
+from scrubwell.operators.lookup import KEY, Touched
 from scrubwell.operators.profile import stack_columns
 from scrubwell.plans.checks import all_checks
 from scrubwell.plans.job import CleaningJob

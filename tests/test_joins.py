@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scrubwell.functions.compare import collated
 from scrubwell.operators import fill, matching
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.lookup import KEY, Lookup, Touched
 from scrubwell.session import broadcast_limit
 from tests.support import bag, column, configured, plan_of, texts
 
@@ -14,13 +14,14 @@ def pairs(spark, rows):
     return spark.createDataFrame(rows, "name string, label string")
 
 
-def test_a_lookup_gives_what_plain_joins_give(spark, either_join):
+@pytest.mark.parametrize("selective", [False, True])
+def test_a_lookup_gives_what_plain_joins_give(spark, either_join, selective):
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 5 != 0, number % 40)
     rows = spark.range(600).withColumn("key", key)
     entries = spark.range(0, 60, 2).select((number % 30).alias(KEY), number.alias("entry"))
     only = F.when(number % 7 != 0, number % 11 != 0)
-    lookup, condition = Lookup(entries), (F.col("key") == F.col(KEY)) & only
+    lookup, condition = Lookup(entries, selective), (F.col("key") == F.col(KEY)) & only
     results = {
         "left": lookup.attach(rows, F.col("key"), only=only),
         "inner": lookup.attach(rows, F.col("key"), "inner", only),
@@ -95,13 +96,18 @@ def test_matching_and_remaining_rows_make_up_the_table(spark, either_join, null_
 
 def test_touched_buckets_hold_every_arriving_key_and_never_split_one(spark, no_broadcast):
     key = F.col("id") % 100
-    rows, touched = spark.range(1000), matching.Touched(spark.range(3), key, bucket_bits=3)
+    rows, touched = spark.range(1000), Touched(spark.range(3), key, buckets=8)
     inside, outside = column(touched.inside(rows), "id"), column(touched.outside(rows), "id")
     assert sorted(inside + outside) == list(range(1000)) and outside
     assert {0, 1, 2} < {n % 100 for n in inside} == set(range(100)) - {n % 100 for n in outside}
     assert "SortMergeJoin" not in plan_of(touched.outside(rows))
 
 
+def test_few_rows_count_as_touched_by_accident(spark):
+    touched = Touched(spark.range(0, 1_000_000, 10), F.col("id"))
+    assert 100_000 <= touched.inside(spark.range(1_000_000)).count() < 103_000
+
+
 def test_an_upsert_overwrites_with_nulls_too_and_can_be_repeated(spark, either_join):
     df = pairs(spark, [("a", "old"), ("A", "old"), ("b", "old"), (None, "old")])
     changes = pairs(spark, [("á", None), ("c", "new"), (None, "new")])
