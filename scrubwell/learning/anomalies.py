@@ -1,5 +1,7 @@
 """Ranking reports by how likely their figures are entry errors."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +29,22 @@ _LEAST_TOTAL_SPREAD = 0.1
 _FUNDS_SPREAD = 1.0
 
 
-def find_placeholders(reports: DataFrame) -> DataFrame:
-    """Numbers such as 99999 that stand for "unknown", as ``column_name`` and ``value``.
+def find_placeholders(
+    reports: DataFrame, least_value: int = 512, least_companies: int = 3, least_share: float = 0.75
+) -> DataFrame:
+    """The commonest ``value`` of each order of magnitude, and whether it stands for "unknown".
 
-    Real figures spread over their order of magnitude. A placeholder is a large number that
-    several companies give while hardly anyone gives another of that size. There is at most one
-    per column and power of two.
+    Real figures spread over their order of magnitude. A placeholder is a large number beside which
+    hardly anyone gives another of that size, and which several ``companies`` give or which is all
+    nines. There is one row per figure and power of two.
     """
     named = reports.select(plain_name(F.col("company")).alias("name"), *_FIGURES)
+    companies = F.col("companies")
+    stands_alone = companies >= least_share * F.col("of_that_size")
+    is_no_accident = (companies >= least_companies) | F.col("value").cast("string").rlike("^9{5,}$")
     return (
         stack_columns(named, _FIGURES, keep=["name"])
-        .where(F.col("value") >= 512)
+        .where(F.col("value") >= least_value)
         .distinct()
         .groupBy("column_name", "value")
         .count()
@@ -47,8 +54,8 @@ def find_placeholders(reports: DataFrame) -> DataFrame:
             F.max("count").alias("companies"),
             F.sum("count").alias("of_that_size"),
         )
-        .where((F.col("companies") >= 3) & (F.col("companies") >= 0.75 * F.col("of_that_size")))
-        .select("column_name", "value")
+        .select("column_name", "value", "companies", "of_that_size")
+        .withColumn("is_placeholder", stands_alone & is_no_accident)
     )
 
 
@@ -58,59 +65,65 @@ def score_reports(reports: DataFrame) -> DataFrame:
     The score is that of the report's worst finding, and the reason names it, or is "ordinary" if
     the score is low. Rank 1 is the most suspicious.
     """
-    placeholders = find_placeholders(reports).collect()
+    placeholders = find_placeholders(reports).where("is_placeholder").collect()
     is_placeholder = {
         name: F.col(name).isin([row.value for row in placeholders if row.column_name == name])
         for name in _FIGURES
     }
     described = describe(reports, REPORT_COLUMNS, trusted=~is_placeholder["total_laid_off"]).rows
+    compared = _with_deviations(described)
+    score = F.col("_worst.score")
+    scored = compared.withColumn("_worst", _worst_finding(is_placeholder)).select(
+        *reports.columns,
+        F.bround("estimated_total", 1).alias("expected_total"),
+        F.bround(score, 2).alias("anomaly_score"),
+        F.when(score >= _UNUSUAL, F.col("_worst.reason")).otherwise("ordinary").alias("reason"),
+    )
+    ranked = materialize(scored).withColumn("_descending", 0 - F.col("anomaly_score"))
+    return add_rank(ranked, "_descending", "anomaly_rank").drop("_descending")
+
+
+def _with_deviations(described: DataFrame) -> DataFrame:
+    """Add how far the total lies from its estimate, and the funds from the company's median."""
     error, has_share = F.abs(F.col("target") - F.log("estimated_total")), F.isnotnull("log_share")
+    median_funds = F.percentile_approx("log_funds", 0.5, 100).alias("usual_funds")
     estimated, usual_funds = run_together(
-        reports.sparkSession,
+        described.sparkSession,
         lambda: store(
             with_estimates(described),
             with_share=_spread(F.when(has_share, error)),
             without_share=_spread(F.when(~has_share, error)),
         ),
-        lambda: Lookup(
-            described.groupBy(F.col("name").alias(KEY)).agg(
-                F.percentile_approx("log_funds", 0.5, 100).alias("usual_funds")
-            )
-        ),
+        lambda: Lookup(described.groupBy(F.col("name").alias(KEY)).agg(median_funds)),
     )
     with_share, without_share = estimated.figures.values()
+    return usual_funds.attach(estimated.rows, F.col("name")).withColumns(
+        {
+            "total_deviation": error / F.when(has_share, with_share).otherwise(without_share),
+            "funds_deviation": F.abs(F.col("log_funds") - F.col("usual_funds")) / _FUNDS_SPREAD,
+        }
+    )
+
+
+def _worst_finding(is_placeholder: Mapping[str, Column]) -> Column:
+    """The highest ``score`` among a report's findings, with its ``reason``."""
     total, funds = (F.col(name) for name in _FIGURES)
-    share = F.col("percentage_laid_off")
+    is_number = share_status(F.col("percentage_laid_off")).isin("ok", "too_large")
     findings = {
         "placeholder_total": F.when(is_placeholder["total_laid_off"], _CERTAINLY_WRONG),
         "placeholder_funds": F.when(is_placeholder["funds_raised_millions"], _CERTAINLY_WRONG),
         "impossible_total": F.when(total < 0, _CERTAINLY_WRONG).when(total == 0, _CONTRADICTORY),
         "impossible_funds": F.when(funds.isNotNull() & F.isnull("log_funds"), _CERTAINLY_WRONG),
-        "impossible_share": F.when(
-            ~has_share & share_status(share).isin("ok", "too_large"), _BADLY_WRITTEN
-        ),
-        "total_at_odds": error / F.when(has_share, with_share).otherwise(without_share),
-        "funds_at_odds": F.abs(F.col("log_funds") - F.col("usual_funds")) / _FUNDS_SPREAD,
+        "impossible_share": F.when(is_number & F.isnull("log_share"), _BADLY_WRITTEN),
+        "total_at_odds": F.col("total_deviation"),
+        "funds_at_odds": F.col("funds_deviation"),
     }
-    worst = F.greatest(
+    return F.greatest(
         *[
-            F.struct(F.coalesce(score, F.lit(0.0)).alias("score"), F.lit(reason).alias("reason"))
+            F.struct(F.zeroifnull(score).alias("score"), F.lit(reason).alias("reason"))
             for reason, score in findings.items()
         ]
     )
-    score = F.col("_worst.score")
-    scored = (
-        usual_funds.attach(estimated.rows, F.col("name"))
-        .withColumn("_worst", worst)
-        .select(
-            *reports.columns,
-            F.bround("estimated_total", 1).alias("expected_total"),
-            F.bround(score, 2).alias("anomaly_score"),
-            F.when(score >= _UNUSUAL, F.col("_worst.reason")).otherwise("ordinary").alias("reason"),
-        )
-    )
-    ranked = materialize(scored).withColumn("_descending", 0 - F.col("anomaly_score"))
-    return add_rank(ranked, "_descending", "anomaly_rank").drop("_descending")
 
 
 def _spread(error: Column) -> Column:

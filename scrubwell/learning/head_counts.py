@@ -25,7 +25,7 @@ _LARGEST_INTEGER = 2**31 - 1
 _WEIGHT_WITHOUT_SHARE = 0.15
 
 
-def log_funds() -> Column:
+def _log_funds() -> Column:
     """The funds on a log scale; null if negative or stuck at the largest integer."""
     funds = F.col("funds_raised_millions")
     return F.when(funds.between(0, _LARGEST_INTEGER - 1), F.log1p(funds))
@@ -45,7 +45,7 @@ def describe(reports: DataFrame, fold_by: Sequence[str], trusted: Column | None
             "fold": fold_of(fold(F.concat_ws("", *[F.col(n).cast("string") for n in fold_by]))),
             "target": target if trusted is None else F.when(trusted, target),
             "log_share": F.log(read_share(F.col("percentage_laid_off"))),
-            "log_funds": log_funds(),
+            "log_funds": _log_funds(),
         }
     )
     return store(described, median=F.percentile_approx("target", 0.5, 1000))

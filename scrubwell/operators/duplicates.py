@@ -2,7 +2,7 @@
 
 Throughout, null equals null but not ``''``, and ties between duplicates are settled by their
 values in bytewise order, so results never depend on partitioning. Every operator thins out a
-group before the shuffle, so one row with billions of copies costs no more than any other.
+group before the shuffle, so the copies of one row never pile up in one task.
 """
 
 from collections.abc import Mapping, Sequence

@@ -64,5 +64,4 @@ def clean_files(
     tag = run_id and f"run {run_id} of {folder}"
     if tag is None or job.database.tag(tables.raw) != tag:
         load_files(job.database, folder, tables, line_end, tag)
-    job.database.read(tables.raw)
-    job.run(job.database.qualified(tables.raw), run_id and f"{run_id} from {folder}")
+    job.run(job.database.expose(tables.raw), run_id and f"{run_id} from {folder}")

@@ -95,8 +95,12 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """Scan the current version of ``table``."""
+        return self.spark.table(self.expose(table))
+
+    def expose(self, table: str) -> str:
+        """Make sure that the catalog knows the stored ``table``, and return its name there."""
         self._require(table)
-        return self.spark.table(self.qualified(table))
+        return self.qualified(table)
 
     def holds(self, table: str, source: str) -> bool:
         """Whether the catalog name ``source`` means ``table`` or reads its files."""
@@ -195,6 +199,7 @@ class Database:
         self._record(table, restored)
         self._register(table, restored)
         written = self._written[_identifier(table)]
+        # The restored files count as the newest again, so they are the last to be removed.
         written.sort(key=lambda folder: folder.name == restored.folder)
 
     def drop(self, table: str) -> None:

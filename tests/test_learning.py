@@ -10,13 +10,14 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
-from scrubwell.learning.anomalies import score_reports
+from scrubwell.learning.anomalies import find_placeholders, score_reports
 from scrubwell.learning.consolidation import consolidate, match_reports, merge_events
 from scrubwell.learning.head_counts import estimate_totals
 from scrubwell.learning.industries import predict_industries
 from scrubwell.learning.pairs import classify_pairs
 from scrubwell.learning.rule_suggestions import suggest_rules
 from scrubwell.operators.labels import apply_label_rules
+from scrubwell.queries.models import model_scorecards
 from scrubwell.schema import LABEL_COLUMNS
 from scrubwell.sources.datasets import read_dataset
 from tests.support import Report, bag, column, distinct_rows, folded, reports
@@ -118,6 +119,28 @@ def test_no_total_affects_its_own_estimate_or_that_of_its_copies(spark, odd_dir)
     assert estimates(3) == pytest.approx(estimates(90_000))
 
 
+def test_placeholders_are_told_from_popular_and_from_rare_real_figures(spark):
+    totals = [*range(1100, 1120), *[1500] * 5, 40_000, 99_999, *[5_000_000] * 3, None, -1]
+    rows = [Report(company=f"firm {n}", total_laid_off=total) for n, total in enumerate(totals)]
+    one_company = [Report(total_laid_off=9000)] * 10
+    found = find_placeholders(reports(spark, rows + one_company))
+    assert bag(found.drop("column_name")) == bag(
+        [
+            (1500, 5, 25, False),
+            (9000, 1, 1, False),
+            (40_000, 1, 1, False),
+            (99_999, 1, 1, True),
+            (5_000_000, 3, 3, True),
+        ]
+    )
+
+
+def test_every_scorecard_beats_its_baseline(spark, small_dir):
+    scorecards = model_scorecards(spark, small_dir).collect()
+    assert len(scorecards) == 3
+    assert all((card.model > card.baseline) == (card.metric == "accuracy") for card in scorecards)
+
+
 def test_planted_entry_errors_rank_at_the_top(spark, small_dir):
     usual = Report(company="Steady", total_laid_off=40)
     planted = {
