@@ -53,6 +53,16 @@ def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> D
     return labels
 
 
+def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node that each of ``size`` nodes is connected to by the links from a to b."""
+    root = np.arange(size)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_within_slices(
     edges: DataFrame, edge_count: int, links_per_task: int, seed: int
 ) -> DataFrame:
@@ -70,12 +80,7 @@ def _merge_within_slices(
         ends = np.concatenate([links["a"], links["b"]])
         by_hash = np.argsort(np.concatenate([links["hash_a"], links["hash_b"]]))
         nodes = pd.Index(pd.unique(ends[by_hash]))
-        a, b = np.split(nodes.get_indexer(ends), 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = local_roots(len(nodes), *np.split(nodes.get_indexer(ends), 2))
         yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
     link_count = 2 * edge_count
