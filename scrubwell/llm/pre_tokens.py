@@ -24,7 +24,7 @@ from scrubwell.sources.folders import Location
 
 WORD_MARK = "\u2581"
 
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
 # How byte-level tokenizers split text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
