@@ -91,12 +91,11 @@ def _merge_within_slices(
         1,
     )
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return (
-        edges.select(F.inline(both_ways))
-        .withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-        .repartitionByRange(tasks, "hash_a", "hash_b")
-        .mapInPandas(merge, edges.toDF("node", "root").schema)
-    )
+    hashes = {f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
+    links = edges.select(F.inline(both_ways)).withColumns(hashes)
+    # A remainder of a few thousand links needs no order: one task finishes it in this pass.
+    sliced = links.repartitionByRange(tasks, *hashes) if tasks > 1 else links.repartition(1)
+    return sliced.mapInPandas(merge, edges.toDF("node", "root").schema)
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

@@ -113,6 +113,7 @@ class Touched:
             arrivals.select(self._bucket.alias("_bucket"))
             .groupBy(F.expr("_bucket >> 6").alias("_word"))
             .agg(F.expr("bit_or(1L << int(_bucket & 63))").alias("_bits"))
+            .repartition(1)
         )
 
     def inside(self, rows: DataFrame) -> DataFrame:
@@ -134,15 +135,15 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
 
     One extra pass over the key of ``left`` finds them. A row's salt depends on its values and
     its input partition, never on chance or on row order, so a task that is run again after
-    losing an executor sends every row to the same place. Collated keys cannot be salted by
-    hash and are left to Spark's adaptive skew handling.
+    losing an executor sends every row to the same place.
     """
-    if not hashes_alike(left, on):
-        return left.join(right, on, how)
     tasks = shuffle_partitions(left.sparkSession)
     pieces = tasks * _PIECES_PER_TASK
-    slot = F.pmod(F.xxhash64(on), F.lit(pieces * _SLOTS_PER_PIECE))
-    load = store(left.groupBy(slot.alias("_slot")).count(), rows=F.sum("count"))
+    # Equal collated keys can hash differently, so each is a slot of its own.
+    has_slots = hashes_alike(left, on)
+    slot = F.pmod(F.xxhash64(on), F.lit(pieces * _SLOTS_PER_PIECE)) if has_slots else F.col(on)
+    counts = left.groupBy(slot.alias("_slot")).count()
+    load = store(counts.repartition(1) if has_slots else counts, rows=F.sum("count"))
     piece_size = max((load.figures["rows"] or 0) / pieces, 1)
     # Fewer than `pieces` slots can each hold more than one piece, which bounds the broadcast.
     hot_slots = F.broadcast(
