@@ -10,7 +10,7 @@ from scrubwell.functions.text import plain_name
 from scrubwell.learning.head_counts import describe, with_estimates
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.operators.ordering import add_rank
-from scrubwell.operators.profile import commonest, stack_columns
+from scrubwell.operators.profile import stack_columns
 from scrubwell.schema import REPORT_COLUMNS
 from scrubwell.session import run_together
 from scrubwell.sources.scratch import materialize, store
@@ -27,36 +27,53 @@ _MEDIAN_DEVIATION = 0.6745
 _LEAST_TOTAL_SPREAD = 0.1
 # A company's funds mostly stay the same and then jump, by about this much on the log scale.
 _FUNDS_SPREAD = 1.0
+# How many times commoner than other numbers of its size a pattern must be.
+_SPIKE = 10
+# A size is all but unused if only a few of its numbers occur, and no more than one in so many.
+_FEW, _SPARSE = 3, 200
 
 
-def find_placeholders(
-    reports: DataFrame, least_value: int = 512, least_companies: int = 3, least_share: float = 0.75
-) -> DataFrame:
-    """The commonest ``value`` of each order of magnitude, and whether it stands for "unknown".
+def find_placeholders(reports: DataFrame, least_companies: int = 3) -> DataFrame:
+    """Each ``value`` of a figure that stands for "unknown", its ``companies`` and the ``evidence``.
 
-    Real figures spread over their order of magnitude. A placeholder is a large number beside which
-    hardly anyone gives another of that size, and which several ``companies`` give or which is all
-    nines. There is one row per figure and power of two.
+    Every value is judged, against the ordinary ones between the same two powers of two. One that
+    at least ``least_companies`` give is a placeholder if it is
+
+    * "impossible": negative;
+    * a "pattern" such as 88888 or 2147483647, and far commoner than numbers of its size;
+    * "isolated": hardly any other of the many numbers of its size occurs.
+
+    Five or more nines are a pattern even if only one company gives them.
     """
     named = reports.select(plain_name(F.col("company")).alias("name"), *_FIGURES)
-    companies = F.col("companies")
-    stands_alone = companies >= least_share * F.col("of_that_size")
-    is_no_accident = (companies >= least_companies) | F.col("value").cast("string").rlike("^9{5,}$")
-    return (
+    value, companies = F.col("value"), F.col("companies")
+    digits, power = value.cast("string"), F.floor(F.log2(F.greatest(value, F.lit(1))))
+    size = F.struct("column_name", power.alias("power"))
+    is_largest_of_its_type = value.isin([2**bits - 1 for bits in (15, 16, 24, 31)])
+    is_pattern = digits.rlike(r"^([0-9])\1{2,}$|^12345(67?|6789?)?$") | is_largest_of_its_type
+    counts = materialize(
         stack_columns(named, _FIGURES, keep=["name"])
-        .where(F.col("value") >= least_value)
+        .dropna(subset="value")
         .distinct()
         .groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name", F.floor(F.log2("value")))
-        .agg(
-            commonest("value", "count").alias("value"),
-            F.max("count").alias("companies"),
-            F.sum("count").alias("of_that_size"),
-        )
-        .select("column_name", "value", "companies", "of_that_size")
-        .withColumn("is_placeholder", stands_alone & is_no_accident)
+        .agg(F.count("*").alias("companies"))
+    )
+    is_common = companies >= least_companies
+    # At most 31 sizes per figure, which bounds the broadcast.
+    sizes = counts.groupBy(size.alias("size")).agg(
+        F.sum(F.when(is_pattern, 0).otherwise(companies)).alias("ordinary"),
+        F.count("*").alias("values"),
     )
+    room = F.pow(F.lit(2), power)
+    stands_out = companies >= least_companies + F.floor(_SPIKE * F.col("ordinary") / room)
+    is_alone = F.col("values") <= F.least(companies / least_companies, room / _SPARSE, F.lit(_FEW))
+    evidence = (
+        F.when(is_common & (value < 0), "impossible")
+        .when((is_pattern & stands_out) | digits.rlike("^9{5,}$"), "pattern")
+        .when(is_alone, "isolated")
+    )
+    judged = counts.withColumn("size", size).join(F.broadcast(sizes), "size")
+    return judged.select(*counts.columns, evidence.alias("evidence")).dropna()
 
 
 def score_reports(reports: DataFrame) -> DataFrame:
@@ -65,12 +82,14 @@ def score_reports(reports: DataFrame) -> DataFrame:
     The score is that of the report's worst finding, and the reason names it, or is "ordinary" if
     the score is low. Rank 1 is the most suspicious.
     """
-    placeholders = find_placeholders(reports).where("is_placeholder").collect()
-    is_placeholder = {
-        name: F.col(name).isin([row.value for row in placeholders if row.column_name == name])
-        for name in _FIGURES
-    }
-    described = describe(reports, REPORT_COLUMNS, trusted=~is_placeholder["total_laid_off"]).rows
+    placeholders = materialize(find_placeholders(reports))
+    marked = reports
+    for name in _FIGURES:
+        own = placeholders.where(F.col("column_name") == name)
+        known = Lookup(own.select(F.col("value").alias(KEY), F.lit(True).alias(f"_no_{name}")))
+        marked = known.attach(marked, F.col(name))
+    is_placeholder = {name: F.isnotnull(f"_no_{name}") for name in _FIGURES}
+    described = describe(marked, REPORT_COLUMNS, trusted=~is_placeholder["total_laid_off"]).rows
     compared = _with_deviations(described)
     score = F.col("_worst.score")
     scored = compared.withColumn("_worst", _worst_finding(is_placeholder)).select(

@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from scrubwell.functions.text import core, fold, plain_name, words
 from scrubwell.learning.scorecard import Predictions, Scorecard, reported
-from scrubwell.operators.lookup import KEY
+from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.operators.profile import two_commonest
 from scrubwell.sources.scratch import materialize, store
 
 # Imagined companies that contradict each clue, so that one seen twice is not taken for certain.
 _DOUBT = 2
-_STEM_LENGTH = 6
+# Each run of this many letters in a name is a clue, so that related words support each other.
+_PART_LENGTH = 6
 _DETAILS = ("location", "stage", "country")
 
 
 def predict_industries(reports: DataFrame) -> Predictions:
     """Per company: its ``known_label``, a ``predicted_label`` and the ``confidence`` in that."""
     known = F.col("known_label")
-    companies = materialize(_companies(reports).withColumn("id", F.monotonically_increasing_id()))
-    clues = companies.select("id", known, F.explode("clues").alias("clue"))
+    companies = materialize(_companies(reports))
+    labels = Lookup(companies.select(KEY, known))
+    clues = materialize(labels.attach(_clues(reports), F.col(KEY)).withColumnRenamed(KEY, "id"))
     labelled = clues.where(known.isNotNull())
     model = two_commonest(labelled.groupBy(F.col("clue").alias(KEY), known.alias("value")).count())
 
@@ -43,7 +45,7 @@ def predict_industries(reports: DataFrame) -> Predictions:
         .agg(best["label"].alias("predicted_label"), (1 - best["doubt"]).alias("confidence"))
     )
     predicted = store(
-        companies.join(choices, "id").drop("id", "clues"),
+        companies.withColumnRenamed(KEY, "id").join(choices, "id").drop("id"),
         cases=F.count(known),
         right=F.count_if(known == F.col("predicted_label")),
     )
@@ -55,22 +57,28 @@ def predict_industries(reports: DataFrame) -> Predictions:
 
 
 def _companies(reports: DataFrame) -> DataFrame:
-    """Each company's least spelling, its commonest label, and clues that involve no industry."""
-    label = F.col("label")
-    least = [F.min(name).alias(name) for name in ("company", *_DETAILS)]
-    name_words, stem_length = words(F.col("company")), F.lit(_STEM_LENGTH)
-    clues = F.concat(
-        F.array(F.lit("any company")),
-        F.transform(name_words, lambda word: F.concat(F.lit("word "), word)),
-        F.transform(name_words, lambda word: F.concat(F.lit("stem "), F.left(word, stem_length))),
-        F.array(*[F.concat_ws(" ", F.lit(name), core(F.col(name))) for name in _DETAILS]),
-    )
+    """Each company's least spelling and its commonest label."""
+    label, least = F.col("label"), F.min("company").alias("company")
     by_frequency = F.when(label.isNotNull(), F.struct(-F.col("rows"), label))
     return (
         reports.where(F.col("company").isNotNull())
         .groupBy(fold(F.col("company")).alias(KEY), plain_name(F.col("industry")).alias("label"))
-        .agg(*least, F.count("*").alias("rows"))
+        .agg(least, F.count("*").alias("rows"))
         .groupBy(KEY)
-        .agg(*least, F.min(by_frequency)["label"].alias("known_label"))
-        .select("company", "known_label", F.array_distinct(clues).alias("clues"))
+        .agg(least, F.min(by_frequency)["label"].alias("known_label"))
+    )
+
+
+def _clues(reports: DataFrame) -> DataFrame:
+    """Each company's distinct clues: from its name, and every detail of any of its reports."""
+    name = F.col("company")
+    parts = F.regexp_extract_all(fold(name), F.lit(rf"(?=(\p{{L}}{{{_PART_LENGTH}}}))"), 1)
+    clues = F.concat(
+        F.array(F.lit("any company")),
+        F.transform(words(name), lambda word: F.concat(F.lit("word "), word)),
+        F.transform(parts, lambda part: F.concat(F.lit("part "), part)),
+        F.array(*[F.concat_ws(" ", F.lit(detail), core(F.col(detail))) for detail in _DETAILS]),
     )
+    described = reports.where(name.isNotNull()).select(name, *_DETAILS).distinct()
+    keyed = described.withColumn(KEY, fold(name))
+    return keyed.select(KEY, F.explode(clues).alias("clue")).distinct()

@@ -1,8 +1,8 @@
 """Proposing new label rules from spellings, shared companies and the rules kept so far.
 
 Spellings with the same letters and digits form one label. A label is then linked to a commoner
-one that it abbreviates, or that its companies otherwise use. Every kind of evidence names one
-best target per label, so the work is linear in the number of labels.
+one that it abbreviates or that its companies otherwise use, and a company name to a far commoner
+one that it misspells. Every kind of evidence names few targets per label, so the work is linear.
 """
 
 from collections.abc import Sequence
@@ -10,28 +10,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.text import core, fold, plain_name, within_one_edit, words
+from scrubwell.functions.text import core, fold, plain_name, trigrams, within_one_edit, words
 from scrubwell.operators.graph import follow_chains
 from scrubwell.operators.labels import match_rules
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.operators.ordering import weight_before
 from scrubwell.operators.profile import commonest, stack_columns, two_commonest, value_counts
-from scrubwell.schema import CATEGORY_COLUMNS
+from scrubwell.operators.similarity import one_edit_pairs
+from scrubwell.schema import LABEL_COLUMNS
 from scrubwell.session import run_together
 from scrubwell.sources.scratch import materialize
 
 _SAME_LETTERS_CONFIDENCE = 0.99
 _ABBREVIATION_CONFIDENCE = 0.9
-_ABBREVIATED_LENGTHS = (1, 2, 3, 4)
-_STEM_LENGTH = 4
+_DOTTED_WORD = r"(?<![^ .])(\p{L}++)\."
+# Two labels are alike if they have this share of the shorter one's trigrams in common.
+_LEAST_LIKENESS = 0.4
 # Imagined companies that contradict a link: few if the spellings are alike, else many.
 _DOUBT_IF_ALIKE, _DOUBT_OTHERWISE = 1, 10
+# How many times commoner a name must be for even odds that a similar one is a slip of it.
+_ROWS_PER_SLIP = 10
 
 
 def suggest_rules(
     reports: DataFrame,
     rules: DataFrame,
-    columns: Sequence[str] = (*CATEGORY_COLUMNS, "location"),
+    columns: Sequence[str] = LABEL_COLUMNS,
     least_confidence: float = 0.6,
 ) -> DataFrame:
     """Rules that can be appended to ``rules`` as they are, the most useful first.
@@ -49,6 +53,7 @@ def suggest_rules(
     links = (
         _abbreviation_links(labels.entries)
         .unionByName(_company_links(companions, labels))
+        .unionByName(_slip_links(labels.entries))
         .where(F.col("confidence") >= least_confidence)
         .groupBy("node")
         .agg(F.max(F.struct("confidence", "evidence", "successor")).alias("link"))
@@ -132,12 +137,15 @@ def _proposals(spellings: DataFrame, labels: Lookup, chains: DataFrame) -> DataF
 def _abbreviation_links(labels: DataFrame) -> DataFrame:
     """Link ``U.K.``, ``N. Zealand`` or ``Czech Rep.`` to the commonest label that it shortens.
 
-    A label offers its initials, and itself with the first or the last word cut short.
+    A label offers its initials, and itself with the first or the last word cut to each length
+    that some word before a period has.
     """
     text = F.col("best.value")
+    dotted = F.explode(F.regexp_extract_all(text, F.lit(_DOTTED_WORD))).alias("word")
+    lengths = labels.select(dotted).agg(F.collect_set(F.length("word"))).first()[0]
     cuts = [r"(\S)\S*"] + [
         pattern
-        for length in _ABBREVIATED_LENGTHS
+        for length in lengths
         for pattern in (rf"\A(\S{{{length}}})\S*", rf"( \S{{{length}}})\S*+\z")
     ]
     short_forms = [F.replace(F.regexp_replace("words", cut, "$1"), F.lit(" ")) for cut in cuts]
@@ -149,7 +157,7 @@ def _abbreviation_links(labels: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(commonest(KEY, "label_rows").alias("successor"))
     )
-    looks_short = text.rlike(r"(\A|[ .])\p{L}{1,4}\.|\A\p{Lu}{2,5}\z") & ~F.col("is_approved")
+    looks_short = text.rlike(_DOTTED_WORD + r"|\A\p{Lu}{2,}\z") & ~F.col("is_approved")
     return (
         labels.where(looks_short)
         .select(F.col(KEY).alias("node"))
@@ -159,6 +167,20 @@ def _abbreviation_links(labels: DataFrame) -> DataFrame:
     )
 
 
+def _slip_links(labels: DataFrame) -> DataFrame:
+    """Link a company name to each commoner one that is a single typing slip away."""
+    names = labels.where("column_name = 'company'").select(KEY, "label_rows")
+    ends = [F.expr(f"struct(rows_{end} AS rows, name_{end} AS name)") for end in "ab"]
+    rare, usual = F.least(*ends), F.greatest(*ends)
+    confidence = F.try_divide(usual["rows"], usual["rows"] + _ROWS_PER_SLIP * rare["rows"])
+    return one_edit_pairs(names.toDF("name", "row_count").where("row_count > 0")).select(
+        rare["name"].alias("node"),
+        usual["name"].alias("successor"),
+        F.bround(confidence, 3).alias("confidence"),
+        F.lit("typing_slip").alias("evidence"),
+    )
+
+
 def _companions(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each label, the one that most of its companies use most often besides it.
 
@@ -200,8 +222,10 @@ def _company_links(companions: DataFrame, labels: Lookup) -> DataFrame:
         own.attach(companions, F.col("node"), "inner"), F.col("successor"), "inner"
     )
     letters, target_letters = (F.substring_index(end, " ", -1) for end in ("node", "successor"))
-    has_same_stem = letters.contains(target_letters.substr(1, _STEM_LENGTH))
-    alike = has_same_stem | within_one_edit(letters, target_letters)
+    ours, theirs = trigrams(letters), trigrams(target_letters)
+    shorter = F.greatest(F.least(F.size(ours), F.size(theirs)), F.lit(1))
+    likeness = F.size(F.array_intersect(ours, theirs)) / shorter
+    alike = (likeness >= _LEAST_LIKENESS) | within_one_edit(letters, target_letters)
     doubt = F.when(alike, _DOUBT_IF_ALIKE).otherwise(_DOUBT_OTHERWISE)
     chance = F.col("target_rows") / column_rows.cast("map<string, bigint>")[F.col("column")]
     beyond_chance = F.try_divide(F.col("votes") / (F.col("voters") + doubt) - chance, 1 - chance)

@@ -14,7 +14,7 @@ from scrubwell.learning.anomalies import find_placeholders, score_reports
 from scrubwell.learning.consolidation import consolidate, match_reports, merge_events
 from scrubwell.learning.head_counts import estimate_totals
 from scrubwell.learning.industries import predict_industries
-from scrubwell.learning.pairs import classify_pairs
+from scrubwell.learning.pairs import agreement, classify_pairs, comparable, train_pair_model
 from scrubwell.learning.rule_suggestions import suggest_rules
 from scrubwell.operators.labels import apply_label_rules
 from scrubwell.queries.models import model_scorecards
@@ -97,6 +97,14 @@ def test_a_company_never_learns_from_its_own_industry(spark, stated, predicted):
     assert column(result.orderBy("company"), "predicted_label") == predicted
 
 
+def test_every_detail_of_a_company_is_a_clue(spark):
+    rows = [Report(company=f"t{n}", industry="Tea", location="Zenith") for n in range(9)]
+    rows += [Report(company=f"o{n}", industry="Oil", location=f"Well {n}") for n in range(12)]
+    rows += [Report(company="x", industry=None, location=town) for town in ("", "Alma", "Zenith")]
+    predicted = predict_industries(reports(spark, rows)).rows
+    assert column(predicted.where("company = 'x'"), "predicted_label") == ["tea"]
+
+
 def test_estimated_totals_beat_the_median(spark, small_dir):
     result = estimate_totals(read_dataset(spark, small_dir, "layoffs"))
     known = result.rows.where("total_laid_off > 0").collect()
@@ -120,19 +128,21 @@ def test_no_total_affects_its_own_estimate_or_that_of_its_copies(spark, odd_dir)
 
 
 def test_placeholders_are_told_from_popular_and_from_rare_real_figures(spark):
-    totals = [*range(1100, 1120), *[1500] * 5, 40_000, 99_999, *[5_000_000] * 3, None, -1]
+    real = [*range(1, 130), *[111, 100, 10] * 3, *range(1100, 1120), *[1500] * 5, 40_000, None, -5]
+    totals = real + [99_999, 88_888] * 6 + [-1] * 50 + [999, 5_000_000] * 3 + [9_999_999]
     rows = [Report(company=f"firm {n}", total_laid_off=total) for n, total in enumerate(totals)]
-    one_company = [Report(total_laid_off=9000)] * 10
-    found = find_placeholders(reports(spark, rows + one_company))
-    assert bag(found.drop("column_name")) == bag(
-        [
-            (1500, 5, 25, False),
-            (9000, 1, 1, False),
-            (40_000, 1, 1, False),
-            (99_999, 1, 1, True),
-            (5_000_000, 3, 3, True),
-        ]
-    )
+    df = reports(spark, rows + [Report(total_laid_off=8888)] * 10)
+    placeholders = [
+        (-1, 50, "impossible"),
+        (999, 3, "pattern"),
+        (88_888, 6, "pattern"),
+        (99_999, 6, "pattern"),
+        (5_000_000, 3, "isolated"),
+        (9_999_999, 1, "pattern"),
+    ]
+    assert bag(find_placeholders(df).drop("column_name")) == bag(placeholders)
+    flagged = score_reports(df).where("reason = 'placeholder_total'")
+    assert bag(flagged.groupBy("total_laid_off").count()) == bag(row[:2] for row in placeholders)
 
 
 def test_every_scorecard_beats_its_baseline(spark, small_dir):
@@ -201,6 +211,56 @@ def test_suggestions_build_on_the_rules_and_can_be_appended_to_them(spark, odd_d
     assert suggest_rules(df, extended).isEmpty()
 
 
+def test_suggestions_read_whole_labels_and_cover_companies(spark, odd_dir):
+    rows = [Report(company="Northwind Traders", industry="Transportation")] * 40
+    rows += [Report(company="Northwynd Traders", industry="Transport.")]
+    rows += [Report(company="Northwind-Traders", industry=None)]
+    for name in ("Alpha", "Birch", "Cedar", "Delta"):
+        rows += [Report(name, industry=label) for label in ["Wind Energy"] * 2 + ["Energy (wind)"]]
+    rules = read_dataset(spark, odd_dir, "label_rules").limit(0)
+    suggested = suggest_rules(reports(spark, rows), rules)
+    assert bag(suggested.select("spelling", "new_label", "evidence")) == bag(
+        [
+            ("Northwynd Traders", "Northwind Traders", "typing_slip"),
+            ("Northwind-Traders", "Northwind Traders", "same_letters"),
+            ("Transport.", "Transportation", "abbreviation"),
+            ("Energy (wind)", "Wind Energy", "spelling_and_companies"),
+        ]
+    )
+
+
+def test_retellings_are_found_past_other_reports_and_without_a_date(spark, medium_dir):
+    rows = [
+        Report(total_laid_off=203),
+        Report(total_laid_off=3000, percentage_laid_off="0.5", date="3/7/2023"),
+        Report(total_laid_off=200, percentage_laid_off=None, date="3/8/2023"),
+        Report(total_laid_off=3000, percentage_laid_off="0.5", date=None),
+    ]
+    reviews = read_dataset(spark, medium_dir, "suspect_reviews")
+    aliases = read_dataset(spark, medium_dir, "company_aliases").limit(0)
+    events = consolidate(reports(spark, rows), reviews, aliases)
+    assert bag(events.select("total_laid_off", "report_count")) == bag([(203, 2), (3000, 2)])
+
+
+def test_consolidation_finds_nearly_all_held_out_pairs_that_the_model_accepts(spark, medium_dir):
+    tables = ("layoffs", "suspect_reviews", "company_aliases")
+    df, reviews, aliases = (read_dataset(spark, medium_dir, name) for name in tables)
+    training = reviews.where("review_id % 2 = 1")
+    pairs = reviews.where("review_id % 2 = 0 AND is_duplicate")
+    facts = pairs.select(comparable("first_report", "second_report").alias("both"))
+    score = train_pair_model(training).score(agreement(facts.both[0], facts.both[1]))
+    accepted = fmean(value >= 0.6 for value in column(facts.select(score.alias("score")), "score"))
+
+    matched = match_reports(df.union(pairs.select("second_report.*")), training, aliases)
+    events = matched.select(*df.columns, "event_id").collect()
+    event_of = {tuple(map(folded, row[:9])): row.event_id for row in events}
+    merged = fmean(
+        len({event_of.get(tuple(map(folded, report))) for report in pair}) == 1
+        for pair in pairs.select("first_report", "second_report").collect()
+    )
+    assert merged >= accepted - 0.02
+
+
 def test_retold_events_are_merged_and_different_ones_are_not(spark, medium_dir):
     chance, rows, expected = random.Random(0), [], []
     for _ in range(20):
