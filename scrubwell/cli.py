@@ -4,16 +4,18 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 
 from scrubwell.operators.validation import ValidationError, require_valid, validate
 from scrubwell.plans.checks import all_checks, publication_checks
+from scrubwell.plans.increments import DEFAULT_BUCKETS
 from scrubwell.plans.job import STEPS, CleaningJob, Tables
-from scrubwell.plans.loading import LoadTables, clean_files
+from scrubwell.plans.loading import LoadTables, clean_files, repair_numbers
 from scrubwell.plans.recipes import RECIPES
 from scrubwell.queries.catalog import all_queries
-from scrubwell.schema import RAW_REPORTS
+from scrubwell.schema import CORRECTIONS, RAW_REPORTS
 from scrubwell.session import get_session
 from scrubwell.sources.csv_files import load_raw, read_lines
 from scrubwell.sources.database import Database, TableError
@@ -41,13 +43,9 @@ def _database(options: Options) -> Database:
 
 
 def _job(options: Options) -> CleaningJob:
-    tables = Tables(
-        options.staging_table,
-        options.distinct_table,
-        options.published_table,
-        options.quarantine_table,
-    )
-    return CleaningJob(_database(options), RECIPES[options.recipe], tables, options.strict)
+    tables = Tables(**{role: getattr(options, f"{role}_table") for role in vars(Tables())})
+    recipe = RECIPES[options.recipe].collated(options.collation)
+    return CleaningJob(_database(options), recipe, tables, options.strict, options.buckets or None)
 
 
 def _summarize(job: CleaningJob) -> None:
@@ -81,6 +79,39 @@ def _merge(options: Options) -> None:
     _summarize(job)
 
 
+def _retract(options: Options) -> None:
+    """withdraw the quoted reports from the published table"""
+    job = _job(options)
+    job.retract(load_raw(job.database.spark, options.input, RAW_REPORTS, options.format))
+    _summarize(job)
+
+
+def _refresh(options: Options) -> None:
+    """apply deliveries, retractions and corrected figures to the published table in one step"""
+    job = _job(options)
+    read = partial(load_raw, job.database.spark, file_format=options.format)
+    job.refresh(
+        read(options.deliveries, RAW_REPORTS),
+        read(options.retractions, RAW_REPORTS),
+        read(options.corrections, CORRECTIONS),
+    )
+    _summarize(job)
+
+
+def _repair_dates(options: Options) -> None:
+    """publish the quarantined reports whose date can mean only one day"""
+    job = _job(options)
+    job.repair_dates()
+    _summarize(job)
+
+
+def _repair_lines(options: Options) -> None:
+    """add the lines that were rejected only for how a number is written to the raw table"""
+    tables = LoadTables(options.raw_table, options.rejected_table, options.report_table)
+    repaired = repair_numbers(_database(options), tables).where("repaired")
+    print(f"{repaired.count()} lines repaired")
+
+
 def _watch(options: Options) -> None:
     """keep the published table up to date with the Parquet files that land in a folder"""
     job = _job(options)
@@ -123,6 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     for role, name in vars(Tables()).items():
         job.add_argument(f"--{role}-table", default=name, help=f"default: {name}")
     job.add_argument("--recipe", choices=RECIPES, default="main")
+    job.add_argument("--collation", help="compare text under this one, such as UNICODE_CI_AI")
+    job.add_argument(
+        "--buckets", type=int, default=DEFAULT_BUCKETS, help="folders per table, or 0 for just one"
+    )
     job.add_argument("--strict", action="store_true", help="fail on any unreadable date")
 
     resumable = argparse.ArgumentParser(add_help=False, parents=[job])
@@ -140,16 +175,24 @@ def _parser() -> argparse.ArgumentParser:
 
     files = add("clean-files", _clean_files, resumable)
     files.add_argument("--input", required=True, help="the folder of CSV files")
-    for role, name in vars(LoadTables()).items():
-        files.add_argument(f"--{role}-table", default=name, help=f"default: {name}")
+    for loader in (files, add("repair-lines", _repair_lines, stored)):
+        for role, name in vars(LoadTables()).items():
+            loader.add_argument(f"--{role}-table", default=name, help=f"default: {name}")
 
     table = add("clean-table", _clean_table, resumable)
     table.add_argument("--raw-table", required=True, help="any name that the catalog knows")
     table.add_argument("--until", choices=STEPS, default=STEPS[-1], help="the last step to take")
 
-    merge = add("merge", _merge, job)
-    merge.add_argument("--input", required=True, help="the file or folder of new reports")
-    merge.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
+    fed = argparse.ArgumentParser(add_help=False, parents=[job])
+    fed.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
+    for change in (add("merge", _merge, fed), add("retract", _retract, fed)):
+        change.add_argument("--input", required=True, help="the file or folder of reports")
+
+    refresh = add("refresh", _refresh, fed)
+    for feed in ("deliveries", "retractions", "corrections"):
+        refresh.add_argument(f"--{feed}", required=True, help=f"the file or folder of {feed}")
+
+    add("repair-dates", _repair_dates, job)
 
     watch = add("watch", _watch, job)
     watch.add_argument("--input", required=True, help="the folder to watch")

@@ -40,6 +40,11 @@ def collated(name: str) -> Comparison:
 dictionary_order = collated("UNICODE_CI_AI")
 
 
+def is_empty(text: Column, compare: Comparison = fold) -> Column:
+    """Whether ``text`` is ``''`` or, under a collation, has only characters that it ignores."""
+    return text == "" if compare is fold else compare(text) == ""
+
+
 def is_text(df: DataFrame, column: str) -> bool:
     """Whether ``column`` holds strings."""
     return isinstance(df.schema[column].dataType, T.StringType)

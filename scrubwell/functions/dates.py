@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 MONTH_FIRST = "M/d/yyyy"
 YEAR_FIRST = "yyyy-MM-dd"
 DAY_FIRST_SHORT_YEAR = "d/M/yy"
+COMMON_LAYOUTS = (MONTH_FIRST, "M/d/yy", "d/M/yyyy", DAY_FIRST_SHORT_YEAR, YEAR_FIRST)
 
 # Two-digit years from this one on lie in the 1900s, earlier ones in the 2000s.
 _FIRST_YEAR_OF_1900S = "70"
@@ -32,6 +33,17 @@ def read_date(text: Column, *layouts: str) -> Column:
     return F.coalesce(*[_read(text, layout) for layout in layouts or (MONTH_FIRST,)])
 
 
+def read_unambiguous_date(text: Column) -> Column:
+    """The day that ``text`` names if all the ``COMMON_LAYOUTS`` that fit agree, otherwise null."""
+    readings = F.array(*[_read(text, layout) for layout in COMMON_LAYOUTS])
+    # As a transform, the readings are worked out once and stay out of the generated code.
+    return F.transform(F.array(readings), _only_value)[0]
+
+
+def _only_value(values: Column) -> Column:
+    return F.when(F.array_min(values) == F.array_max(values), F.array_min(values))
+
+
 def is_unreadable_date(text: Column, *layouts: str) -> Column:
     """True for text that is not a date in any of the layouts. Null is not unreadable."""
     return text.isNotNull() & read_date(text, *layouts).isNull()

@@ -52,6 +52,14 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(fold(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
+def abbreviates(short: Column, full: Column) -> Column:
+    """Whether ``short`` is the initials of ``full``, or has a period and only cuts words short."""
+    initials = F.array_join(F.transform(words(full), lambda word: F.left(word, F.lit(1))), "")
+    beginnings = F.concat(F.array_join(words(short), "% "), F.lit("%"))
+    cuts_words = short.contains(".") & F.like(F.array_join(words(full), " "), beginnings)
+    return (core(short) == initials) | cuts_words
+
+
 def trigrams(text: Column) -> Column:
     """The distinct runs of three characters; empty for shorter text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(\P{Cs}..))"), 1))

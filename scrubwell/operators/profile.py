@@ -109,36 +109,6 @@ def two_commonest(counts: DataFrame) -> Lookup:
     return Lookup(leaders.join(counts.groupBy(KEY).agg(F.sum("count").alias("total")), KEY))
 
 
-def dependency_violations(
-    df: DataFrame, determinant: str, dependent: str, least_share: float = 0.8
-) -> DataFrame:
-    """Where one text column nearly always decides another, the combinations that break the rule.
-
-    Returns both values, their ``row_count``, and the ``usual`` dependent value with its
-    ``usual_share`` of the determinant's rows. Missing values take no part.
-    """
-    stated = df.where((F.col(determinant) != "") & (F.col(dependent) != ""))
-    counts = materialize(
-        stated.groupBy(fold(F.col(determinant)).alias(KEY), fold(F.col(dependent)).alias("_match"))
-        .agg(
-            F.min(determinant).alias(determinant),
-            F.min(dependent).alias(dependent),
-            F.count("*").alias("row_count"),
-        )
-        .drop("_match")
-    )
-    rules = Lookup(
-        counts.groupBy(KEY)
-        .agg(
-            commonest(dependent, "row_count").alias("usual"),
-            (F.max("row_count") / F.sum("row_count")).alias("usual_share"),
-        )
-        .where((F.col("usual_share") >= least_share) & (F.col("usual_share") < 1))
-    )
-    broken = rules.attach(counts, F.col(KEY), "inner")
-    return broken.where(F.col(dependent) != F.col("usual")).drop(KEY)
-
-
 def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Spellings that share their letters and digits with another, and the commonest of each set."""
     spellings = materialize(value_counts(df, columns).withColumn("core", core(F.col("value"))))

@@ -4,13 +4,16 @@ from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scrubwell.functions.compare import all_of
+from scrubwell.functions.numbers import read_rounded
 from scrubwell.plans.job import CleaningJob
 from scrubwell.schema import RAW_REPORTS
 from scrubwell.session import run_together
 from scrubwell.sources import csv_files
 from scrubwell.sources.database import Database, TableError
-from scrubwell.sources.scratch import scratch_scope
+from scrubwell.sources.scratch import scratch_scope, store
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,33 @@ def load_files(
             database.publish(draft, tag)
 
 
+def repair_numbers(database: Database, tables: LoadTables = LoadTables()) -> DataFrame:
+    """Move the lines that were rejected only for how a number is written into the raw table.
+
+    Returns every rejected ``line``, whether it was ``repaired``, and if so its ``record``. The
+    append is named after its lines, so repeating a repair that was stopped adds none twice.
+    """
+    fields = F.col("fields")
+    currencies = {"total_laid_off": "", "funds_raised_millions": "$"}
+    numbers = {name: read_rounded(fields[name], sign) for name, sign in currencies.items()}
+    all_read = all_of([fields[name].isNull() | it.isNotNull() for name, it in numbers.items()])
+    record = F.struct(*[numbers.get(name, fields[name]).alias(name) for name in RAW_REPORTS.names])
+
+    rejected = database.read(tables.rejected)
+    judged = store(
+        rejected.withColumn("fields", csv_files.split_fields(F.col("line"), RAW_REPORTS))
+        .withColumn("repaired", fields.isNotNull() & all_read)
+        .select(*rejected.columns, "repaired", F.when(F.col("repaired"), record).alias("record")),
+        digest=F.sum(F.when(F.col("repaired"), F.xxhash64("file", "line").cast("decimal(28)"))),
+    )
+    if (digest := judged.figures["digest"]) is not None:
+        records = judged.rows.where("repaired").select("record.*")
+        database.append(tables.raw, records, batch=f"repair{digest}")
+        rest = judged.rows.where("NOT repaired").select(*rejected.columns)
+        database.replace(tables.rejected, rest, database.tag(tables.rejected))
+    return judged.rows.select("line", "repaired", "record")
+
+
 def clean_files(
     job: CleaningJob,
     folder: str,

@@ -6,13 +6,17 @@ The order of the steps is part of the result:
 * gaps are filled before rows are dropped, so a dropped row can still lend its industry.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.dates import MONTH_FIRST, YEAR_FIRST, is_unreadable_date, read_date
+from scrubwell.functions.compare import Comparison, collated, is_empty
+from scrubwell.functions.dates import MONTH_FIRST, YEAR_FIRST, read_date, read_unambiguous_date
+from scrubwell.functions.text import fold
 from scrubwell.operators.duplicates import remove_duplicates
 from scrubwell.operators.fill import Donors
 from scrubwell.operators.rows import drop_all_null_rows
@@ -28,20 +32,41 @@ from scrubwell.sources.scratch import materialize
 # Industry spellings that the main recipe merges, under the label they become.
 INDUSTRY_VARIANTS = {"Crypto": ("Crypto Currency", "CryptoCurrency")}
 
-Step = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame, Comparison], DataFrame]
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """The row-by-row steps around the industry fill, and the date layouts that are accepted."""
+    """The row-by-row steps around the industry fill, and the date layouts that are accepted.
+
+    Text is compared under the Spark ``collation``, if one is named, and otherwise by ``fold``.
+    """
 
     name: str
     before_fill: tuple[Step, ...]
     after_fill: tuple[Step, ...]
     date_layouts: tuple[str, ...]
+    collation: str | None = None
+    rescues_dates: bool = False
+
+    @property
+    def compare(self) -> Comparison:
+        return fold if self.collation is None else collated(self.collation)
+
+    def collated(self, collation: str | None) -> Recipe:
+        """This recipe with text compared under ``collation``."""
+        return replace(self, collation=collation)
+
+    def rescuing_dates(self) -> Recipe:
+        """This recipe, also accepting dates in other layouts where they can mean only one day."""
+        return replace(self, name=f"{self.name}_with_rescued_dates", rescues_dates=True)
+
+    def day(self) -> Column:
+        day = read_date(F.col("date"), *self.date_layouts)
+        return F.coalesce(day, read_unambiguous_date(F.col("date"))) if self.rescues_dates else day
 
     def has_unreadable_date(self) -> Column:
-        return is_unreadable_date(F.col("date"), *self.date_layouts)
+        return F.isnotnull("date") & self.day().isNull()
 
     def quarantined(self, reports: DataFrame) -> DataFrame:
         """The reports that ``standardize`` sets aside for their date, unchanged."""
@@ -50,39 +75,47 @@ class Recipe:
     def usable(self, reports: DataFrame) -> DataFrame:
         """The reports with a measure and a null or readable date, the date typed."""
         readable = drop_all_null_rows(reports, MEASURES).where(~self.has_unreadable_date())
-        return readable.withColumn("date", read_date(F.col("date"), *self.date_layouts))
+        return readable.withColumn("date", self.day())
+
+    def prepare(self, reports: DataFrame) -> DataFrame:
+        """The reports as the industry fill sees them."""
+        for step in self.before_fill:
+            reports = step(reports, self.compare)
+        if self.collation is None:
+            return reports
+        industry = F.col("industry")
+        return reports.withColumn("industry", F.when(~is_empty(industry, self.compare), industry))
 
     def standardize(self, reports: DataFrame, donors: Donors | None = None) -> DataFrame:
         """Every step after the removal of duplicates. Further columns pass through.
 
         Without ``donors`` the reports fill each other's gaps and are read twice.
         """
-        for step in self.before_fill:
-            reports = step(reports)
-        reports = (donors or industry_donors(reports)).fill(self.usable(reports))
+        reports = self.prepare(reports)
+        reports = (donors or industry_donors(reports, self.compare)).fill(self.usable(reports))
         for step in self.after_fill:
-            reports = step(reports)
+            reports = step(reports, self.compare)
         return reports
 
 
-def industry_donors(reports: DataFrame) -> Donors:
+def industry_donors(reports: DataFrame, compare: Comparison = fold) -> Donors:
     """The industry that each company's reports lend to those without one."""
-    return Donors(reports, "industry", by="company")
+    return Donors(reports, "industry", "company", compare)
 
 
-def _trim_company(reports: DataFrame) -> DataFrame:
+def _trim_company(reports: DataFrame, compare: Comparison) -> DataFrame:
     return trim_spaces(reports, "company")
 
 
-def _merge_listed_industries(reports: DataFrame) -> DataFrame:
-    return canonicalize_values(reports, "industry", INDUSTRY_VARIANTS)
+def _merge_listed_industries(reports: DataFrame, compare: Comparison) -> DataFrame:
+    return canonicalize_values(reports, "industry", INDUSTRY_VARIANTS, compare)
 
 
-def _merge_industries_by_prefix(reports: DataFrame) -> DataFrame:
-    return canonicalize_prefix(reports, "industry", prefix="crypto", label="crypto")
+def _merge_industries_by_prefix(reports: DataFrame, compare: Comparison) -> DataFrame:
+    return canonicalize_prefix(reports, "industry", "crypto", "crypto", compare)
 
 
-def _strip_country_periods(reports: DataFrame) -> DataFrame:
+def _strip_country_periods(reports: DataFrame, compare: Comparison) -> DataFrame:
     return strip_trailing(reports, "country", ".")
 
 
@@ -101,11 +134,11 @@ ALT = Recipe(
 RECIPES = {recipe.name: recipe for recipe in (MAIN, ALT)}
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
+def distinct_reports(reports: DataFrame, compare: Comparison = fold) -> DataFrame:
     """Of reports equal in all nine columns, the bytewise least."""
-    return remove_duplicates(reports, REPORT_COLUMNS)
+    return remove_duplicates(reports, REPORT_COLUMNS, compare=compare)
 
 
 def clean(reports: DataFrame, recipe: Recipe = MAIN) -> DataFrame:
     """The rows that the cleaning job would publish for ``reports``."""
-    return recipe.standardize(materialize(distinct_reports(reports)))
+    return recipe.standardize(materialize(distinct_reports(reports, recipe.compare)))

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import none_null
+from scrubwell.functions.compare import Comparison, none_null
 from scrubwell.functions.dates import is_unreadable_date
+from scrubwell.functions.text import fold
 from scrubwell.operators.duplicates import remove_duplicates
 from scrubwell.operators.lookup import KEY, Lookup
-from scrubwell.operators.matching import delete_matching, upsert
+from scrubwell.operators.matching import delete_matching, semi_join, upsert
 from scrubwell.operators.standardize import parse_date
 from scrubwell.schema import CORRECTIONS, EVENT_KEY, REPORT_COLUMNS, TYPED_DELIVERIES
 from scrubwell.session import run_together
@@ -20,10 +21,26 @@ def has_full_key() -> Column:
     return none_null(EVENT_KEY)
 
 
-def latest_corrections(corrections: DataFrame) -> DataFrame:
+def latest_corrections(corrections: DataFrame, compare: Comparison = fold) -> DataFrame:
     """Per company, site and day, the correction issued last; ties go to the highest id."""
     newest_first = [F.desc("issued_at"), F.desc("correction_id")]
-    return remove_duplicates(corrections.where(has_full_key()), EVENT_KEY, newest_first)
+    keyed = corrections.where(has_full_key())
+    return remove_duplicates(keyed, EVENT_KEY, newest_first, compare=compare)
+
+
+def corrected_reports(
+    reports: DataFrame, retractions: DataFrame, corrections: DataFrame, compare: Comparison = fold
+) -> DataFrame:
+    """The reports that were not withdrawn, with their latest figures.
+
+    A correction that matches no report becomes one, unless it is about a withdrawn report.
+    """
+    quoted = (reports, retractions, REPORT_COLUMNS, True, compare)
+    withdrawn = semi_join(*quoted).withColumn("withdrawn", F.lit(True))
+    marked = delete_matching(*quoted).unionByName(withdrawn, allowMissingColumns=True)
+    figures = latest_corrections(corrections, compare).drop("correction_id", "issued_at")
+    corrected = upsert(materialize(marked), figures, EVENT_KEY, "change_kind", compare)
+    return corrected.where("withdrawn IS NULL").select(*REPORT_COLUMNS)
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:

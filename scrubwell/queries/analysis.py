@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrubwell.operators.rows import drop_all_null_rows
 from scrubwell.plans import analysis
 from scrubwell.plans.recipes import MAIN, clean, distinct_reports
 from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.workspace import layoffs
-from scrubwell.schema import CATEGORY_COLUMNS
+from scrubwell.schema import CATEGORY_COLUMNS, MEASURES
 
 
 def _kept_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the main job keeps, without the fill, which no sum by date depends on."""
-    return MAIN.usable(distinct_reports(layoffs(spark, data_dir)))
+    """The dated rows that the main job keeps, without the fill, which no sum by date depends on.
+
+    Duplicates agree in which values are null, so those tests go first and reach the scan.
+    """
+    dated = drop_all_null_rows(layoffs(spark, data_dir), MEASURES).where("date IS NOT NULL")
+    return MAIN.usable(distinct_reports(dated))
 
 
 def monthly_layoff_totals(spark: SparkSession, data_dir: str) -> DataFrame:

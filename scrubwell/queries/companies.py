@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from scrubwell.operators import similarity
 from scrubwell.operators.trigram_match import match_new_names
 from scrubwell.plans.aliases import resolve_aliases
+from scrubwell.plans.companies import company_records
 from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.workspace import deliveries, layoffs
+from scrubwell.sources.database import Database
 from scrubwell.sources.datasets import read_dataset
+from scrubwell.sources.scratch import scratch_scope
 
 _NAMES = f"(SELECT {sql.NAME} AS name, count(*) AS n FROM layoffs GROUP BY name HAVING name <> '')"
 
@@ -65,6 +68,27 @@ SELECT name AS company_name, max(n) FILTER (member = name) AS row_count,
 FROM reached GROUP BY name"""
 
 
+def build_company_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one record per company, with its misspellings and former names brought together."""
+    database = Database.temporary(spark)
+    aliases = read_dataset(spark, data_dir, "company_aliases")
+    with scratch_scope(spark):
+        database.replace("companies", company_records(layoffs(spark, data_dir), aliases))
+    return database.read("companies")
+
+
+BUILD_COMPANY_TABLE_SQL = f"""
+SELECT coalesce(nullif(trim({sql.folded("current_name")}, ' '), ''), canonical_name)
+        AS company_name,
+    count(DISTINCT c.company_name) AS name_count, count(*) AS reports,
+    sum(total_laid_off)::BIGINT AS laid_off, min(date) AS first_date, max(date) AS last_date,
+    first(industry ORDER BY date DESC NULLS LAST, industry)
+        FILTER (industry IS NOT NULL) AS latest_industry
+FROM {sql.cleaned("layoffs")} JOIN ({CLUSTER_COMPANY_NAMES_SQL}) c ON c.company_name = {sql.NAME}
+LEFT JOIN ({RESOLVE_COMPANY_ALIASES_SQL}) ON {sql.folded("former_name")} = canonical_name
+GROUP BY 1"""
+
+
 def approx_match_new_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For delivered names that the raw table lacks, find known names they probably misspell."""
     return match_new_names(deliveries(spark, data_dir), layoffs(spark, data_dir), "company")

@@ -165,20 +165,20 @@ WHERE company IS NOT NULL AND location IS NOT NULL AND date IS NOT NULL QUALIFY
 
 
 def repeated_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List reports withdrawn more than once, mixing an operator with a named SQL subquery."""
-    numbered = duplicates.number_rows(read_dataset(spark, data_dir, "layoff_retractions"))
+    """List each report that was withdrawn more than once, with how many times."""
+    counted = duplicates.count_copies(read_dataset(spark, data_dir, "layoff_retractions"))
     return spark.sql(
         """
-        WITH repeats AS (SELECT * FROM {numbered} WHERE row_num > 1)
-        SELECT company, location, date, row_num AS times_withdrawn FROM repeats
+        WITH repeats AS (SELECT * FROM {counted} WHERE copies > 1)
+        SELECT * EXCEPT (copies), copies AS times_withdrawn FROM repeats
         """,
-        numbered=numbered,
+        counted=counted,
     )
 
 
 REPEATED_RETRACTIONS_SQL = f"""
-SELECT company, location, date, row_num::BIGINT AS times_withdrawn
-FROM {sql.numbered("layoff_retractions")} WHERE row_num > 1"""
+SELECT {sql.NINE}, count(*) OVER (PARTITION BY {sql.WHOLE_ROW}) AS times_withdrawn
+FROM {sql.numbered("layoff_retractions")} QUALIFY row_num = 1 AND times_withdrawn > 1"""
 
 
 def find_retracted_rows(spark: SparkSession, data_dir: str) -> DataFrame:

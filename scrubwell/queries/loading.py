@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubwell.plans.job import CleaningJob
-from scrubwell.plans.loading import LoadTables, clean_files, load_files
+from scrubwell.plans.loading import LoadTables, clean_files, load_files, repair_numbers
 from scrubwell.queries.sql_parts import cleaned
 from scrubwell.schema import RAW_REPORTS
 from scrubwell.sources import csv_files
@@ -14,7 +14,7 @@ from scrubwell.sources.scratch import scratch_folder
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
 _PARSED_LINES = f"""(
-    SELECT file_id,
+    SELECT file_id, line_text,
         list_transform(regexp_extract_all(line_text || ',', '{_FIELD},', 1), lambda f: nullif(
             if(f LIKE '"%', replace(f[2:-2], '""', '"'), nullif(f, '')), 'NULL')) AS fields,
         CASE WHEN line_no = 1 OR trim(line_text, ' ') = '' THEN 'skipped'
@@ -58,6 +58,32 @@ CLEAN_LAYOFFS_FROM_FILES_SQL = f"""
 WITH loaded AS ({LOAD_RAW_FILES_SQL}) SELECT * FROM {cleaned("loaded")}"""
 
 
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV files, then rescue the lines rejected only for how a number is written."""
+    database = Database.temporary(spark)
+    load_files(database, _restored_folder(spark, data_dir), line_end="\n")
+    return repair_numbers(database).select(F.col("line").alias("line_text"), "repaired", "record.*")
+
+
+def _rounded(field: str, currency: str = "") -> str:
+    shape = f" *[+-]?{currency}([0-9]+|[0-9]{{1,3}}(,[0-9]{{3}})+)([.][0-9]+)? *"
+    number = f"try_cast(regexp_replace({field}, '[ ,$]', '', 'g') AS DECIMAL(38, 18))"
+    return f"if(regexp_full_match({field}, '{shape}'), try_cast(round({number}) AS INT), NULL)"
+
+
+REPAIR_REJECTED_LINES_SQL = f"""
+WITH judged AS (
+    SELECT *, {_rounded("fields[4]")} AS total, {_rounded("fields[9]", "[$]?")} AS funds,
+        outcome = 'bad_integer' AND (fields[4] IS NULL OR total IS NOT NULL)
+            AND (fields[9] IS NULL OR funds IS NOT NULL) AS repaired,
+        if(repaired, fields, NULL) AS kept
+    FROM {_PARSED_LINES} WHERE outcome LIKE 'bad%')
+SELECT line_text, repaired, kept[1] AS company, kept[2] AS location, kept[3] AS industry,
+    if(repaired, total, NULL) AS total_laid_off, kept[5] AS percentage_laid_off, kept[6] AS date,
+    kept[7] AS stage, kept[8] AS country, if(repaired, funds, NULL) AS funds_raised_millions
+FROM judged"""
+
+
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per file, the lines that a load takes, skips and rejects."""
     archive = read_dataset(spark, data_dir, "layoff_file_lines")

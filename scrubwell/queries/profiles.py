@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubwell.functions.text import without_trailing
-from scrubwell.operators import profile, sketches
+from scrubwell.operators import dependencies, profile, sketches
+from scrubwell.operators.labels import apply_label_rules
 from scrubwell.operators.ordering import add_position
-from scrubwell.operators.standardize import strip_trailing
 from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.workspace import layoffs
 from scrubwell.schema import LABEL_COLUMNS, REPORT_COLUMNS
+from scrubwell.sources.datasets import read_dataset
 
 
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,19 +114,38 @@ SPELLING_VARIANTS_SQL = sql.for_each(
 
 def towns_in_unusual_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports that put a town in another country than nearly all its other reports do."""
-    reports = strip_trailing(layoffs(spark, data_dir), "country", ".")
-    return profile.dependency_violations(reports, "location", "country")
-
-
-TOWNS_IN_UNUSUAL_COUNTRIES_SQL = f"""
-SELECT *, first(country) OVER (town ORDER BY row_count DESC, country) AS usual,
-    max(row_count) OVER town / sum(row_count) OVER town AS usual_share
-FROM (
-    SELECT min(location) AS location, min(country) AS country, count(*) AS row_count
-    FROM (SELECT location, rtrim(country, '.') AS country FROM layoffs)
-    WHERE location <> '' AND country <> '' GROUP BY {sql.folded("location", "country")})
-WINDOW town AS (PARTITION BY {sql.folded("location")})
-QUALIFY usual_share >= 0.8 AND country <> usual"""
+    reports = layoffs(spark, data_dir).select("location", "country", F.struct("*").alias("report"))
+    rules = read_dataset(spark, data_dir, "label_rules")
+    relabelled = apply_label_rules(reports, rules, ["location", "country"])
+    unusual = dependencies.dependency_violations(relabelled, "location", "country")
+    return unusual.select("report.*", F.col("usual").alias("usual_country"), "usual_share")
+
+
+def column_dependency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure which columns determine which, to decide which gaps can be filled from peers."""
+    return dependencies.profile_dependencies(layoffs(spark, data_dir))
+
+
+COLUMN_DEPENDENCY_PROFILE_SQL = f"""
+WITH names AS (SELECT unnest({list(REPORT_COLUMNS)}) AS name, unnest(range(1, 10)) AS place),
+pairs AS (
+    SELECT k.name AS key_column, v.name AS value_column, k.place AS key_at, v.place AS value_at
+    FROM names k JOIN names v ON k.place <> v.place),
+counts AS (
+    SELECT key_at, value_at, cells[key_at] AS key, nullif(cells[value_at], '') AS value,
+        count(*) AS n
+    FROM (SELECT DISTINCT [{sql.WHOLE_ROW}] AS cells FROM layoffs), pairs
+    WHERE cells[key_at] IS NOT NULL GROUP BY ALL),
+keys AS (
+    SELECT key_at, value_at, count(value) AS kinds, sum(n) FILTER (value IS NULL) AS missing,
+        sum(n) FILTER (value IS NOT NULL) AS stated, max(n) FILTER (value IS NOT NULL) AS agreeing
+    FROM counts GROUP BY key_at, value_at, key)
+SELECT key_column, value_column, count(*) FILTER (kinds > 0) AS stated_keys,
+    count(*) FILTER (kinds > 1) AS conflicting_keys, ifnull(sum(stated), 0)::BIGINT AS stated_rows,
+    ifnull(sum(stated - agreeing), 0)::BIGINT AS dissenting_rows,
+    ifnull(sum(missing) FILTER (kinds = 1), 0)::BIGINT AS fillable_rows,
+    ifnull(sum(missing) FILTER (kinds > 1), 0)::BIGINT AS doubtful_rows
+FROM pairs LEFT JOIN keys USING (key_at, value_at) GROUP BY ALL"""
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,14 @@ COMPANY = folded("company")
 NAME = f"nullif(trim({COMPANY}, ' '), '')"
 MONTH_FIRST_DAY = _day("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y")
 YEAR_FIRST_DAY = _day("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d")
+_PARTS = "string_split(trim(date, ' '), '/')"
+_YEAR = f"if(length({_PARTS}[3]) = 4, '', if({_PARTS}[3] >= '70', '19', '20')) || {_PARTS}[3]"
+_READINGS = f"""list_distinct([{YEAR_FIRST_DAY}] || if(
+    regexp_full_match(trim(date, ' '), '([0-9]{{1,2}}/){{2}}([0-9]{{2}}){{1,2}}')
+        AND date NOT LIKE '%0000%',
+    [try_cast(concat_ws('-', {_YEAR}, {_PARTS}[1], {_PARTS}[2]) AS DATE),
+     try_cast(concat_ws('-', {_YEAR}, {_PARTS}[2], {_PARTS}[1]) AS DATE)], []))"""
+RESCUED_DAY = f"coalesce({MONTH_FIRST_DAY}, if(len({_READINGS}) = 1, {_READINGS}[1], NULL))"
 UNREADABLE_DATE = f"(date IS NOT NULL AND {MONTH_FIRST_DAY} IS NULL)"
 IS_CRYPTO_VARIANT = f"{folded('industry')} IN ('crypto currency', 'cryptocurrency')"
 
@@ -60,15 +68,15 @@ def filled(source: str, donors: str | None = None) -> str:
     ) d ON {COMPANY} = d.name)"""
 
 
-def standardized(source: str, donors: str | None = None) -> str:
+def standardized(source: str, donors: str | None = None, day: str = MONTH_FIRST_DAY) -> str:
     """``source`` after every step of the main recipe but the removal of duplicates."""
     return f"""(
     SELECT * REPLACE (
         if({IS_CRYPTO_VARIANT}, 'Crypto', industry) AS industry,
         rtrim(country, '.') AS country,
-        {MONTH_FIRST_DAY} AS date)
+        {day} AS date)
     FROM {filled(source, donors)}
-    WHERE NOT {UNREADABLE_DATE} AND NOT {NO_MEASURE})"""
+    WHERE (date IS NULL OR {day} IS NOT NULL) AND NOT {NO_MEASURE})"""
 
 
 def cleaned(source: str) -> str:

@@ -11,22 +11,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def get_session(name: str = "scrubwell") -> SparkSession:
-    """Return the active session, or start one with the settings given to ``spark-submit``.
+    """Return the active session, or start one with the settings given to ``spark-submit``."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).getOrCreate()
 
-    Unless those say otherwise, a new session keeps streaming state on disk instead of the heap.
-    """
-    if active := SparkSession.getActiveSession():
-        return active
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    if spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    return spark
+
+def is_local(master: str) -> bool:
+    """Whether everything runs in one process, so that its local folders count as shared."""
+    return master == "local" or master.startswith("local[")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from scrubwell.functions.compare import all_of
 from scrubwell.functions.numbers import read_integer
 from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.validation import require_valid
 from scrubwell.sources.scratch import materialize
 
 SKIPPED, BAD_SHAPE, BAD_INTEGER, LOADED = OUTCOMES = (
@@ -52,13 +53,18 @@ def read_lines(
     )
 
 
+def split_fields(line: Column, schema: StructType) -> Column:
+    """A struct of the line's fields as text; null if their number is wrong or a quote is open."""
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    as_text = StructType([StructField(name, StringType()) for name in schema.names]).toDDL()
+    return F.when(well_formed, F.from_csv(line, as_text, _DIALECT))
+
+
 def parse_lines(lines: DataFrame, schema: StructType, is_header: Column | None = None) -> DataFrame:
     """Add the ``outcome`` of each ``line`` and, if it is loaded, its typed ``record``."""
     if odd := [f.name for f in schema if not isinstance(f.dataType, (StringType, IntegralType))]:
         raise ValueError(f"raw columns are text or integers; type the others afterwards: {odd}")
     line, fields, record = F.col("line"), F.col("_fields"), F.col("record")
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    as_text = StructType([StructField(name, StringType()) for name in schema.names]).toDDL()
     integers = {f.name: f.dataType for f in schema if isinstance(f.dataType, IntegralType)}
     typed = {name: fields[name] for name in schema.names}
     typed |= {name: read_integer(fields[name], data_type) for name, data_type in integers.items()}
@@ -70,7 +76,7 @@ def parse_lines(lines: DataFrame, schema: StructType, is_header: Column | None =
         .otherwise(LOADED)
     )
     parsed = (
-        lines.withColumn("_fields", F.when(well_formed, F.from_csv(line, as_text, _DIALECT)))
+        lines.withColumn("_fields", split_fields(line, schema))
         .withColumn("record", F.struct(*[value.alias(name) for name, value in typed.items()]))
         .withColumn("outcome", outcome)
         .drop("_fields")
@@ -117,9 +123,15 @@ def load_report(parsed: DataFrame, by: str = "file") -> DataFrame:
 def load_raw(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "csv"
 ) -> DataFrame:
-    """Read CSV (dropping malformed lines), or any other Spark format, under a declared schema."""
+    """Read CSV or any other Spark format under a declared schema, failing on malformed input.
+
+    To set malformed CSV lines aside instead, use ``parse_files`` and ``rejected_lines``.
+    """
     if file_format == "csv":
-        return loaded_records(parse_files(read_lines(spark, path), schema))
+        parsed = parse_files(read_lines(spark, path), schema)
+        checks = {fault: F.col("outcome") == fault for fault in (BAD_SHAPE, BAD_INTEGER)}
+        require_valid(parsed, checks, path)
+        return loaded_records(parsed)
     return spark.read.format(file_format).schema(schema).option("mode", "FAILFAST").load(path)
 
 

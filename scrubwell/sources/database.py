@@ -7,10 +7,13 @@ takes over the table's name::
     <location>/<table>/data-<id>/          the rows of one version
     <location>/<table>/versions/<n>.json   folder, schema and tag of version n
 
-The newest note in ``versions`` says what the table is. The Spark catalog holds an external
-table that points there, so any SQL can use the name, and a process whose catalog starts empty
-finds the tables again. Like a streaming checkpoint, this needs a file system with atomic
-renames and one writer per table at a time.
+The newest note in ``versions`` says what the table is. In the Spark catalog the name is a view of
+that version, which one statement switches even if the columns change, so any SQL can use the name,
+and a process whose catalog starts empty finds the tables again. Like a streaming checkpoint, this
+needs a file system with atomic renames and one writer per table at a time.
+
+Rows that have the column ``BUCKET`` are partitioned by it. A new version of such a table need only
+write some buckets, and takes the others over from the folders before it.
 """
 
 from __future__ import annotations
@@ -26,9 +29,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scrubwell.session import is_local
 from scrubwell.sources.folders import FreshLocation, Location
 from scrubwell.sources.scratch import scratch_folder
 
+BUCKET = "_bucket"
+
+# With this many folders, the next version gathers all but the first, so that reads stay cheap.
+_MOST_FOLDERS = 24
+
 
 class TableError(RuntimeError):
     """A table operation was refused."""
@@ -40,6 +49,8 @@ class _Version:
     folder: str | None = None
     columns: str | None = None
     tag: str | None = None
+    # For a table in buckets, which of them count in each of its folders.
+    buckets: dict[str, list[int]] | None = None
 
 
 @dataclass(frozen=True)
@@ -50,6 +61,7 @@ class Draft:
     rows: DataFrame
     folder: FreshLocation
     based_on: int
+    buckets: dict[str, list[int]] | None = None
 
 
 class Database:
@@ -66,12 +78,11 @@ class Database:
             raise ValueError("keep_versions must be at least 1")
         self.spark = spark
         self.name = _identifier(name)
-        self.location = Location.of(
-            spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{self.name}.db"
-        )
+        self.location = Location.of(spark, location or f"{_warehouse(spark)}/{self.name}.db")
         self._keep_versions = keep_versions
         self._registered: dict[str, int] = {}
-        self._written: dict[str, list[FreshLocation]] = defaultdict(list)
+        # For each folder that this object wrote, the last version that needs it.
+        self._written: dict[str, dict[FreshLocation, int]] = defaultdict(dict)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_text(self.location)}")
 
     @classmethod
@@ -97,6 +108,16 @@ class Database:
         """Scan the current version of ``table``."""
         return self.spark.table(self.expose(table))
 
+    def read_buckets(self, table: str, buckets: Sequence[int]) -> DataFrame:
+        """Scan some buckets of ``table`` without opening or even listing the others."""
+        current, wanted = self._require(table), set(buckets)
+        paths = [
+            (self._home(table) / f"{folder}/{BUCKET}={bucket}").uri
+            for folder, held in (current.buckets or {}).items()
+            for bucket in wanted.intersection(held)
+        ]
+        return self.spark.read.schema(current.columns).parquet(*paths)
+
     def expose(self, table: str) -> str:
         """Make sure that the catalog knows the stored ``table``, and return its name there."""
         self._require(table)
@@ -120,7 +141,12 @@ class Database:
         return self.qualified(table)
 
     def create(
-        self, table: str, schema: StructType, exist_ok: bool = False, tag: str | None = None
+        self,
+        table: str,
+        schema: StructType,
+        exist_ok: bool = False,
+        tag: str | None = None,
+        bucketed: bool = False,
     ) -> None:
         """Create an empty table. Every column may be null."""
         current = self._writable(table)
@@ -130,7 +156,8 @@ class Database:
             raise TableError(f"{self.qualified(table)} exists already")
         folder = self._home(table).fresh_child("data")
         folder.make_folder()
-        self._adopt(table, current.number, folder, schema, tag)
+        version = _Version(current.number + 1, folder.name, _ddl(schema), tag)
+        self._adopt(table, folder, replace(version, buckets={} if bucketed else None))
 
     def create_like(self, table: str, source: str) -> None:
         """Create an empty table with the columns of the catalog table ``source``."""
@@ -138,37 +165,55 @@ class Database:
 
     def insert(self, table: str, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Append by position, or into the listed ``columns`` with null in all others."""
-        self._require(table)
+        files = self._files_of(table, self._plain(table).number)
         listed = "" if columns is None else f"({', '.join(f'`{name}`' for name in columns)})"
-        self.spark.sql(f"INSERT INTO {self.qualified(table)} {listed} TABLE {{rows}}", rows=rows)
+        self.spark.sql(f"INSERT INTO {files} {listed} TABLE {{rows}}", rows=rows)
 
     def append(self, table: str, rows: DataFrame, batch: str | None = None) -> bool:
         """Append all of ``rows`` or none, by column name.
 
         A named ``batch`` is added only once: a repeat computes nothing and returns False.
         """
-        folder = self._home(table) / self._require(table).folder
-        target = folder / f"batch-{batch or uuid.uuid4().hex}"
+        current = self._plain(table)
+        target = self._home(table) / f"{current.folder}/batch-{batch or uuid.uuid4().hex}"
         if target.exists():
             return False
         schema = self.spark.table(self.qualified(table)).schema
         pending = self._home(table).fresh_child("pending")
         rows.select(*schema.names).to(schema).write.parquet(pending.uri)
         pending.move_to(target)
-        self.spark.catalog.refreshTable(self.qualified(table))
+        self.spark.catalog.refreshTable(self._files_of(table, current.number))
         return True
 
-    def draft(self, table: str, rows: DataFrame) -> Draft:
-        """Write the next content of ``table`` without showing it to anyone yet."""
-        based_on = self._writable(table).number
+    def draft(self, table: str, rows: DataFrame, stale: Sequence[int] | None = None) -> Draft:
+        """Write the next content of ``table`` without showing it to anyone yet.
+
+        With a list of ``stale`` buckets, ``rows`` replace only those and are added to the others.
+        """
+        current = self._writable(table)
         folder = self._home(table).fresh_child("data")
-        rows.write.parquet(folder.uri)
+        if BUCKET not in rows.columns:
+            rows.write.parquet(folder.uri)
+            written = self.spark.read.schema(rows.schema).parquet(folder.uri)
+            return Draft(table, written, folder, current.number)
+
+        kept = {} if stale is None else self._buckets_besides(table, stale)
+        if len(kept) >= _MOST_FOLDERS:
+            for small in list(kept)[1:]:
+                gathered = self.spark.sql(self._select(table, "*", small, kept.pop(small)))
+                rows = rows.unionByName(gathered)
+        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder.uri)
+        names = [name.partition("=") for name in folder.entry_names()]
+        if filled := sorted(int(number) for column, _, number in names if column == BUCKET):
+            kept[folder.name] = filled
         written = self.spark.read.schema(rows.schema).parquet(folder.uri)
-        return Draft(table, written, folder, based_on)
+        return Draft(table, written, folder, current.number, kept)
 
     def publish(self, draft: Draft, tag: str | None = None) -> None:
         """Make ``draft`` the table. A stop at any point leaves the old content or the new."""
-        self._adopt(draft.table, draft.based_on, draft.folder, draft.rows.schema, tag)
+        columns = _ddl(draft.rows.drop(BUCKET).schema)
+        version = _Version(draft.based_on + 1, draft.folder.name, columns, tag, draft.buckets)
+        self._adopt(draft.table, draft.folder, version)
 
     def replace(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
         """Store ``rows`` under the name ``table``, whether or not it exists."""
@@ -184,39 +229,25 @@ class Database:
         names = [name.lower() for name in schema.names + columns.names]
         if repeated := sorted({name for name in names if names.count(name) > 1}):
             raise TableError(f"{self.qualified(table)} has a column {repeated[0]!r} already")
-        current = self._current(table)
+        current = self._plain(table)
         widened = _ddl(StructType(schema.fields + columns.fields))
         self._record(table, replace(current, number=current.number + 1, columns=widened, tag=None))
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({_ddl(columns)})")
-
-    def undo(self, table: str) -> None:
-        """Go back to the version before the last replace, rewrite or drop. No row is rewritten."""
-        number = self._writable(table).number
-        earlier = self._version(table, number - 1)
-        if earlier.folder is None or not (self._home(table) / earlier.folder).exists():
-            raise TableError(f"{self.qualified(table)} has no earlier version to go back to")
-        restored = replace(earlier, number=number + 1)
-        self._record(table, restored)
-        self._register(table, restored)
-        written = self._written[_identifier(table)]
-        # The restored files count as the newest again, so they are the last to be removed.
-        written.sort(key=lambda folder: folder.name == restored.folder)
+        self._require(table)
 
     def drop(self, table: str) -> None:
         """Forget ``table``, also if it is absent or was left half written. Its files stay."""
         current = self._writable(table)
         if current.folder is not None:
             self._record(table, _Version(current.number + 1))
-        if self._in_catalog(table):
-            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        if kind := self._catalog_kind(table):
+            self.spark.sql(f"DROP {kind} {self.qualified(table)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._files_of(table, current.number)}")
 
     def _home(self, table: str) -> Location:
         return self.location / _identifier(table)
 
     def _current(self, table: str) -> _Version:
-        return self._version(table, (self._home(table) / "versions").entry_count())
-
-    def _version(self, table: str, number: int) -> _Version:
+        number = (self._home(table) / "versions").entry_count()
         if number < 1:
             return _Version()
         return _Version(**json.loads((self._home(table) / f"versions/{number}.json").read_text()))
@@ -234,24 +265,48 @@ class Database:
             raise TableError(f"{self.qualified(table)} was made by someone else")
         return current
 
-    def _in_catalog(self, table: str) -> bool:
+    def _plain(self, table: str) -> _Version:
+        current = self._require(table)
+        if current.buckets is not None:
+            raise TableError(f"{self.qualified(table)} is stored in buckets; change it by a draft")
+        return current
+
+    def _buckets_besides(self, table: str, stale: Sequence[int]) -> dict[str, list[int]]:
+        folders = self._current(table).buckets
+        if folders is None:
+            raise TableError(f"{self.qualified(table)} is not stored in buckets")
+        left = {folder: sorted(set(held).difference(stale)) for folder, held in folders.items()}
+        return {folder: held for folder, held in left.items() if held}
+
+    def _catalog_kind(self, table: str) -> str | None:
         name = self.qualified(table)
         if not self.spark.catalog.tableExists(name):
-            return False
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            return None
+        kind = self.spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
             raise TableError(f"{name} was made by someone else")
-        return True
+        return "VIEW" if kind == "VIEW" else "TABLE"
 
-    def _adopt(
-        self, table: str, after: int, folder: FreshLocation, schema: StructType, tag: str | None
-    ) -> None:
-        version = _Version(after + 1, folder.name, _ddl(schema), tag)
+    def _files_of(self, table: str, number: int) -> str:
+        """The external table under the view. No table of a user starts with an underscore."""
+        return f"`{self.name}`.`_{_identifier(table)}_v{number}`"
+
+    def _select(self, table: str, columns: str, folder: str, buckets: Sequence[int]) -> str:
+        path = (self._home(table) / folder).uri.replace("`", "``")
+        wanted = ", ".join(map(str, buckets))
+        return f"SELECT {columns} FROM parquet.`{path}` WHERE {BUCKET} IN ({wanted})"
+
+    def _adopt(self, table: str, folder: FreshLocation, version: _Version) -> None:
         self._record(table, version)
         self._register(table, version)
         written = self._written[_identifier(table)]
-        written.append(folder)
-        while len(written) > self._keep_versions:
-            written.pop(0).remove()
+        written[folder] = version.number
+        for own, last_needed in list(written.items()):
+            if own.name in (version.buckets or ()):
+                written[own] = version.number
+            elif last_needed <= version.number - self._keep_versions:
+                own.remove()
+                del written[own]
 
     def _record(self, table: str, version: _Version) -> None:
         note = self._home(table).fresh_child("note")
@@ -266,15 +321,25 @@ class Database:
         name = self.qualified(table)
         if self._registered.get(name) == version.number:
             return
-        folder = _text(self._home(table) / version.folder)
-        if self._in_catalog(table) and _ddl(self.spark.table(name).schema) == version.columns:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {folder}")
+        if version.buckets:
+            columns = f"* EXCEPT ({BUCKET})"
+            parts = [self._select(table, columns, *part) for part in version.buckets.items()]
+            query = " UNION ALL ".join(parts)
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            files = self._files_of(table, version.number)
+            folder = _text(self._home(table) / version.folder)
             self.spark.sql(
-                f"CREATE TABLE {name} ({version.columns}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {files} ({version.columns}) USING parquet "
                 f"OPTIONS (recursiveFileLookup true) LOCATION {folder}"
             )
+            query = f"SELECT * FROM {files}"
+        kind = self._catalog_kind(table)
+        if kind == "TABLE":
+            self.spark.sql(f"DROP TABLE {name}")
+        # CREATE OR REPLACE would drop the view before it creates it.
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {name} AS {query}")
+        if version.number > 1:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._files_of(table, version.number - 1)}")
         self._registered[name] = version.number
 
 
@@ -283,6 +348,15 @@ def scan_table(spark: SparkSession, table: str, database: str | None = None) ->
     return spark.table(table if database is None else f"`{database}`.`{table}`")
 
 
+def _warehouse(spark: SparkSession) -> str:
+    """Spark's warehouse folder, unless a cluster has left it in the working directory."""
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    is_default = folder.startswith("file:") and folder.endswith("/spark-warehouse")
+    if is_default and not is_local(spark.sparkContext.master):
+        raise TableError("give a location or set spark.sql.warehouse.dir to a shared folder")
+    return folder
+
+
 def _drop_temporary(spark: SparkSession, name: str) -> None:
     if SparkSession.getActiveSession() is spark:
         spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")

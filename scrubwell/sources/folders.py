@@ -49,6 +49,10 @@ class Location:
         """The number of files and folders directly inside this folder."""
         return len(self._files.listStatus(self._path)) if self.exists() else 0
 
+    def entry_names(self) -> list[str]:
+        """The names of the files and folders directly inside this folder."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -15,6 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scrubwell.session import is_local
 from scrubwell.sources.folders import FreshLocation, Location
 
 _application_folders: dict[tuple[str, str | None], FreshLocation] = {}
@@ -46,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> Location:
 
 
 def _local_fallback(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not is_local(master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"file://{tempfile.gettempdir()}"
 

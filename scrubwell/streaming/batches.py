@@ -1,14 +1,34 @@
 """What all streaming jobs share: their source folder, their checkpoint and their batch loop."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from scrubwell.sources.database import Database
 from scrubwell.sources.scratch import scratch_scope
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
+
+
+class DiskStateWriter(DataStreamWriter):
+    """Starts its query with RocksDB as the state store, and leaves the session as it was."""
+
+    def start(self, *arguments, **options) -> StreamingQuery:
+        settings = self._spark.conf
+        with _starting:
+            before = settings.get(_STATE_STORE)
+            settings.set(_STATE_STORE, _ROCKSDB)
+            try:
+                # A query copies the session's settings as it starts.
+                return super().start(*arguments, **options)
+            finally:
+                settings.set(_STATE_STORE, before)
+
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that land under ``inbox``.
@@ -24,6 +44,7 @@ def for_each_batch(
     table: str,
     handle: Callable[[DataFrame, str], None],
     output_mode: str = "append",
+    writer: type[DataStreamWriter] = DataStreamWriter,
 ) -> DataStreamWriter:
     """A writer that calls ``handle(rows, batch_name)`` and saves its progress beside ``table``.
 
@@ -39,7 +60,8 @@ def for_each_batch(
 
     checkpoint = database.location / f"_checkpoints/{table.lower()}"
     return (
-        stream.writeStream.outputMode(output_mode)
+        writer(stream)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint.uri)
         .foreachBatch(run_batch)
     )

@@ -18,7 +18,7 @@ from scrubwell.schema import RAW_REPORTS, REPORT_COLUMNS
 from scrubwell.session import run_together
 from scrubwell.sources.csv_files import parse_files, parse_lines
 from scrubwell.sources.database import Database
-from scrubwell.streaming.batches import for_each_batch
+from scrubwell.streaming.batches import DiskStateWriter, for_each_batch
 
 
 def _append_all(database: Database, contents: Mapping[str, DataFrame], batch: str) -> None:
@@ -55,14 +55,15 @@ def pass_first_arrivals(
     """Append each distinct row of ``columns`` once, with the ``arrival`` that first brought it.
 
     The state store remembers the rows seen, so a batch never reads the table it appends to.
-    That state grows with the distinct rows, so large feeds need Spark's RocksDB state store.
+    That state grows with the distinct rows, so it is keyed by a digest and kept on disk.
 
     ``dropDuplicates`` would pass on an arbitrary copy; this aggregate picks the least one, and a
     row is new exactly when the first and the last batch that held it are the same.
     """
+    key = F.to_json(F.array(row_key(arrivals, columns)))
     first_seen = (
         arrivals.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(row_key(arrivals, columns).alias("key"))
+        .groupBy(F.unhex(F.sha2(key, 256)).alias("digest"))
         .agg(
             F.min(F.struct(arrival, *columns)).alias("first"),
             (F.min("_batch_time") == F.max("_batch_time")).alias("is_new"),
@@ -77,7 +78,7 @@ def pass_first_arrivals(
             # A repeated batch must still be computed, because that is what saves its state.
             rows.write.format("noop").mode("append").save()
 
-    return for_each_batch(first_seen, database, table, handle, "update")
+    return for_each_batch(first_seen, database, table, handle, "update", DiskStateWriter)
 
 
 def standardize_arrivals(

@@ -12,14 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scrubwell.functions.compare import row_key
 from scrubwell.functions.text import is_missing
-from scrubwell.operators.lookup import KEY, Touched
+from scrubwell.operators.lookup import KEY
 from scrubwell.operators.profile import stack_columns
 from scrubwell.plans.checks import all_checks
+from scrubwell.plans.increments import DEFAULT_BUCKETS, Buckets
 from scrubwell.plans.job import CleaningJob
 from scrubwell.plans.revisions import has_full_key, latest_corrections
 from scrubwell.schema import CATEGORY_COLUMNS, EVENT_KEY
 from scrubwell.session import run_together
-from scrubwell.sources.database import Database
+from scrubwell.sources.database import Database, TableError
 from scrubwell.sources.scratch import materialize
 from scrubwell.streaming.batches import for_each_batch
 
@@ -37,26 +38,34 @@ def keep_published(arrivals: DataFrame, job: CleaningJob) -> DataStreamWriter:
 
 
 def keep_current_figures(
-    corrections: DataFrame, database: Database, table: str, quarantine: str
+    corrections: DataFrame,
+    database: Database,
+    table: str,
+    quarantine: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataStreamWriter:
     """Keep the latest correction per report in ``table``; incomplete keys go to ``quarantine``.
 
-    Only the stored corrections that share a key with the batch are shuffled to compete with it.
+    A batch reads only the ``buckets`` of its keys, and rewrites those in which it overrides a row.
     """
-    database.create(table, corrections.schema, exist_ok=True)
+    tag = f"buckets {buckets}"
+    database.create(table, corrections.schema, exist_ok=True, tag=tag, bucketed=True)
     database.create(quarantine, corrections.schema, exist_ok=True)
-    key = row_key(corrections, EVENT_KEY)
+    if database.tag(table) != tag:
+        raise TableError(f"{database.qualified(table)} is not stored in {buckets} buckets")
+    layout = Buckets(database, EVENT_KEY, buckets)
 
-    def upsert(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        contested = Touched(rows, key)
-        winners = latest_corrections(contested.inside(stored).unionByName(rows))
-        return contested.outside(stored).unionByName(winners)
+    def upsert(rows: DataFrame) -> None:
+        contested = materialize(layout.matching(table, rows))
+        changes = layout.changes(contested, latest_corrections(contested.unionByName(rows)))
+        if changes.figures["rows"]:
+            database.publish(layout.revised(table, changes.rows, changes.figures["stale"]), tag)
 
     def handle(rows: DataFrame, batch: str) -> None:
         run_together(
             database.spark,
             lambda: database.append(quarantine, rows.where(~has_full_key()), batch),
-            lambda: database.rewrite(table, lambda stored: upsert(stored, rows)),
+            lambda: upsert(rows.where(has_full_key())),
         )
 
     return for_each_batch(corrections, database, table, handle)

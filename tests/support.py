@@ -92,9 +92,10 @@ def stopping(target, method, after_calls=0, finish_call=False):
 
 def restarted(database):
     """The database as a new process with an empty catalog finds it."""
-    for table in database.spark.sql(f"SHOW TABLES IN {database.name}").collect():
-        if not table.isTemporary:
-            database.spark.sql(f"DROP TABLE {database.name}.{table.tableName}")
+    for kind in ("VIEW", "TABLE"):
+        for _, name, temporary in database.spark.sql(f"SHOW {kind}S IN {database.name}").collect():
+            if not temporary:
+                database.spark.sql(f"DROP {kind} {database.name}.{name}")
     return Database(database.spark, database.name, database.location.uri)
 
 

@@ -1,6 +1,7 @@
 """Stored tables, scratch results and the staging steps built on them."""
 
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -10,8 +11,8 @@ from pyspark.sql.types import StructType
 from scrubwell.operators.validation import ValidationError
 from scrubwell.plans import staging
 from scrubwell.sources import scratch
-from scrubwell.sources.database import Database, TableError, scan_table
-from tests.support import bag, column, restarted, texts
+from scrubwell.sources.database import BUCKET, Database, TableError, scan_table
+from tests.support import Stop, bag, column, restarted, stopping, texts
 
 VALUES = [None, "", " ", "a", "a"]
 
@@ -89,17 +90,37 @@ def test_a_named_batch_is_appended_whole_and_once(spark, database, raw):
     assert bag(spark.table(raw)) == bag((value,) for value in [*VALUES, "x"])
 
 
-def test_a_rewrite_or_a_drop_can_be_undone(spark, database, raw):
-    with pytest.raises(TableError, match="no earlier version"):
-        database.undo("raw")
-    for _ in range(4):
-        database.rewrite("raw", lambda rows: rows.limit(1).withColumn("row_num", F.lit(1)))
-        database.undo("raw")
-        assert bag(spark.table(raw)) == bag(zip(VALUES))
-    database.drop("raw")
-    assert not database.exists("raw") and not spark.catalog.tableExists(raw)
-    database.undo("raw")
-    assert bag(spark.table(raw)) == bag(zip(VALUES))
+@pytest.mark.parametrize("statements", range(3))
+def test_the_name_stays_readable_after_every_catalog_statement(spark, database, raw, statements):
+    draft = database.draft("raw", spark.sql("SELECT 1 AS value, 'new' AS change_kind"))
+    with stopping(spark, "sql", statements, finish_call=True), pytest.raises(Stop):
+        database.publish(draft)
+    assert bag(spark.table(raw)) in (bag(zip(VALUES)), bag([(1, "new")]))
+
+
+def test_a_version_takes_over_the_buckets_it_does_not_replace(spark, database, monkeypatch):
+    def publish(start, end, stale):
+        rows = spark.range(start, end).withColumn(BUCKET, (F.col("id") % 3).cast("int"))
+        database.publish(database.draft("numbers", rows, stale))
+
+    monkeypatch.setattr("scrubwell.sources.database._MOST_FOLDERS", 3)
+    publish(0, 6, None)
+    untouched = set(database.read_buckets("numbers", [0, 2]).inputFiles())
+    publish(6, 8, [1])
+    for number in range(8, 12):
+        publish(number, number + 1, [])
+    stored = restarted(database).read("numbers")
+    assert bag(stored) == bag(zip({*range(12)} - {1, 4}))
+    assert untouched < set(stored.inputFiles())
+    assert len({path.partition("/_bucket")[0] for path in stored.inputFiles()}) <= 3
+    assert sorted(column(database.read_buckets("numbers", [1]), "id")) == [7, 10]
+
+
+def test_a_cluster_gets_no_local_warehouse():
+    session = mock.Mock(**{"conf.get.return_value": "file:/home/me/spark-warehouse"})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(TableError, match="shared folder"):
+        Database(session, "reports")
 
 
 def test_only_surplus_versions_of_the_same_run_are_removed(spark, database, raw):

@@ -143,9 +143,9 @@ def test_resuming_with_another_recipe_publishes_again(database):
     assert CleaningJob(database, ALT).run(raw, "night") == ["publish"]
 
 
-@pytest.mark.parametrize("recipe", [MAIN, ALT], ids=lambda recipe: recipe.name)
-def test_merges_give_what_a_full_run_gives(spark, database, recipe):
-    rows, job = odd_reports(300), CleaningJob(database, recipe)
+@pytest.mark.parametrize(("recipe", "buckets"), [(MAIN, None), (MAIN, 16), (ALT, 16)])
+def test_merges_give_what_a_full_run_gives(spark, database, recipe, buckets):
+    rows, job = odd_reports(300), CleaningJob(database, recipe, buckets=buckets)
     job.run(store_raw(database, rows[::2]))
     assert job.merge(reports(spark, rows[1:280:2]))
     assert job.merge(reports(spark, rows[270:]))
@@ -156,16 +156,16 @@ def test_merges_give_what_a_full_run_gives(spark, database, recipe):
 
 
 def test_a_merge_can_displace_the_row_that_lent_an_industry(spark, database, no_broadcast):
-    job = CleaningJob(database)
+    job = CleaningJob(database, buckets=64)
     gap = Report(company="acme", industry=None, total_laid_off=1)
     job.run(store_raw(database, [Report(company="acme", industry="RETAIL"), gap]))
     job.merge(reports(spark, [Report(company="Acme", industry="retail")]))
     assert column(job.published(), "industry") == ["retail", "retail"]
 
 
-@pytest.mark.parametrize(("step", "after_calls"), [("publish", 1), ("append", 0)])
+@pytest.mark.parametrize(("step", "after_calls"), [("publish", 1), ("publish", 3), ("append", 0)])
 def test_a_stopped_merge_leaves_no_mix_and_can_be_repeated(spark, database, step, after_calls):
-    job = CleaningJob(database)
+    job = CleaningJob(database, buckets=4)
     job.run(store_raw(database, RAW[::2]))
     old = bag(job.published())
     with stopping(database, step, after_calls), pytest.raises(Stop):

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from scrubwell.functions.compare import dictionary_order
 from scrubwell.operators.duplicates import number_rows, remove_duplicates
 from scrubwell.operators.fill import fill_from_peers
 from scrubwell.operators.matching import delete_matching, semi_join
 from scrubwell.operators.ordering import sort_by
 from scrubwell.plans.recipes import clean
-from scrubwell.queries import fills, inspection, profiles, standardizing
+from scrubwell.queries import analysis, audits, fills, inspection, profiles, standardizing
 from scrubwell.sources.datasets import read_dataset
 from tests.support import largest_task_share, plan_of
 
@@ -25,6 +26,10 @@ def test_removing_duplicates_thins_out_groups_before_its_only_shuffle(spark, sma
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
+def test_validation_ends_with_one_scan_for_each_rule_that_spans_rows(spark, small_dir):
+    assert operators_of(audits.validate_layoffs(spark, small_dir)).count("Scan") == 3
+
+
 def test_cleaning_needs_neither_python_nor_a_product_of_tables(spark, small_dir, either_join):
     plan = plan_of(clean(read_dataset(spark, small_dir, "layoffs")))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
@@ -41,6 +46,7 @@ def test_small_lookups_leave_the_table_unshuffled(spark, small_dir, query):
         (inspection.companies_with_leading_space, "StringStartsWith(company, )"),
         (inspection.rows_missing_measures, "IsNull(total_laid_off)"),
         (inspection.rows_missing_industry, "Or(IsNull(industry),EqualTo(industry,))"),
+        (analysis.monthly_layoff_totals, "IsNotNull(percentage_laid_off)"),
         (profiles.value_shape_profile, "struct<percentage_laid_off:string,date:string>"),
         (fills.conflicting_industries, "struct<company:string,industry:string>"),
     ],
@@ -67,6 +73,7 @@ def skewed(request, spark, no_broadcast, many_tasks):
         pytest.param(lambda df: fill_from_peers(df, "label", "name"), id="fill"),
         pytest.param(lambda df: semi_join(df, df, ["name"]), id="semi join"),
         pytest.param(lambda df: delete_matching(df, df.where("name = '1'"), ["name"]), id="delete"),
+        pytest.param(lambda df: semi_join(df, df, ["name"], True, dictionary_order), id="collated"),
         pytest.param(number_rows, id="number whole rows"),
         pytest.param(lambda df: number_rows(df, ["name"]), id="number by key"),
         pytest.param(lambda df: sort_by(df, "name"), id="sort"),

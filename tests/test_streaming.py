@@ -24,7 +24,7 @@ JOBS = {
         feed, history, db, "out", "aside"
     ),
     "publish": lambda feed, history, db: maintain.keep_published(
-        feed, CleaningJob(db, tables=Tables(published="out", quarantine="aside"))
+        feed, CleaningJob(db, tables=Tables(published="out", quarantine="aside"), buckets=4)
     ),
     "corrections": lambda feed, history, db: maintain.keep_current_figures(
         feed, db, "out", "aside"
@@ -32,6 +32,7 @@ JOBS = {
     "quality": lambda feed, history, db: maintain.keep_daily_quality(feed, db, "out"),
     "new_labels": lambda feed, history, db: maintain.keep_new_labels(feed, history, db, "out"),
 }
+LAST_WRITES = dict.fromkeys(["publish", "corrections", "quality", "new_labels"], "publish")
 
 
 def stop_before_progress_is_saved(database, connect, last_write):
@@ -60,8 +61,7 @@ def test_a_batch_repeated_after_a_crash_neither_loses_nor_doubles_rows(
     with ThreadPoolExecutor() as pool:
         comparison = pool.submit(in_one_batch)
         feed.where(feed[arrival] < 50).write.parquet(f"{inbox}/early")
-        last_write = "replace" if name in ("corrections", "quality", "new_labels") else "append"
-        stop_before_progress_is_saved(database, connect, last_write)
+        stop_before_progress_is_saved(database, connect, LAST_WRITES.get(name, "append"))
         feed.where(feed[arrival] >= 50).write.parquet(f"{inbox}/late")
         database = restarted(database)
         catch_up(connect(database))
@@ -71,6 +71,16 @@ def test_a_batch_repeated_after_a_crash_neither_loses_nor_doubles_rows(
         assert bag(database.read(output)) == bag(unbroken.read(output)) != bag([])
 
 
+def test_rows_seen_are_remembered_on_disk_whatever_the_session(spark, database, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    spark.createDataFrame([(1, None, *Report())], DELIVERIES).write.parquet(str(tmp_path / "new"))
+    arrivals = read_arrivals(spark, str(tmp_path), DELIVERIES)
+    query = ingest.pass_first_arrivals(arrivals, database, "out").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert "RocksDB" not in spark.conf.get(setting)
+
+
 def test_each_file_is_loaded_once_across_a_crash(spark, database, tmp_path):
     def land(name, *lines):
         (tmp_path / name).write_text("\n".join([",".join(REPORT_COLUMNS), *lines]))
