@@ -17,6 +17,7 @@ from scrubwell.operators.lookup import KEY, Lookup, salted_join
 from scrubwell.sources.scratch import materialize
 
 Vector = tuple[np.ndarray, np.ndarray]
+Weight = Column | float
 
 _FEATURES_AT_ONCE = 128
 # Weights are rounded to 32 bits, which must not tip a pair that is exactly at the threshold.
@@ -44,11 +45,17 @@ def weighted_samples(vector: Vector, samples: int) -> np.ndarray:
     return chosen
 
 
-def weighted_jaccard(first: Vector, second: Vector) -> float:
-    """The sum of the smaller weight of each feature over the sum of the larger."""
+def overlap(first: Vector, second: Vector) -> np.ndarray:
+    """How much of each weight of ``first`` is matched by ``second``."""
     _, here, there = np.intersect1d(first[0], second[0], assume_unique=True, return_indices=True)
-    common = np.minimum(first[1][here], second[1][there]).sum(dtype=float)
-    return common / (first[1].sum(dtype=float) + second[1].sum(dtype=float) - common)
+    matched = np.zeros(len(first[1]))
+    matched[here] = np.minimum(first[1][here], second[1][there])
+    return matched
+
+
+def weighted_jaccard(common: Weight, first_total: Weight, second_total: Weight) -> Weight:
+    """The sum of the smaller weight of each feature, ``common``, over the sum of the larger."""
+    return common / (first_total + second_total - common)
 
 
 @staged
@@ -80,10 +87,11 @@ def near_duplicate_classes(
     distinct = Lookup(first_copies.select("digest", "vector.*"))
 
     members = materialize(_band_members(distinct.entries, bands, band_samples))
-    to_leaders = materialize(_verified(_leader_pairs(members, threshold), distinct, threshold))
-    others = _verified(_remaining_pairs(members, to_leaders, threshold), distinct, threshold)
+    to_leaders = materialize(_compared(_leader_pairs(members), distinct, threshold))
+    others = _compared(_remaining_pairs(members, to_leaders, threshold), distinct, threshold)
+    links = to_leaders.union(others).where("is_link").select("a", "b")
 
-    linked = distinct.entries.join(least_reachable(to_leaders.union(others)), KEY, "left")
+    linked = distinct.entries.join(least_reachable(links), KEY, "left")
     classes = linked.select(F.col("digest").alias(KEY), F.coalesce("least", KEY).alias("class_id"))
     found = Lookup(classes).attach(vectors.select("doc_id", "digest"), F.col("digest"), "inner")
     ids = docs.select(F.col("doc_id").cast("long")).dropna()
@@ -105,7 +113,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _band_members(vectors: DataFrame, bands: int, band_samples: int) -> DataFrame:
-    """A ``bucket`` per band for each ``member``. Members with less text of their own sort first."""
+    """A ``bucket`` per band for each ``member``. Members of commoner text sort first."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
         samples = [weighted_samples(vector, bands * band_samples) for vector in _vectors(batch)]
@@ -115,86 +123,121 @@ def _band_members(vectors: DataFrame, bands: int, band_samples: int) -> DataFram
 
     fields = f"{KEY} long, total double, shared double, buckets array<long>"
     own_share = (1 - F.col("shared") / F.col("total")).alias("own_share")
-    member = F.struct(own_share, F.col(KEY).alias("id"), "total", "shared")
+    member = F.struct(own_share, "total", "shared", F.col(KEY).alias("id"))
     signed = map_slices(vectors, sign, fields, by="features").withColumn("member", member)
     return signed.select(F.explode("buckets").alias("bucket"), "member")
 
 
-def _leader_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pair each document with the most typical one it shares a bucket with.
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Pair each document ``a`` with the leader ``b`` that comes first in most of its buckets.
 
     One comparison per document then settles a group of near copies of any size.
     """
     leaders = (
         members.groupBy(F.col("bucket").alias(KEY))
-        .agg(F.min("member").alias("other"), F.count("*").alias("size"))
+        .agg(F.min("member").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return (
-        Lookup(leaders)
-        .attach(members, F.col("bucket"), "inner")
-        .groupBy("member")
-        .agg(F.min("other").alias("other"))
-        .where((F.col("member.id") != F.col("other.id")) & (_best_possible() >= threshold))
-        .select(F.col("member.id").alias("a"), F.col("other.id").alias("b"))
+    return materialize(
+        Lookup(leaders.select(KEY, F.col("leader.id").alias("b")))
+        .attach(members.select("bucket", F.col("member.id").alias("a")), F.col("bucket"), "inner")
+        .groupBy("a")
+        .agg(F.mode("b", deterministic=True).alias("b"))
+        .where("a != b")
     )
 
 
 def _remaining_pairs(members: DataFrame, to_leaders: DataFrame, threshold: float) -> DataFrame:
     """Every other pair in a bucket that could still join two classes.
 
-    Such a pair follows different leaders, so one of the two is outside the bucket's largest
-    following, and their weights must allow the threshold.
+    Documents linked to one leader are a ``group`` already, so only those outside a bucket's largest
+    group look for partners, and only where the weights allow the threshold. Two documents that were
+    compared with one leader have no more in common with each other than with it, unless they share
+    a feature that it lacks; those pairs meet in a further bucket for that feature.
     """
-    follows = members.join(to_leaders, F.col("member.id") == F.col("a"), "left")
-    leader = F.coalesce("b", "member.id").alias("leader")
-    members = materialize(follows.select("bucket", "member", leader))
+    standing = {
+        "leader": F.coalesce("b", "id"),
+        "group": F.when(F.col("is_link"), F.col("b")).otherwise(F.col("id")),
+        "common": F.coalesce("common", "shared"),
+    }
+    columns = ["bucket", "id", "total", "shared", *standing]
+    outcomes = to_leaders.withColumnRenamed("a", "id")
+    members = materialize(
+        members.select("bucket", "member.*")
+        .join(outcomes.select("id", "b", "is_link", "common"), "id", "left")
+        .withColumns(standing)
+        .select(*columns)
+    )
+    by_extra = (
+        outcomes.withColumns(standing | {"common": F.col("shared")})
+        .withColumn("extra", F.explode("extras"))
+        .withColumn("bucket", F.xxhash64("leader", "extra"))
+    )
+    seekers = _outsiders(members, threshold).union(by_extra.where("NOT is_link").select(*columns))
+    met = salted_join(
+        members.union(by_extra.select(*columns)),
+        seekers.select("bucket", F.struct(*columns[1:]).alias("other")),
+        "bucket",
+    )
+    most_in_common = F.when(
+        F.col("leader") == F.col("other.leader"), F.least("common", "other.common")
+    ).otherwise(F.least("shared", "other.shared"))
+    return materialize(
+        met.where(F.col("group") != F.col("other.group"))
+        .where(weighted_jaccard(most_in_common, F.col("total"), F.col("other.total")) >= threshold)
+        .select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b"))
+        .distinct()
+    )
+
+
+def _outsiders(members: DataFrame, threshold: float) -> DataFrame:
+    """The members outside their bucket's largest group that could match its lightest member."""
     mixed = (
-        members.groupBy(F.col("bucket").alias(KEY), "leader")
-        .agg(F.count("*").alias("size"), F.min("member.total").alias("lightest"))
+        members.groupBy(F.col("bucket").alias(KEY), "leader", "group")
+        .agg(F.count("*").alias("size"), F.min("total").alias("lightest"))
         .groupBy(KEY)
         .agg(
-            F.max(F.struct("size", "leader")).leader.alias("main_leader"),
+            F.max(F.struct("size", "leader", "group")).alias("main"),
             F.min("lightest").alias("lightest"),
-            F.count("*").alias("leaders"),
+            (F.min("group") < F.max("group")).alias("is_mixed"),
         )
-        .where("leaders > 1")
+        .where("is_mixed")
     )
-    least_union = F.col("member.total") + F.col("lightest") - F.col("member.shared")
-    outsiders = (
+    has_main_leader = F.col("leader") == F.col("main.leader")
+    most_in_common = F.when(has_main_leader, F.col("common")).otherwise(F.col("shared"))
+    return materialize(
         Lookup(mixed)
         .attach(members, F.col("bucket"), "inner")
-        .where(F.col("leader") != F.col("main_leader"))
-        .where(F.col("member.shared") >= threshold * least_union)
-        .select("bucket", F.col("member").alias("other"), F.col("leader").alias("other_leader"))
-    )
-    ids = "member.id", "other.id"
-    return materialize(
-        salted_join(members, outsiders, "bucket")
-        .where((F.col("leader") != F.col("other_leader")) & (_best_possible() >= threshold))
-        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
-        .distinct()
+        .where(~has_main_leader | (F.col("group") != F.col("main.group")))
+        .where(weighted_jaccard(most_in_common, F.col("total"), F.col("lightest")) >= threshold)
+        .select(*members.columns)
     )
 
 
-def _best_possible() -> Column:
-    """The similarity of ``member`` and ``other`` if they had as much in common as they can."""
-    common = F.least("member.shared", "other.shared")
-    return common / (F.col("member.total") + F.col("other.total") - common)
-
-
-def _verified(pairs: DataFrame, vectors: Lookup, threshold: float) -> DataFrame:
-    """The pairs of ids ``a`` and ``b`` whose similarity reaches the threshold."""
-
-    def verify(batch: pa.RecordBatch) -> Columns:
-        similarities = map(weighted_jaccard, _vectors(batch), _vectors(batch, "other_"))
-        passed = np.fromiter(similarities, float) >= threshold
-        return {end: batch[end].filter(passed) for end in "ab"}
-
-    one = vectors.select(features="features", weights="weights")
-    other = vectors.select(other_features="features", other_weights="weights")
-    both = other.attach(one.attach(pairs, F.col("a"), "inner"), F.col("b"), "inner")
-    return map_slices(both, verify, "a long, b long", by="features")
+def _compared(pairs: DataFrame, vectors: Lookup, threshold: float) -> DataFrame:
+    """Whether each pair ``is_link``, its ``common`` weight, and the ``extras`` of a over b."""
+
+    def compare(batch: pa.RecordBatch) -> Columns:
+        ours = _vectors(batch)
+        matched = list(map(overlap, ours, _vectors(batch, "other_")))
+        return {name: batch[name] for name in batch.column_names} | {
+            "common": [weights.sum() for weights in matched],
+            "extras": [own[0][own[1] > both].view(np.int64) for own, both in zip(ours, matched)],
+        }
+
+    parts = ("total", "features", "weights")
+    one = vectors.select(shared="shared", **{name: name for name in parts})
+    other = vectors.select(**{f"other_{name}": name for name in parts})
+    halves = materialize(one.attach(pairs, F.col("a"), "inner"))
+    weights = "total double, shared double, other_total double, common double"
+    compared = map_slices(
+        other.attach(halves, F.col("b"), "inner"),
+        compare,
+        f"a long, b long, {weights}, extras array<long>",
+        by="features",
+    )
+    similarity = weighted_jaccard(F.col("common"), F.col("total"), F.col("other_total"))
+    return compared.withColumn("is_link", similarity >= threshold)
 
 
 def _vectors(batch: pa.RecordBatch, prefix: str = "") -> list[Vector]:

@@ -11,6 +11,7 @@ import pytest
 from scrubwell.llm.tfidf import shingle_vectors
 from scrubwell.llm.weighted_minhash import (
     near_duplicate_classes,
+    overlap,
     weighted_jaccard,
     weighted_samples,
 )
@@ -56,7 +57,8 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(spread):
     first = features[:280], weights[:280]
     second = features[20:], (weights * chance.lognormal(0, spread, 300)).astype(np.float32)[20:]
     agreement = np.mean(weighted_samples(first, 4000) == weighted_samples(second, 4000))
-    assert agreement == pytest.approx(weighted_jaccard(first, second), abs=0.025)
+    similarity = weighted_jaccard(overlap(first, second).sum(), first[1].sum(), second[1].sum())
+    assert agreement == pytest.approx(similarity, abs=0.025)
 
 
 def test_document_frequencies_are_exact_across_blocks_and_buckets(spark, monkeypatch):
@@ -72,6 +74,7 @@ def test_document_frequencies_are_exact_across_blocks_and_buckets(spark, monkeyp
 
 def test_classes_equal_those_of_comparing_all_pairs(spark, either_join):
     texts = [edited(prose(n % 3, 200), n % 8, n) for n in range(60)]
+    texts += [edited(edited(prose(0, 200), 5, f"fork{n % 4}"), 1, n) for n in range(12)]
     texts += itertools.accumulate(range(12), lambda t, n: edited(t, 2, n), initial=prose("c", 200))
     texts += [f"{prose('frame', 80)} {prose(f'body{n}', 60)}" for n in range(10)]
     texts += [prose("x", 90), prose("x", 90).upper(), "too short", "too\nshort", "too shorts"]
