@@ -4,7 +4,6 @@ Documents are cut into full sequences and a tail. The pieces are dealt into grou
 and each group balances its tails over near-equal windows by the method of Karmarkar and Karp.
 """
 
-import functools
 import heapq
 import math
 from array import array
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubwell.llm.arrays import binaries_of, bounds_of, spread
-from scrubwell.llm.pre_tokens import Memo, PreTokens, Tokenizer, TokenizerFile
+from scrubwell.llm.pre_tokens import Memo, PreTokens, TokenizerFile
 from scrubwell.llm.steps import count_blocks
 from scrubwell.llm.tasks import Columns, map_slices
 
@@ -53,9 +52,13 @@ def pack_documents(
     file = TokenizerFile(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
+    @Memo
+    def packed_ids(words: list[str]) -> list[bytes]:
+        return [array("i", ids).tobytes() for ids in file.load().encode_each(words)]
+
     def cut(batch: pa.RecordBatch) -> Columns:
         words = PreTokens(batch["text"], file.load())
-        ids, bounds = words.join_ids(_packed_ids(file.load())(words.distinct))
+        ids, bounds = words.join_ids(packed_ids(words.distinct))
         doc_tokens = np.diff(bounds) + 1
         doc, number = spread(-(-doc_tokens // capacity))
         length = np.minimum(doc_tokens[doc] - number * capacity, capacity)
@@ -150,8 +153,3 @@ def _place(pieces: pa.Table, capacity: int, max_padding: float) -> pa.Table:
             "offset": filled - filled[np.arange(len(parts)) - place],
         }
     )
-
-
-@functools.lru_cache(maxsize=1)
-def _packed_ids(tokenizer: Tokenizer) -> Memo:
-    return Memo(lambda texts: (array("i", ids).tobytes() for ids in tokenizer.encode_each(texts)))

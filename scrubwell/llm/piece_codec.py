@@ -33,10 +33,16 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """
     file = TokenizerFile(docs.sparkSession, model_path)
 
+    @Memo
+    def packed_ids(words: list[str]) -> Iterable[bytes]:
+        return _codec(file.load()).encode_words(words)
+
     def encode(texts: pa.Array) -> Columns:
-        codec = _codec(file.load())
-        ids = codec.encode(texts)
-        return {"ids": ids, "lossless": pc.equal(codec.decode(ids), texts.fill_null(""))}
+        words = PreTokens(texts, file.load())
+        flat, bounds = words.join_ids(packed_ids(words.distinct))
+        ids = pa.ListArray.from_arrays(bounds, flat)
+        decoded = _codec(file.load()).decode(ids)
+        return {"ids": ids, "lossless": pc.equal(decoded, texts.fill_null(""))}
 
     return add_columns(docs, encode, "ids array<int>, lossless boolean")
 
@@ -124,12 +130,6 @@ class _Codec:
         self._search = PrefixViterbi(scores, by_merges=all(map(float.is_integer, scores.values())))
         self._packed = {piece: array("i", [i]).tobytes() for piece, i in tokenizer.ids.items()}
         self._surfaces = pa.array(map(self._surface, range(len(self._model))), pa.large_binary())
-        self._encoded = Memo(self._encode_words)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        words = PreTokens(texts, self._tokenizer)
-        ids, bounds = words.join_ids(self._encoded(words.distinct))
-        return pa.ListArray.from_arrays(bounds, ids)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, counts = flat_items(id_lists)
@@ -139,7 +139,8 @@ class _Codec:
         texts = binaries_of(data, bounds[bounds_of(counts)]).to_pylist()
         return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts])
 
-    def _encode_words(self, pre_tokens: list[str]) -> Iterable[bytes]:
+    def encode_words(self, pre_tokens: list[str]) -> Iterable[bytes]:
+        """The packed ids of each pre-token."""
         marked = [self._model.normalize(text[1:]) for text in pre_tokens]
         packed = {word: self._pack(pieces) for word, pieces in self._search.segment(marked)}
         return map(packed.get, marked)

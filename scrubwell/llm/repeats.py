@@ -152,16 +152,15 @@ def _seeds(docs: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
     """The recurring anchors, each in the ``context`` of its windows after ``lead`` words."""
     found = _Winnowed(docs["text"], window, anchor_words)
     seed = ~found.is_among(docs["once"])
-    starts = found.words.starts[found.first[seed]]
-    lengths = found.words.ends[found.last[seed]] - starts
-    context, byte = spread(lengths)
+    data = found.words.data.tobytes()
+    contexts = zip(found.words.starts[found.first[seed]], found.words.ends[found.last[seed]])
     return {
         "anchor": found.anchor[seed],
         "doc_id": docs["doc_id"].take(found.text[seed]),
         "position": found.position[seed],
         "is_first": found.is_among(docs["first"])[seed],
         "lead": (found.place - found.first)[seed],
-        "context": binaries_of(found.words.data[starts[context] + byte], bounds_of(lengths)),
+        "context": pa.array([data[start:end] for start, end in contexts], pa.binary()),
     }
 
 

@@ -99,7 +99,10 @@ def _slices(values: pa.Array) -> Iterator[slice]:
     sizes = values.value_lengths() if is_list else pc.binary_length(values)
     filled = np.cumsum(sizes.fill_null(0).to_numpy() + _SIZE_OF_EMPTY_ROW, dtype=np.int64)
     starts = np.flatnonzero(np.diff(filled // _SLICE_SIZE, prepend=-1))
-    return itertools.starmap(slice, itertools.pairwise([*starts, len(values)]))
+    for start, end in itertools.pairwise([*starts, len(values)]):
+        yield slice(start, end)
+        # Workers outlive their tasks, and Arrow would keep their freed memory to itself.
+        pa.default_memory_pool().release_unused()
 
 
 def _typed(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -1,7 +1,5 @@
 """Counting tokens without merging the many words that are a single token anyway."""
 
-import functools
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,19 +30,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     whole = pa.array(whole_tokens(file.load()), pa.string())
     proven = docs.sparkSession.sparkContext.broadcast(whole)
 
+    @Memo
+    def merged_lengths(pre_tokens: list[str]) -> list[int]:
+        return [len(ids) for ids in file.load().encode_each(pre_tokens)]
+
     def count(texts: pa.Array) -> Columns:
         parts = PreTokens(texts, file.load())
         is_whole = pc.is_in(parts.distinct, proven.value).to_numpy(zero_copy_only=False)
         lengths = np.ones(len(is_whole), np.int64)
-        lengths[~is_whole] = _merged_lengths(file.load())(parts.distinct.filter(~is_whole))
+        lengths[~is_whole] = merged_lengths(parts.distinct.filter(~is_whole))
         return {
             name: np.diff(bounds_of(amounts[parts.indices])[parts.bounds])
             for name, amounts in (("n_tokens", lengths), ("n_whole", is_whole))
         }
 
     return add_columns(docs, count, "n_tokens long, n_whole long")
-
-
-@functools.lru_cache(maxsize=1)
-def _merged_lengths(tokenizer: Tokenizer) -> Memo:
-    return Memo(lambda pre_tokens: map(len, tokenizer.encode_each(pre_tokens)))
