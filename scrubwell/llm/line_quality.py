@@ -19,6 +19,7 @@ CONTENT, BOILERPLATE = 0, 1
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 _LEAST_RECURRENCE = 5
+_LONGEST_HEADER_OR_FOOTER = 25
 _TRAINING_SEQUENCE_LINES = 16
 _RESULT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     content_share double, boilerplate_lines array<int>"""
@@ -185,6 +186,7 @@ class _Lines:
         """A row of figures between about 0 and 1 for each line; none depends on the language."""
         words, data = self.words, self.words.data
         line = np.arange(len(self.starts))
+        could_frame = (self.sizes <= _LONGEST_HEADER_OR_FOOTER) & (self.counts[self.text_of] > 1)
         word_length = words.ends - words.starts
         is_capital = (data >= ord("A")) & (data <= ord("Z"))
 
@@ -200,8 +202,8 @@ class _Lines:
                 np.ones(len(line)),
                 np.log(np.minimum(self.sizes, 100)) / np.log(100),
                 *(self.sizes <= limit for limit in (3, 8, 16)),
-                line == self.bounds[self.text_of],
-                line == self.bounds[self.text_of + 1] - 1,
+                could_frame & (line == self.bounds[self.text_of]),
+                could_frame & (line == self.bounds[self.text_of + 1] - 1),
                 is_capital[words.starts[self.word_bounds[:-1]]],
                 _is_among(data[words.ends[self.word_bounds[1:] - 1] - 1], b'.?"'),
                 per_word(is_capital),
