@@ -81,7 +81,7 @@ class Database:
         self.location = Location.of(spark, location or f"{_warehouse(spark)}/{self.name}.db")
         self._keep_versions = keep_versions
         self._registered: dict[str, int] = {}
-        # For each folder that this object wrote, the last version that needs it.
+        # For each folder that this object wrote, how many of its later versions do without it.
         self._written: dict[str, dict[FreshLocation, int]] = defaultdict(dict)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_text(self.location)}")
 
@@ -300,11 +300,11 @@ class Database:
         self._record(table, version)
         self._register(table, version)
         written = self._written[_identifier(table)]
-        written[folder] = version.number
-        for own, last_needed in list(written.items()):
-            if own.name in (version.buckets or ()):
-                written[own] = version.number
-            elif last_needed <= version.number - self._keep_versions:
+        written[folder] = 0
+        for own in list(written):
+            is_used = own == folder or own.name in (version.buckets or ())
+            written[own] = 0 if is_used else written[own] + 1
+            if written[own] >= self._keep_versions:
                 own.remove()
                 del written[own]
 
