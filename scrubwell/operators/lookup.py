@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,9 +111,9 @@ class Touched:
     def __init__(self, arrivals: DataFrame, key: Column, buckets: int = _BUCKETS) -> None:
         self._bucket = F.xxhash64(key).bitwiseAND(buckets - 1)
         self._bitmap = materialize(
-            arrivals.select(self._bucket.alias("_bucket"))
-            .groupBy(F.expr("_bucket >> 6").alias("_word"))
-            .agg(F.expr("bit_or(1L << int(_bucket & 63))").alias("_bits"))
+            arrivals.select(self._bucket.alias("_bit"))
+            .groupBy(F.expr("_bit >> 6").alias("_word"))
+            .agg(F.expr("bit_or(1L << int(_bit & 63))").alias("_bits"))
             .repartition(1)
         )
 
@@ -125,9 +126,9 @@ class Touched:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        is_set = F.expr("_word = (_bucket >> 6) AND bit_get(_bits, int(_bucket & 63)) = 1")
-        hashed = rows.withColumn("_bucket", self._bucket)
-        return hashed.join(F.broadcast(self._bitmap), is_set, how).drop("_bucket")
+        is_set = F.expr("_word = (_bit >> 6) AND bit_get(_bits, int(_bit & 63)) = 1")
+        hashed = rows.withColumn("_bit", self._bucket)
+        return hashed.join(F.broadcast(self._bitmap), is_set, how).drop("_bit")
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -138,30 +139,51 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
     losing an executor sends every row to the same place.
     """
     tasks = shuffle_partitions(left.sparkSession)
-    pieces = tasks * _PIECES_PER_TASK
-    # Equal collated keys can hash differently, so each is a slot of its own.
-    has_slots = hashes_alike(left, on)
-    slot = F.pmod(F.xxhash64(on), F.lit(pieces * _SLOTS_PER_PIECE)) if has_slots else F.col(on)
-    counts = left.groupBy(slot.alias("_slot")).count()
-    load = store(counts.repartition(1) if has_slots else counts, rows=F.sum("count"))
-    piece_size = max((load.figures["rows"] or 0) / pieces, 1)
-    # Fewer than `pieces` slots can each hold more than one piece, which bounds the broadcast.
-    hot_slots = F.broadcast(
-        load.rows.where(F.col("count") > piece_size).select(
-            "_slot", F.ceil(F.col("count") / piece_size).alias("_salts")
-        )
-    )
+    with_salts = _salts_by_slot if hashes_alike(left, on) else _salts_by_key
+    mark = with_salts(left, on, tasks * _PIECES_PER_TASK)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_slot", slot).join(hot_slots, "_slot", "left")
         # Copies compress so well that Spark, going by bytes, would merge their tasks again.
-        return marked.select(*side.columns, salt.alias("_salt")).repartition(tasks, on, "_salt")
+        return mark(side).select(*side.columns, salt.alias("_salt")).repartition(tasks, on, "_salt")
 
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.col("_salts")
     own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *sortable_columns(left)), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    joined = salted(left, own_salt).join(salted(right, every_salt), [on, "_salt"], how)
-    return joined.drop("_salt")
+    # Without the hint, Spark would judge by compressed bytes and might broadcast after all.
+    replicated = salted(right, every_salt).hint("merge")
+    return salted(left, own_salt).join(replicated, [on, "_salt"], how).drop("_salt")
+
+
+def _salts_by_slot(rows: DataFrame, on: str, pieces: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``_salts``, the number of pieces that the key's slot fills in ``rows``.
+
+    Fewer than ``pieces`` slots can each fill more than one, which bounds the list of them.
+    """
+    slot = F.pmod(F.xxhash64(on), F.lit(pieces * _SLOTS_PER_PIECE))
+    hot = (
+        rows.groupBy(slot.alias("slot"))
+        .count()
+        .agg(F.sum("count").alias("rows"), F.collect_list(F.struct("slot", "count")).alias("slots"))
+        .select(F.greatest(F.col("rows") / pieces, F.lit(1)).alias("piece"), F.inline("slots"))
+        .select(F.ceil(F.col("count") / F.col("piece")).alias("salts"), "slot")
+        .where("salts > 1")
+        .collect()
+    )
+    slots = ", ".join(f"{it.slot}L" for it in hot)
+    hottest_first = ", ".join(f"{it.slot}L, {it.salts}" for it in sorted(hot, reverse=True))
+    salts = F.expr(f"if(_slot IN ({slots}), map({hottest_first})[_slot], 1)" if hot else "1")
+    return lambda side: side.withColumn("_slot", slot).withColumn("_salts", salts.cast("long"))
+
+
+def _salts_by_key(rows: DataFrame, on: str, pieces: int) -> Callable[[DataFrame], DataFrame]:
+    """The same for collated keys, which can be equal and yet hash differently."""
+    load = store(rows.groupBy(F.col(on).alias("_hot")).count(), rows=F.sum("count"))
+    piece = max((load.figures["rows"] or 0) / pieces, 1)
+    entry = F.struct(F.array("_hot"), F.ceil(F.col("count") / piece))
+    hot = load.rows.where(F.col("count") > piece).agg(F.map_from_entries(F.collect_list(entry)))
+    # A join would not do: on collated keys Spark sorts both sides, even if one is broadcast.
+    salts = F.coalesce(F.try_element_at(hot.scalar(), F.array(on)), F.lit(1))
+    return lambda side: side.withColumn("_salts", salts)
 
 
 def _size_in_memory(schema: T.StructType) -> Column:
