@@ -10,6 +10,7 @@ import functools
 import itertools
 import math
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from scrubwell.llm.pre_tokens import WORD_MARK, Memo, PieceTokenizer, PreTokens,
 from scrubwell.llm.tasks import Columns, add_columns
 
 _UNKNOWN_PENALTY = 10
+_REMEMBERED_TRANSITIONS = 300_000
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -33,13 +35,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """
     file = TokenizerFile(docs.sparkSession, model_path)
 
-    @Memo
-    def packed_ids(words: list[str]) -> Iterable[bytes]:
-        return _codec(file.load()).encode_words(words)
-
     def encode(texts: pa.Array) -> Columns:
         words = PreTokens(texts, file.load())
-        flat, bounds = words.join_ids(packed_ids(words.distinct))
+        flat, bounds = words.join_ids(_codec(file.load()).packed_ids(words.distinct))
         ids = pa.ListArray.from_arrays(bounds, flat)
         decoded = _codec(file.load()).decode(ids)
         return {"ids": ids, "lossless": pc.equal(decoded, texts.fill_null(""))}
@@ -70,8 +68,9 @@ class PrefixViterbi:
         # Every ending of a piece, so that looking back stops as soon as no piece can match.
         endings = (piece[cut:] for piece in scores for cut in range(len(piece)))
         self._endings = dict.fromkeys(endings, -math.inf) | scores
-        stays_apart = functools.lru_cache(maxsize=2**18)(self._stays_apart)
-        self._may_follow = stays_apart if by_merges else lambda before, piece: True
+        self._descend = self._descend_by_merges if by_merges else self._descend_by_scores
+        # For the pieces that were tried after each piece, whether they may follow it.
+        self._transitions: dict[str, dict[str, bool]] = defaultdict(dict)
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each distinct word with its pieces.
@@ -80,6 +79,8 @@ class PrefixViterbi:
         last piece at each node from the root down, so a word only adds the nodes below the one
         at which it branches off.
         """
+        if sum(map(len, self._transitions.values())) > _REMEMBERED_TRANSITIONS:
+            self._transitions.clear()
         path, previous = [(0.0, "")], ""
         for word in sorted(set(words)):
             depth = 0
@@ -96,16 +97,28 @@ class PrefixViterbi:
             yield word, pieces[::-1]
             previous = word
 
-    def _descend(self, path: list[tuple[float, str]], word: str) -> None:
-        score_of, may_follow = self._endings.get, self._may_follow
+    def _descend_by_merges(self, path: list[tuple[float, str]], word: str) -> None:
+        """Only one piece can end at each node without a forbidden transition, so stop at it."""
+        transitions = self._transitions
+        for end in range(len(path), len(word) + 1):
+            start, is_allowed = end, False
+            while not is_allowed:
+                start -= 1
+                reached, before = path[start]
+                is_allowed = transitions[before].get(piece := word[start:end])
+                if is_allowed is None and (len(piece) == 1 or piece in self._scores):
+                    is_allowed = transitions[before][piece] = self._stays_apart(before, piece)
+            path.append((reached, piece))
+
+    def _descend_by_scores(self, path: list[tuple[float, str]], word: str) -> None:
+        score_of = self._endings.get
         for end in range(len(path), len(word) + 1):
             best, last, start = -math.inf, "", end - 1
             piece = word[start]
             score = self._scores.get(piece, self._unknown_score)
             while score is not None:
-                reached, before = path[start]
-                if reached + score > best and may_follow(before, piece):
-                    best, last = reached + score, piece
+                if (reached := path[start][0] + score) > best:
+                    best, last = reached, piece
                 start -= 1
                 score = score_of(piece := word[start:end]) if start >= 0 else None
             path.append((best, last))
@@ -130,6 +143,8 @@ class _Codec:
         self._search = PrefixViterbi(scores, by_merges=all(map(float.is_integer, scores.values())))
         self._packed = {piece: array("i", [i]).tobytes() for piece, i in tokenizer.ids.items()}
         self._surfaces = pa.array(map(self._surface, range(len(self._model))), pa.large_binary())
+        # The search is costly enough to be worth remembering from one task to the next.
+        self.packed_ids = Memo(self.encode_words)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, counts = flat_items(id_lists)

@@ -171,8 +171,8 @@ class PreTokens:
 class Memo:
     """Remembers what ``compute`` returned for each text, up to a fixed number of texts.
 
-    Each task gets an empty copy and drops it when it ends. A full one forgets the latest arrivals,
-    since frequent words are among the first to be seen.
+    One that is sent along with a task starts empty and ends with it. A full one forgets the latest
+    arrivals, since frequent words are among the first to be seen.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[Any]]) -> None:
