@@ -1,11 +1,9 @@
 """Multiway differencing, and the round trip from documents through sequences."""
 
-import random
 import zlib
 from array import array
 from collections import defaultdict
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
