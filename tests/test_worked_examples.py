@@ -36,8 +36,8 @@ TABLES = {
     "company_aliases": (
         "former_name string, new_name string, noted_on date",
         [("acme", "Old", MARCH_6), ("Acme", "Zeta", MARCH_9), ("acme", "Mid", MARCH_9)]
-        + [("acme", "Any", None), ("MID", "End", None), ("End", "END", MARCH_9), ("End", None, None)]
-        + [("x", "y", None), ("y", "x", None)],
+        + [("acme", "Any", None), ("MID", "End", None), ("End", "END", MARCH_9)]
+        + [("End", None, None), ("x", "y", None), ("y", "x", None)],
     ),
 }
 
@@ -112,7 +112,10 @@ EXPECTED = {
         ("percentage_laid_off", "", 1),
         ("percentage_laid_off", None, 1),
     ],
-    "monthly_layoff_totals": [(date(2023, 3, 1), 3, 1, 200, 200), (date(2023, 4, 1), 1, 0, 200, 400)],
+    "monthly_layoff_totals": [
+        (date(2023, 3, 1), 3, 1, 200, 200),
+        (date(2023, 4, 1), 1, 0, 200, 400),
+    ],
     "top_companies_by_year": [(2023, "ACME", 200, 1), (2023, " Acme", 200, 1)],
     "layoff_totals_by_label": [
         ("industry", "Retail", 2, 200),
@@ -151,7 +154,8 @@ def test_query_gives_the_rows_worked_out_by_hand(answers, name):
 
 
 def test_only_a_really_different_country_is_unusual_for_a_town(spark, tmp_path):
-    spellings = ["United Veldmark. ", "U. Veldmark", "UV", "ÚNITED-VELDMARK", "Veld", "..", "", None]
+    spellings = ["United Veldmark. ", "U. Veldmark", "UV", "ÚNITED-VELDMARK", "Veld"]
+    spellings += ["..", "", None]
     rows = [Report(country=name) for name in ["United Veldmark"] * 13 + spellings + ["Peru"] * 2]
     rows += [Report(location="Remote", country=name) for name in ("Peru", "Peru", "Chile")]
     reports(spark, rows).write.parquet(f"{tmp_path}/layoffs.parquet")
