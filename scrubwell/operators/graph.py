@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.sources.scratch import store
+from scrubwell.sources.shipping import ship_library
 
 _LEAST_WORTHWHILE_TASK = 20_000
 
@@ -27,6 +28,7 @@ def connected_components(edges: DataFrame, links_per_task: int = 1_000_000) -> D
     many tasks. A task merges whatever its slice connects into one node. The merged nodes that
     share a member form the next, much smaller graph.
     """
+    ship_library(edges.sparkSession)
     first, second = (F.col(name) for name in edges.columns)
     edges = edges.where(first != second).distinct().toDF("a", "b")
     stored = store(edges, edges=F.count("*"))
