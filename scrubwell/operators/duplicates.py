@@ -2,7 +2,7 @@
 
 Throughout, null equals null but not ``''``, and ties between duplicates are settled by their
 values in bytewise order, so results never depend on partitioning. Every operator thins out a
-group before the shuffle, so the copies of one row never pile up in one task.
+large group before the shuffle, so the copies of one row never pile up in one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from scrubwell.functions.compare import Comparison, hashes_alike, row_key, sortable_columns
 from scrubwell.functions.text import fold
+from scrubwell.operators.lookup import hot_keys
 from scrubwell.operators.ordering import expand_range, weight_before
 
 _GROUP = ("_hash", "_match")
+# A group is worth splitting from about 10,000 rows on, which a hundredth of the table reveals.
+_PROBED_SHARE, _LEAST_PROBED_ROWS = 0.01, 100
 
 
 def _with_group(df: DataFrame, keys: Sequence[str], compare: Comparison) -> DataFrame:
@@ -61,11 +64,41 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1, leaving out the first ``skip`` of each.
 
-    Identical rows are counted rather than shuffled, and each distinct row is then repeated
-    for its range of numbers.
+    Whole rows take one shuffle, by the hash of their key, and one window. Only groups that would
+    crowd a task are counted first. Which those are is estimated, and affects only the cost.
     """
     keys = keys or df.columns
     order = _full_order(df, order_by)
+    match = row_key(df, keys, compare)
+    if set(keys) != set(df.columns) or not hashes_alike(df.withColumn("_match", match), "_match"):
+        return _number_by_counting(df, keys, order, name, compare, skip)
+
+    hashed = df.withColumn("_hash", F.xxhash64(match))
+    probe = df.sample(_PROBED_SHARE, seed=0).withColumn("_hash", F.xxhash64(match))
+    is_hot = hot_keys(probe, "_hash", _LEAST_PROBED_ROWS)
+    number = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*order))
+    numbered = (
+        (hashed if is_hot is None else hashed.where(~is_hot))
+        .repartition("_hash")
+        .withColumn("_match", match)
+        .select(*df.columns, number.cast("long").alias(name))
+        .where(F.col(name) > skip)
+    )
+    if is_hot is None:
+        return numbered
+    crowded = hashed.where(is_hot).select(*df.columns)
+    return numbered.union(_number_by_counting(crowded, keys, order, name, compare, skip))
+
+
+def _number_by_counting(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    name: str,
+    compare: Comparison,
+    skip: int,
+) -> DataFrame:
+    """Count identical rows rather than shuffle them, and repeat each for its range of numbers."""
     copies = F.col("_copies")
     counted = _with_group(df.groupBy(*df.columns).agg(F.count("*").alias("_copies")), keys, compare)
     if set(keys) == set(df.columns):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -154,21 +154,39 @@ def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner")
     return salted(left, own_salt).join(replicated, [on, "_salt"], how).drop("_salt")
 
 
-def _salts_by_slot(rows: DataFrame, on: str, pieces: int) -> Callable[[DataFrame], DataFrame]:
-    """A step that adds ``_salts``, the number of pieces that the key's slot fills in ``rows``.
+def hot_keys(rows: DataFrame, on: str, least_rows: int) -> Column | None:
+    """A condition that holds for the keys which fill much of a task, or None if no key does.
+
+    Such a key also has more than ``least_rows`` rows. A few ordinary keys meet the condition too.
+    """
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK
+    slot, hot = _hot_slots(rows, on, pieces, least_rows)
+    return slot.isin([it.slot for it in hot]) if hot else None
+
+
+def _hot_slots(
+    rows: DataFrame, on: str, pieces: int, least_piece: int = 1
+) -> tuple[Column, list[Row]]:
+    """A key's slot, and each ``slot`` that fills several pieces with their number, ``salts``.
 
     Fewer than ``pieces`` slots can each fill more than one, which bounds the list of them.
     """
     slot = F.pmod(F.xxhash64(on), F.lit(pieces * _SLOTS_PER_PIECE))
-    hot = (
+    piece = F.greatest(F.col("rows") / pieces, F.lit(least_piece))
+    return slot, (
         rows.groupBy(slot.alias("slot"))
         .count()
         .agg(F.sum("count").alias("rows"), F.collect_list(F.struct("slot", "count")).alias("slots"))
-        .select(F.greatest(F.col("rows") / pieces, F.lit(1)).alias("piece"), F.inline("slots"))
+        .select(piece.alias("piece"), F.inline("slots"))
         .select(F.ceil(F.col("count") / F.col("piece")).alias("salts"), "slot")
         .where("salts > 1")
         .collect()
     )
+
+
+def _salts_by_slot(rows: DataFrame, on: str, pieces: int) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``_salts``, the number of pieces that the key's slot fills in ``rows``."""
+    slot, hot = _hot_slots(rows, on, pieces)
     slots = ", ".join(f"{it.slot}L" for it in hot)
     hottest_first = ", ".join(f"{it.slot}L, {it.salts}" for it in sorted(hot, reverse=True))
     salts = F.expr(f"if(_slot IN ({slots}), map({hottest_first})[_slot], 1)" if hot else "1")

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from scrubwell.functions.compare import collated, exact
 from scrubwell.operators import duplicates, ordering
 from scrubwell.queries import inspection, profiles
-from tests.support import bag, column, configured, distinct_rows, folded, nulls_first, texts
+from tests.support import (
+    bag,
+    column,
+    configured,
+    distinct_rows,
+    folded,
+    nulls_first,
+    plan_of,
+    texts,
+)
 
 words = st.sampled_from([None, "", "a", "A", "á", "a ", "b"])
 small_tables = st.lists(st.tuples(words, st.sampled_from([None, -1, 2]), words), max_size=40)
@@ -41,6 +50,17 @@ def test_numbers_on_a_partial_key_run_on_across_slices(spark, many_tasks, rows):
     assert bag(duplicates.number_rows(df, ["a"], [F.col("b")])) == bag(expected)
 
 
+@pytest.mark.parametrize("skip", [0, 1])
+def test_a_crowded_group_and_ordinary_ones_are_numbered_alike(spark, skip):
+    values = ["HOT"] * 3 + ["hot"] * 25_000 + ["hót"] * 2
+    expected = [(value, number) for number, value in enumerate(values, start=1)]
+    for n in range(2_000):
+        expected += [(f"Row {n}", 1), (f"row {n}", 2), (f"row {n}", 3)]
+    numbered = duplicates.number_rows(texts(spark, [value for value, _ in expected]), skip=skip)
+    assert "Union" in plan_of(numbered)
+    assert bag(numbered) == bag(row for row in expected if row[1] > skip)
+
+
 @pytest.mark.parametrize("limit_in_map_tasks", ["1000", "1"])
 def test_keeping_several_rows_per_key(spark, limit_in_map_tasks):
     df = spark.range(10).withColumn("key", F.col("id") % 2)

@@ -26,6 +26,13 @@ def test_removing_duplicates_thins_out_groups_before_its_only_shuffle(spark, sma
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
+def test_numbering_whole_rows_takes_one_shuffle_without_the_folded_key(spark, small_dir):
+    numbered = number_rows(read_dataset(spark, small_dir, "layoffs"))
+    operators = operators_of(numbered)
+    assert [operators.count(name) for name in ("Scan", "Exchange", "Window")] == [1, 1, 1]
+    assert "_match" not in re.search(r"\) Exchange\n(Input.*)", plan_of(numbered))[1]
+
+
 def test_validation_ends_with_one_scan_for_each_rule_that_spans_rows(spark, small_dir):
     assert operators_of(audits.validate_layoffs(spark, small_dir)).count("Scan") == 3
 
