@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and their cosine decides.
 
 No pair ever becomes a row. Exact copies are reduced to one point, crowded buckets are cut into
-tiles of bounded size, and a tile returns only link counts and who is connected to whom.
+tiles of bounded size, and a tile returns only link counts and who is connected to whom. Copies and
+candidates are found from ids and hashes, so a vector that has neither mostly stays out of shuffles.
 """
 
 import functools
@@ -42,22 +43,16 @@ def link_embeddings(
     )
     point = F.struct(vector.alias("vector"), F.xxhash64("label", F.size(vector)).alias("scope"))
     halves = [F.xxhash64(F.lit(half), "point").alias(half) for half in ("low", "high")]
+    given = embeddings.where(F.isnotnull("vec_id")).select(
+        F.col("vec_id").cast("long"), F.when(is_usable, point).alias("point")
+    )
     stored = store(
-        embeddings.where(F.isnotnull("vec_id"))
-        .select(F.col("vec_id").cast("long"), F.when(is_usable, point).alias("point"))
-        .groupBy("vec_id")
-        .agg(F.min("point").alias("point"))
-        .withColumn("digest", F.when(F.isnotnull("point"), F.struct(*halves))),
+        _one_per_id(given).withColumn("digest", F.when(F.isnotnull("point"), F.struct(*halves))),
         usable=F.count("point"),
     )
     rows = stored.rows
 
-    distinct = (
-        rows.dropna()
-        .groupBy("digest")
-        .agg(F.min("vec_id"), F.count("*"), F.min("point"))
-        .toDF("digest", KEY, "copies", "point")
-    )
+    distinct = _distinct_points(rows.dropna())
     tuning = {"vectors": stored.figures["usable"], "cosine": threshold, "miss_rate": miss_rate}
     probe = functools.partial(_probes, **tuning)
     points = materialize(add_columns(distinct, probe, "probes array<long>", source="point"))
@@ -78,8 +73,9 @@ def link_embeddings(
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("least", KEY).alias("component_id"),
         )
+        .where("n_links > 0")
     )
-    labelled = Lookup(classes).attach(rows.drop("point"), F.col("digest"))
+    labelled = Lookup(classes, selective=True).attach(rows.drop("point"), F.col("digest"))
     component = F.coalesce("component_id", "vec_id")
     return labelled.select(
         "vec_id",
@@ -89,6 +85,32 @@ def link_embeddings(
     )
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """The least ``point`` of each ``vec_id``. Only the rows of repeated ids are regrouped."""
+    counted = rows.groupBy(F.col("vec_id").alias(KEY)).count()
+    repeated = Lookup(counted.where("count > 1").select(KEY), selective=True)
+    if repeated.is_empty:
+        return rows
+    least = repeated.matching(rows, F.col("vec_id")).groupBy("vec_id").agg(F.min("point"))
+    return repeated.not_matching(rows, F.col("vec_id")).union(least)
+
+
+def _distinct_points(rows: DataFrame) -> DataFrame:
+    """The row with the least id (``KEY``) for each ``digest``, and its number of ``copies``."""
+    copied = (
+        rows.groupBy(F.col("digest").alias(KEY))
+        .agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    return (
+        Lookup(copied, selective=True)
+        .attach(rows, F.col("digest"))
+        .where(F.isnull("least") | (F.col("least") == F.col("vec_id")))
+        .select("digest", F.col("vec_id").alias(KEY), "copies", "point")
+        .fillna({"copies": 1})
+    )
+
+
 def _probes(points: pa.StructArray, **tuning) -> Columns:
     """Each point's buckets, table after table. Points of different scopes share none."""
     vectors, scopes = points.field("vector"), mix(points.field("scope").to_numpy())
@@ -113,16 +135,26 @@ def _tiles(points: DataFrame, side: int) -> DataFrame:
         .where("is_home AND visitors > 1")
         .select(KEY, F.ceil(F.col("visitors") / side).alias("blocks"))
     )
-    useful = Lookup(busy, selective=True).attach(visits, F.col("bucket"), "inner")
-    blocked = useful.select(
+    useful = (
+        Lookup(busy, selective=True)
+        .attach(visits, F.col("bucket"), "inner")
+        .groupBy(F.col("id").alias(KEY))
+        .agg(F.collect_list(F.struct("bucket", "slot", "blocks")).alias("visits"))
+    )
+    visitors = (
+        Lookup(useful, selective=True)
+        .attach(points.withColumnRenamed(KEY, "id").drop("digest"), F.col("id"), "inner")
+        .select("id", "copies", "point.vector", "probes", F.inline("visits"))
+    )
+    blocked = visitors.select(
         "*",
         F.pmod(F.xxhash64("id"), "blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing"),
     )
-    member = F.struct("id", "slot", "block", "facing", "copies", "point.vector", "probes")
+    earlier = F.slice("probes", 1, F.col("slot") - F.col("slot") % PROBES).alias("earlier_probes")
+    member = F.struct("id", "slot", "block", "facing", "copies", "vector", earlier)
     return (
-        blocked.join(points.withColumnRenamed(KEY, "id"), "id")
-        .groupBy("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
+        blocked.groupBy("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
         .agg(F.collect_list(member).alias("members"))
         .select("members")
     )
@@ -139,14 +171,14 @@ def _link_tiles(tiles: pa.RecordBatch, threshold: float) -> Columns:
         tile = slice(start, start + size)
         vectors, probes = (
             members.field(name)[tile].flatten().to_numpy().reshape(size, -1)
-            for name in ("vector", "probes")
+            for name in ("vector", "earlier_probes")
         )
         units = unit_rows(vectors)
         # A pair meets where the point with the lower id probes the other's own bucket.
         meets = (ids[tile, None] < ids[tile]) & (facing[tile, None] == block[tile])
         a, b = np.nonzero(meets & (slot[tile] % PROBES == 0) & (units @ units.T >= threshold))
         # It counts only in the first table in which it meets.
-        for own in range(0, slot[start] - PROBES + 1, PROBES):
+        for own in range(0, probes.shape[1], PROBES):
             if len(a):
                 is_new = (probes[a, own : own + PROBES] != probes[b, own, None]).all(axis=1)
                 a, b = a[is_new], b[is_new]

@@ -65,3 +65,10 @@ def test_odd_vectors_link_with_nothing(spark):
     expected += [(100, 1, 100, True), (101, 1, 100, False)]
     assert bag(link_embeddings(embeddings)) == bag(expected)
     assert link_embeddings(embeddings.limit(0)).isEmpty()
+
+
+def test_the_least_usable_vector_of_a_repeated_id_counts(spark, no_broadcast):
+    rows = [(1, None, 0), (1, [5.0, 0.0], 0), *[(1, [0.0, 1.0], 0)] * 30]
+    rows += [(2, [0.0, 1.0], 0), (3, [0.01, 1.0], 0), (4, [5.0, 0.0], 0)]
+    expected = [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
+    assert bag(link_embeddings(spark.createDataFrame(rows, EMBEDDINGS))) == bag(expected)
