@@ -10,6 +10,7 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from scrubwell.learning import consolidation
 from scrubwell.learning.anomalies import find_placeholders, score_reports
 from scrubwell.learning.consolidation import consolidate, match_reports, merge_events
 from scrubwell.learning.head_counts import estimate_totals
@@ -242,6 +243,65 @@ def test_retellings_are_found_past_other_reports_and_without_a_date(spark, mediu
     assert bag(events.select("total_laid_off", "report_count")) == bag([(203, 2), (3000, 2)])
 
 
+def test_a_retelling_is_found_past_an_unrelated_report_of_like_size(spark, medium_dir):
+    rows = [
+        Report(total_laid_off=203),
+        Report(total_laid_off=210, percentage_laid_off="0.5", date="3/7/2023"),
+        Report(total_laid_off=200, percentage_laid_off=None, date="3/8/2023"),
+    ]
+    schema = read_dataset(spark, medium_dir, "suspect_reviews").schema
+    # Verdicts made up for the test: only the first and the last report tell of one event.
+    verdicts = [(rows[0], rows[2], True), (rows[0], rows[1], False), (rows[1], rows[2], False)]
+    reviews = spark.createDataFrame([(n, *it) for n, it in enumerate(verdicts * 20)], schema)
+    aliases = read_dataset(spark, medium_dir, "company_aliases").limit(0)
+    events = consolidate(reports(spark, rows), reviews, aliases)
+    assert bag(events.select("total_laid_off", "report_count")) == bag([(203, 2), (210, 1)])
+
+
+def test_like_figures_at_two_sites_of_a_busy_company_are_a_coincidence(spark, medium_dir):
+    rows = [
+        Report(location=f"Town {n}", total_laid_off=200 + n, date=f"3/{n % 28 + 1}/2023")
+        for n in range(150)
+    ]
+    rows = [row._replace(percentage_laid_off=None) for row in rows]
+    reviews = read_dataset(spark, medium_dir, "suspect_reviews")
+    aliases = read_dataset(spark, medium_dir, "company_aliases").limit(0)
+    assert consolidate(reports(spark, rows), reviews, aliases).count() == len(rows)
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.2])
+def test_the_matches_are_those_of_scoring_every_pair(spark, medium_dir, monkeypatch, threshold):
+    chance = random.Random(0)
+    days = [f"{month}/{day}/2023" for month in (3, 4, 9) for day in range(1, 29)]
+    rows = [
+        Report(
+            company=company,
+            location=chance.choice([None, "Austin", "Austin", f"Town {chance.randrange(40)}"]),
+            industry=chance.choice([None, "Retail"]),
+            total_laid_off=chance.choice([None, 200, *chance.sample(range(100, 400), 2)]),
+            percentage_laid_off=chance.choice([None, "0.1", "0.11", "0.14", "0.5"]),
+            date=chance.choice(days + [None] * 8),
+            stage=chance.choice([None, "Seed"]),
+        )
+        for company in ["Acme"] * 500 + ["Birch"] * 150 + ["Cedar"] * 40
+    ]
+    rows += [row._replace(country=text) for row in rows[::25] for text in ("Peru.", "Peru..")]
+    reviews = read_dataset(spark, medium_dir, "suspect_reviews")
+    aliases = read_dataset(spark, medium_dir, "company_aliases").limit(0)
+    best_matches, links = consolidation._best_matches, []
+
+    def on_all_pairs_too(tellings, pairs, *settings):
+        ids = tellings.select("id")
+        every = ids.toDF("first").crossJoin(ids.toDF("second")).where("first < second")
+        links.extend(best_matches(tellings, it, *settings) for it in (pairs, every))
+        return links[0]
+
+    monkeypatch.setattr(consolidation, "_best_matches", on_all_pairs_too)
+    match_reports(reports(spark, rows), reviews, aliases, threshold)
+    found, expected = map(bag, links)
+    assert found == expected and len(expected) > 100
+
+
 def test_consolidation_finds_nearly_all_held_out_pairs_that_the_model_accepts(spark, medium_dir):
     tables = ("layoffs", "suspect_reviews", "company_aliases")
     df, reviews, aliases = (read_dataset(spark, medium_dir, name) for name in tables)
