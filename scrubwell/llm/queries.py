@@ -86,9 +86,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List where each document holds credentials, with counts and a digest of the basic kinds."""
+    """List where each document holds credentials, with counts and a digest of the basic kinds.
+
+    A span of a basic kind covers its whole match, so that of an assignment begins at the name.
+    """
     docs = _documents(spark, data_dir)
     order = F.array_position(F.lit([rule.kind for rule in DEFAULT_RULES]), F.col("kind"))
+    is_base = order <= len(BASE_RULES)
     span = F.struct("start", order, F.concat_ws(":", "kind", "start", "end").alias("label"))
 
     def listed(spans: Column) -> Column:
@@ -97,10 +101,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = {f"n_{rule.kind}": F.count_if(F.col("kind") == rule.kind) for rule in BASE_RULES}
     found = (
         find_secrets(docs)
+        .withColumn("start", F.when(is_base, F.col("match_start")).otherwise(F.col("start")))
         .groupBy("document")
         .agg(
             *[count.alias(name) for name, count in counts.items()],
-            listed(F.when(order <= len(BASE_RULES), span)).alias("base"),
+            listed(F.when(is_base, span)).alias("base"),
             listed(span).alias("spans"),
         )
     )

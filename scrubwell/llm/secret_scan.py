@@ -11,7 +11,7 @@ from scrubwell.llm.steps import merge_spans, staged, with_spans
 from scrubwell.llm.trigram_index import ANY_TEXT, candidates, postings, trigram_query
 from scrubwell.operators.lookup import KEY, Lookup
 
-_MATCHES = "array<struct<kind: string, number: int, advance: int, length: int, counts: boolean>>"
+_MATCH = "kind: string, number: int, advance: int, matched: int, length: int, counts: boolean"
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     Positions count code points from 0, and the end is exclusive. Secrets of different kinds may
     overlap. A rule is tried only on the candidates that the index gives for it, or on every text
     if it has no mandatory trigram. Null and empty texts have no secrets; repeated rows count once.
+    The whole match, such as a name with the value assigned to it, begins at ``match_start``.
     """
     if len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("every rule needs a kind of its own")
@@ -91,7 +92,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
         .distinct()
         .withColumn("end", end.cast("int"))
         .where("counts")
-        .select("document", "kind", (F.col("end") - F.col("length")).alias("start"), "end")
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("matched"))
+        .select("document", "kind", "start", "end", "match_start")
     )
 
 
@@ -114,7 +117,7 @@ def redact_secrets(
 def _matches(texts: DataFrame, conditions: dict[Rule, Column]) -> DataFrame:
     """The matches of each rule in the texts for which its condition holds."""
     found = [F.when(condition, _measured(rule)) for rule, condition in conditions.items()]
-    by_rule = F.explode(F.array(*found).cast(f"array<{_MATCHES}>")).alias("matches")
+    by_rule = F.explode(F.array(*found).cast(f"array<array<struct<{_MATCH}>>>")).alias("matches")
     return texts.select("document", by_rule).select("document", F.inline("matches"))
 
 
@@ -132,6 +135,7 @@ def _measured(rule: Rule) -> Column:
             F.lit(rule.kind).alias("kind"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            F.length(part["match"]).alias("matched"),
             F.length(part["secret"]).alias("length"),
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         ),

@@ -92,7 +92,7 @@ def test_overlapping_secrets_get_one_mask_and_other_text_stays(spark):
 def test_the_query_lists_spans_by_start_and_then_by_kind(spark, tmp_path):
     texts = [f"ghp_{'x' * 36} {ACCESS} token={HEX}", None]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    base = "access:41:61,assign:68:100,hex:68:100"
+    base = "access:41:61,assign:62:100,hex:68:100"
     assert bag(document_secrets(spark, str(tmp_path))) == bag(
         [
             (0, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"github_token:0:40,{base}"),
@@ -101,6 +101,15 @@ def test_the_query_lists_spans_by_start_and_then_by_kind(spark, tmp_path):
     )
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    texts = ["😀 Api_Key' = 'abcdef' token=short secret:ghijkl"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    base = "assign:2:20,assign:34:47"
+    assert bag(document_secrets(spark, str(tmp_path))) == bag(
+        [(0, 2, 0, 0, hashlib.sha256(base.encode()).hexdigest(), base)]
+    )
+
+
 def test_a_rule_that_matches_empty_text_is_refused():
     with pytest.raises(ValueError, match="empty"):
         Rule("anything", "a*")
