@@ -24,6 +24,8 @@ _BLOCK_BYTES = 2**21
 _BLOCKS_PER_BUCKET = 4
 # A bucket holds about a million shingles, which the low six bytes of a fingerprint tell apart.
 _SENT_BYTES = 6
+# A shingle is boilerplate, and loses weight, once it is in more than one of so many documents.
+_RARE_ONE_IN = 100
 
 
 def shingle_vectors(
@@ -36,6 +38,9 @@ def shingle_vectors(
     floats, both packed. The shingles that no other document has are lumped into one feature,
     which changes no weighted Jaccard similarity. ``total`` is the whole weight and ``shared`` that
     of the other shingles; documents with less than the share ``min_shared`` in those are left out.
+
+    ``df`` counts as at least a hundredth of the documents. Otherwise the text that many near copies
+    share would weigh less than their edits, the more so the larger the group and the corpus.
     """
     ship_library(docs.sparkSession)
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), "text")
@@ -95,7 +100,8 @@ class _Block:
     ) -> pa.Table:
         per_document = functools.partial(np.bincount, minlength=len(self.docs))
         frequency = frequencies[self.shingle].astype(np.float64)
-        weight = (1 + np.log(self.term_counts)) * np.log1p(documents / frequency) ** idf_power
+        rarity = np.log1p(documents / np.maximum(frequency, documents // _RARE_ONE_IN))
+        weight = (1 + np.log(self.term_counts)) * rarity**idf_power
         is_own = frequency == 1
         shared = per_document(self.owner, weight * ~is_own).astype(np.float64)
         own = per_document(self.owner, weight * is_own)

@@ -70,9 +70,9 @@ def near_duplicate_classes(
     """One row per ``doc_id`` with its ``class_id``, the least id of its class, which is ``kept``.
 
     Documents are linked, also through others, if their similarity reaches ``threshold``. The
-    default bands miss one in 20,000 pairs at 0.8 and fewer above. An ``idf_power`` of 1 gives the
-    textbook weights; the default damps them, because the shingles of a much-copied text are
-    frequent too, and its near copies would look less alike the more of them there are.
+    default bands miss one in 20,000 pairs at 0.8 and fewer above. Near copies look equally alike in
+    any group of up to a hundredth of the documents. Text that is commoner still weighs less, as
+    boilerplate; the default ``idf_power`` damps that, since it may also be a much-copied document.
 
     A null text or one without words is a class of its own. Rows without an id are left out, and
     rows that repeat an id are taken for repeats of one document.

@@ -92,3 +92,16 @@ def test_a_large_group_and_very_long_texts_are_judged_whole(spark, no_broadcast)
     texts += [edited(prose("hot", 300), n % 2, n) for n in range(600)]
     classes = near_duplicate_classes(documents(spark, texts)).collect()
     assert Counter(row.class_id for row in classes) == {0: 2, 2: 1, 3: 600}
+
+
+def test_near_copies_are_found_in_a_large_group_as_in_a_small_one(spark):
+    texts = []
+    for name, size in (("few", 2), ("many", 100)):
+        words = [f"{name}{place}" for place in range(54)]
+        texts.append(" ".join(words))
+        for n in range(1, size):
+            at = 10 + n % 34
+            texts.append(" ".join([*words[:at], f"edit{n}", *words[at + 1 :]]))
+    others = [f"unrelated{n}" for n in range(10_000)]
+    classes = near_duplicate_classes(documents(spark, texts + others)).collect()
+    assert Counter(row.class_id for row in classes if not row.kept) == {0: 1, 2: 99}
