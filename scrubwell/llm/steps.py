@@ -3,17 +3,15 @@
 import contextvars
 import functools
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubwell.operators.graph import connected_components
 from scrubwell.operators.lookup import KEY, Lookup
-from scrubwell.sources.scratch import materialize, scratch_scope
+from scrubwell.sources.scratch import freeing_shuffles, materialize, scratch_scope
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SIZE_OF_EMPTY_TEXT = 256
 
 
@@ -27,24 +25,12 @@ def staged(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @functools.wraps(operator)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         outside = contextvars.copy_context()
-        with scratch_scope(rows.sparkSession), _freeing_shuffles(rows.sparkSession):
+        with scratch_scope(rows.sparkSession), freeing_shuffles(rows.sparkSession):
             return outside.run(materialize, operator(rows, *arguments, **options))
 
     return run
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    was_off = spark.conf.get(_FREE_SHUFFLES) != "true"
-    if was_off:
-        spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        if was_off:
-            spark.conf.set(_FREE_SHUFFLES, "false")
-
-
 def count_blocks(docs: DataFrame, block_bytes: int) -> tuple[int, int]:
     """The number of documents, and of blocks of about ``block_bytes`` that their texts fill."""
     count, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()

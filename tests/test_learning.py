@@ -367,3 +367,21 @@ def test_consolidation_accounts_for_every_odd_row_whatever_the_layout(spark, odd
     assert sum(event.report_count for event in events) == df.count()
     assert len({event.event_id for event in events}) == len(events)
     assert bag(consolidate(df.repartition(5), reviews, aliases)) == bag(events)
+
+
+def test_sites_of_a_company_too_busy_to_match_are_not_paired(spark, medium_dir, monkeypatch):
+    rows = [Report(location=f"Town {n}", date=f"3/{n % 28 + 1}/2023") for n in range(1500)]
+    schema = read_dataset(spark, medium_dir, "suspect_reviews").schema
+    # Verdicts made up for the test: on one day, another town can still be the same event.
+    verdicts = [(rows[0], rows[28], True), (rows[0], rows[20], False)]
+    reviews = spark.createDataFrame([(n, *it) for n, it in enumerate(verdicts * 20)], schema)
+    aliases = read_dataset(spark, medium_dir, "company_aliases").limit(0)
+    best_matches, counts = consolidation._best_matches, []
+
+    def counting(tellings, pairs, *settings):
+        counts.append(pairs.count())
+        return best_matches(tellings, pairs, *settings)
+
+    monkeypatch.setattr(consolidation, "_best_matches", counting)
+    assert consolidate(reports(spark, rows), reviews, aliases).count() == len(rows)
+    assert counts == [0]
