@@ -1,14 +1,24 @@
 """Which columns determine which, and the rows that break such a rule."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubwell.functions.compare import value_key
 from scrubwell.functions.text import abbreviates, core
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.lookup import KEY, Lookup, hot_keys
 from scrubwell.operators.profile import commonest
+from scrubwell.session import shuffle_partitions
 from scrubwell.sources.scratch import materialize
 
+# With more values than this in a column, counting ahead of the shuffle saves next to nothing.
+_MANY_VALUES = 50_000
+_ROWS_PER_TASK = 200_000
+_COUNTS = ("key_at", "value_at", "key", "value", "count")
+_REVERSED = ("value_at AS key_at", "key_at AS value_at", "value AS key", "key AS value", "count")
+
 
 def profile_dependencies(df: DataFrame) -> DataFrame:
     """For each ``key_column`` and other ``value_column``, how well the one decides the other.
@@ -18,24 +28,8 @@ def profile_dependencies(df: DataFrame) -> DataFrame:
     ``dissenting_rows`` lack their key's commonest. Rows with a missing value are ``fillable_rows``
     if their key has exactly one, and ``doubtful_rows`` if it has more.
     """
-    cells = F.array(*[value_key(df, name).cast("string") for name in df.columns]).alias("cells")
     pair = ["key_at", "value_at"]
-    stated = F.when(F.col("value") != "", F.col("count"))
-    per_key = (
-        materialize(df.select(cells).distinct())
-        .select("cells", F.posexplode("cells").alias("key_at", "key"))
-        .select("key_at", "key", F.posexplode("cells").alias("value_at", "value"))
-        .where("key IS NOT NULL AND key_at != value_at")
-        .groupBy(*pair, "key", "value")
-        .count()
-        .groupBy(*pair, "key")
-        .agg(
-            F.count(stated).alias("kinds"),
-            F.sum(stated).alias("stated"),
-            F.max(stated).alias("agreeing"),
-            F.sum("count").alias("rows"),
-        )
-    )
+    per_key = _keys_of_all_pairs(df)
     kinds, missing = F.col("kinds"), F.col("rows") - F.col("stated")
     figures = {
         "stated_keys": F.count_if(kinds > 0),
@@ -58,6 +52,63 @@ def profile_dependencies(df: DataFrame) -> DataFrame:
     )
 
 
+def _keys_of_all_pairs(df: DataFrame) -> DataFrame:
+    """``_per_key`` for every ordered pair of columns. One count serves both orders of a pair.
+
+    A column of many values has the rows dealt out by it once, after which its pairs with all other
+    columns are counted in place. Its hot values, and the other columns, are counted pair by pair
+    ahead of the shuffle, so that a task holds the counts of only one pair at a time.
+    """
+    keys = [value_key(df, name).cast("string") for name in df.columns]
+    cells = materialize(df.select(*keys).toDF(*map(_cell, range(len(keys)))).distinct())
+    rows, *values = cells.agg(F.count("*"), *map(F.approx_count_distinct, cells.columns)).first()
+    tasks = max(shuffle_partitions(df.sparkSession), rows // _ROWS_PER_TASK)
+    both_ways = F.array(F.struct(*_COUNTS), F.struct(*map(F.expr, _REVERSED)))
+
+    finished, scattered = [], [_pair_counts(cells, 0, [0]).limit(0)]
+    others = sorted(range(len(keys)), key=values.__getitem__)
+    while len(others) > 1:
+        at = others.pop()
+        if values[at] <= _MANY_VALUES:
+            counts = [_pair_counts(cells, at, [other]) for other in others]
+        else:
+            is_hot = hot_keys(cells, _cell(at), _MANY_VALUES)
+            ordinary = cells if is_hot is None else cells.where(~is_hot)
+            dealt = _pair_counts(ordinary.repartition(tasks, _cell(at)), at, others)
+            finished.append(_per_key(dealt))
+            scattered.append(dealt.selectExpr(*_REVERSED))
+            counts = [] if is_hot is None else [_pair_counts(cells.where(is_hot), at, others)]
+        scattered += [it.select(F.inline(both_ways)) for it in counts]
+    return reduce(DataFrame.union, finished, _per_key(reduce(DataFrame.union, scattered)))
+
+
+def _cell(at: int) -> str:
+    return f"cell_{at}"
+
+
+def _pair_counts(cells: DataFrame, key_at: int, others: Sequence[int]) -> DataFrame:
+    """How often each ``key`` of one column stands beside each ``value`` of the ``others``."""
+    values = [F.expr(f"struct({at} AS value_at, {_cell(at)} AS value)") for at in others]
+    return (
+        cells.select(F.col(_cell(key_at)).alias("key"), F.inline(F.array(*values)))
+        .groupBy("key", "value_at", "value")
+        .count()
+        .withColumn("key_at", F.lit(key_at))
+        .select(*_COUNTS)
+    )
+
+
+def _per_key(counts: DataFrame) -> DataFrame:
+    """Each key's ``rows``, and the ``kinds``, sum and most of its stated values; null has none."""
+    stated = F.when(F.isnotnull("key") & (F.col("value") != ""), F.col("count"))
+    return counts.groupBy("key_at", "value_at", "key").agg(
+        F.count(stated).alias("kinds"),
+        F.sum(stated).alias("stated"),
+        F.max(stated).alias("agreeing"),
+        F.sum("count").alias("rows"),
+    )
+
+
 def dependency_violations(
     df: DataFrame, determinant: str, dependent: str, least_share: float = 0.8
 ) -> DataFrame:
