@@ -39,6 +39,12 @@ def test_an_edit_anywhere_in_a_long_name_is_found(spark, length):
     assert_finds_all_pairs(spark, names)
 
 
+def test_only_signatures_of_several_names_reach_the_joins(spark):
+    names = similarity.by_hash(names_of(spark, ["birch", "birth", "cedar", "cedars", "willow"]))
+    shortened, whole = similarity._shared_signatures(names.entries)
+    assert (sorted(column(shortened, "position")), whole.count()) == ([4, 4, 6], 1)
+
+
 def test_clusters_follow_chains_and_take_the_commonest_name(spark, either_join):
     chance = random.Random(1)
     names = ["".join(chance.choices("abcde", k=chance.randint(4, 5))) for _ in range(250)]
