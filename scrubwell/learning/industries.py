@@ -26,9 +26,8 @@ _DETAILS = ("location", "stage", "country")
 def predict_industries(reports: DataFrame) -> Predictions:
     """Per company: its ``known_label``, a ``predicted_label`` and the ``confidence`` in that."""
     known = F.col("known_label")
-    companies = materialize(_companies(reports))
-    labels = Lookup(companies.select(KEY, known))
-    clues = materialize(labels.attach(_clues(reports), F.col(KEY)).withColumnRenamed(KEY, "id"))
+    companies = materialize(_companies(reports).withColumn("id", F.monotonically_increasing_id()))
+    clues = _clues(reports, companies)
     labelled = clues.where(known.isNotNull())
     model = two_commonest(labelled.groupBy(F.col("clue").alias(KEY), known.alias("value")).count())
 
@@ -45,7 +44,7 @@ def predict_industries(reports: DataFrame) -> Predictions:
         .agg(best["label"].alias("predicted_label"), (1 - best["doubt"]).alias("confidence"))
     )
     predicted = store(
-        companies.withColumnRenamed(KEY, "id").join(choices, "id").drop("id"),
+        companies.drop(KEY).join(choices, "id").drop("id"),
         cases=F.count(known),
         right=F.count_if(known == F.col("predicted_label")),
     )
@@ -69,16 +68,23 @@ def _companies(reports: DataFrame) -> DataFrame:
     )
 
 
-def _clues(reports: DataFrame) -> DataFrame:
-    """Each company's distinct clues: from its name, and every detail of any of its reports."""
-    name = F.col("company")
+def _clues(reports: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each company's distinct clues: from its name, and every detail of any of its reports.
+
+    All spellings of a company have the same clues in their name, so those need no shuffle.
+    """
+    name, own = F.col("company"), ("id", "known_label")
     parts = F.regexp_extract_all(fold(name), F.lit(rf"(?=(\p{{L}}{{{_PART_LENGTH}}}))"), 1)
-    clues = F.concat(
+    in_name = F.concat(
         F.array(F.lit("any company")),
         F.transform(words(name), lambda word: F.concat(F.lit("word "), word)),
         F.transform(parts, lambda part: F.concat(F.lit("part "), part)),
-        F.array(*[F.concat_ws(" ", F.lit(detail), core(F.col(detail))) for detail in _DETAILS]),
     )
-    described = reports.where(name.isNotNull()).select(name, *_DETAILS).distinct()
-    keyed = described.withColumn(KEY, fold(name))
-    return keyed.select(KEY, F.explode(clues).alias("clue")).distinct()
+    details = F.array(*[F.concat_ws(" ", F.lit(it), core(F.col(it))) for it in _DETAILS])
+    described = materialize(reports.where(name.isNotNull()).select(name, *_DETAILS).distinct())
+    detailed = Lookup(companies.select(KEY, *own)).attach(described, fold(name))
+    return materialize(
+        companies.select(*own, F.explode(F.array_distinct(in_name)).alias("clue")).union(
+            detailed.select(*own, F.explode(details)).distinct()
+        )
+    )
