@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from scrubwell.functions.compare import Comparison, hashes_alike, row_key, sortable_columns
 from scrubwell.functions.text import fold
-from scrubwell.operators.lookup import hot_keys
+from scrubwell.operators.lookup import Touched, hot_keys
 from scrubwell.operators.ordering import expand_range, weight_before
+from scrubwell.sources.scratch import materialize
 
 _GROUP = ("_hash", "_match")
 # A group is worth splitting from about 10,000 rows on, which a hundredth of the table reveals.
@@ -27,6 +28,24 @@ def _with_group(df: DataFrame, keys: Sequence[str], compare: Comparison) -> Data
     return keyed.withColumn("_hash", hashed)
 
 
+def _screened(
+    df: DataFrame, keys: Sequence[str], compare: Comparison
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that certainly have no duplicate, and all others with their ``_GROUP``.
+
+    Whole rows are told apart by shuffling only their hashes. A collision merely sends a row on to
+    the exact comparison. Partial keys are expected to repeat, so all of their rows go on.
+    """
+    grouped = _with_group(df, keys, compare)
+    if set(keys) != set(df.columns) or not hashes_alike(grouped, "_match"):
+        return df.limit(0), grouped
+    repeats = grouped.groupBy("_hash").count().where(F.col("count") > 1)
+    repeated = Touched(repeats, F.col("_hash"))
+    hashed = grouped.drop("_match")
+    suspects = repeated.inside(hashed).withColumn("_match", row_key(df, keys, compare))
+    return repeated.outside(hashed).select(*df.columns), suspects
+
+
 def _full_order(df: DataFrame, order_by: Sequence[Column]) -> list[Column]:
     return [*order_by, *[F.col(name).asc_nulls_first() for name in sortable_columns(df)]]
 
@@ -41,17 +60,19 @@ def remove_duplicates(
     """Keep the first ``keep`` rows of each group equal in ``keys`` (default: all columns).
 
     Spark applies the limit inside every map task too, so a group sends at most ``keep`` rows
-    per task into the one shuffle.
+    per task into the one shuffle. Whole rows without a duplicate are neither sorted nor shuffled:
+    a first pass, made at once, finds them, so ``df`` must give the same rows whenever it is read.
     """
     keys = keys or df.columns
     if keep < 1:
         raise ValueError("keep must be at least 1")
+    is_kept = F.col("_number") <= keep
     if keep > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = number_rows(df, keys, order_by, "_number", compare)
-    else:
-        group = Window.partitionBy(*_GROUP).orderBy(*_full_order(df, order_by))
-        numbered = _with_group(df, keys, compare).withColumn("_number", F.row_number().over(group))
-    return numbered.where(F.col("_number") <= keep).select(*df.columns)
+        return number_rows(df, keys, order_by, "_number", compare).where(is_kept).drop("_number")
+    lone, suspects = _screened(df, keys, compare)
+    group = Window.partitionBy(*_GROUP).orderBy(*_full_order(df, order_by))
+    numbered = suspects.withColumn("_number", F.row_number().over(group))
+    return lone.union(numbered.where(is_kept).select(*df.columns))
 
 
 def number_rows(
@@ -127,18 +148,20 @@ def find_key_duplicates(
 
 def count_copies(df: DataFrame, compare: Comparison = fold) -> DataFrame:
     """The least row of each group of equal rows, and the group's size ``copies``."""
+    lone, suspects = _screened(df, df.columns, compare)
     return (
-        _with_group(df, df.columns, compare)
-        .groupBy(*_GROUP)
+        suspects.groupBy(*_GROUP)
         .agg(F.min(F.struct(*df.columns)).alias("least"), F.count("*").alias("copies"))
         .select("least.*", "copies")
+        .union(lone.select("*", F.lit(1)))
     )
 
 
 def count_duplicates(df: DataFrame, compare: Comparison = fold) -> DataFrame:
     """One row and column: how many rows repeat another."""
-    sizes = df.groupBy(row_key(df, df.columns, compare).alias("_match")).count()
-    return sizes.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("duplicates"))
+    _, suspects = _screened(df, df.columns, compare)
+    surplus = F.coalesce(F.sum(F.col("count") - 1), F.lit(0))
+    return materialize(suspects.groupBy("_match").count().agg(surplus.alias("duplicates")))
 
 
 def review_suspects(df: DataFrame, keys: Sequence[str], compare: Comparison = fold) -> DataFrame:

@@ -69,6 +69,14 @@ def test_keeping_several_rows_per_key(spark, limit_in_map_tasks):
         assert sorted(column(kept, "id")) == [6, 7, 8, 9]
 
 
+@pytest.mark.parametrize("operator", [duplicates.remove_duplicates, duplicates.count_copies])
+def test_rows_without_a_duplicate_stay_in_their_task(spark, many_tasks, operator):
+    df = spark.range(0, 1010, 1, 1).select((F.col("id") % 1000).alias("value"))
+    kept = operator(df).select("value", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.value for row in kept) == list(range(1000))
+    assert len({row.task for row in kept if row.value >= 10}) == 1
+
+
 def test_the_comparison_decides_what_a_duplicate_is(spark):
     df = texts(spark, ["Maß", "maß", "mass"])
     assert duplicates.remove_duplicates(df, compare=exact).count() == 3
