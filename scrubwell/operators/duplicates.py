@@ -6,14 +6,16 @@ large group before the shuffle, so the copies of one row never pile up in one ta
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import Comparison, hashes_alike, row_key, sortable_columns
+from scrubwell.functions.compare import Comparison, hashes_alike, is_text, row_key, sortable_columns
 from scrubwell.functions.text import fold
-from scrubwell.operators.lookup import Touched, hot_keys
+from scrubwell.operators.lookup import KEY, Lookup, Touched, hot_keys
 from scrubwell.operators.ordering import expand_range, weight_before
+from scrubwell.session import run_together
 from scrubwell.sources.scratch import materialize
 
 _GROUP = ("_hash", "_match")
@@ -36,16 +38,40 @@ def _screened(
     Whole rows are told apart by shuffling only their hashes. A collision merely sends a row on to
     the exact comparison. Partial keys are expected to repeat, so all of their rows go on.
     """
+    if set(keys) != set(df.columns) or not all(hashes_alike(df, name) for name in keys):
+        return df.limit(0), _with_group(df, keys, compare)
     grouped = _with_group(df, keys, compare)
-    if set(keys) != set(df.columns) or not hashes_alike(grouped, "_match"):
-        return df.limit(0), grouped
-    repeats = grouped.groupBy("_hash").count().where(F.col("count") > 1)
-    repeated = Touched(repeats, F.col("_hash"))
-    hashed = grouped.drop("_match")
+    is_hashed = hashes_alike(grouped, "_match")
+    hashed = grouped.drop("_match") if is_hashed else _with_collated_hash(df, compare)
+    repeated = Touched(hashed.groupBy("_hash").count().where(F.col("count") > 1), F.col("_hash"))
     suspects = repeated.inside(hashed).withColumn("_match", row_key(df, keys, compare))
     return repeated.outside(hashed).select(*df.columns), suspects
 
 
+def _with_collated_hash(df: DataFrame, compare: Comparison) -> DataFrame:
+    """Store the rows with a ``_hash`` that those equal under a collation share.
+
+    Each text is hashed by its commonest equal spelling, so the costly comparison is applied to a
+    column's distinct values rather than to all rows.
+    """
+
+    def respellings(name: str) -> Lookup:
+        equal = Window.partitionBy(compare(F.col(KEY))).orderBy(F.desc("count"), KEY)
+        counts = df.groupBy(F.col(name).alias(KEY)).count()
+        spellings = counts.select(KEY, F.first(KEY).over(equal).alias("_usual"))
+        return Lookup(spellings.where(F.col(KEY) != F.col("_usual")), selective=True)
+
+    texts = [name for name in df.columns if is_text(df, name)]
+    lookups = run_together(df.sparkSession, *[partial(respellings, name) for name in texts])
+    hashed = df.withColumn("_hash", F.xxhash64(F.lit(0), *df.drop(*texts).columns))
+    for name, lookup in sorted(zip(texts, lookups), key=lambda it: not it[1].is_small):
+        extended = F.xxhash64("_hash", F.coalesce("_usual", name))
+        hashed = lookup.attach(hashed, F.col(name)).withColumn("_hash", extended).drop("_usual")
+        if not lookup.is_small:
+            hashed = materialize(hashed)
+    return materialize(hashed) if all(lookup.is_small for lookup in lookups) else hashed
+
+
 def _full_order(df: DataFrame, order_by: Sequence[Column]) -> list[Column]:
     return [*order_by, *[F.col(name).asc_nulls_first() for name in sortable_columns(df)]]
 

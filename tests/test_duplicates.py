@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scrubwell.functions.compare import collated, exact
 from scrubwell.operators import duplicates, ordering
 from scrubwell.queries import inspection, profiles
+from scrubwell.sources.scratch import materialize
 from tests.support import (
     bag,
     column,
@@ -85,6 +86,17 @@ def test_the_comparison_decides_what_a_duplicate_is(spark):
     assert (column(collapsed, "value"), collapsed.schema) == (["Maß"], df.schema)
 
 
+def test_collated_rows_without_a_duplicate_stay_in_their_task(spark, many_tasks, either_join):
+    lone = [(f"Firm {n}", "Łódź") for n in range(200)]
+    equal = [("Straße", "Łódź"), ("STRASSE", "lodz"), ("strasse", "Łódź"), (None, ""), (None, "")]
+    df = materialize(spark.createDataFrame(lone + equal, "name string, town string").coalesce(1))
+    kept = duplicates.remove_duplicates(df, compare=collated("UNICODE_CI_AI"))
+    rows = kept.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in rows) == bag([*lone, ("STRASSE", "lodz"), (None, "")])
+    [task] = {row.task for row in rows if row[:2] in lone}
+    assert sum(row.task == task for row in rows) == len(lone)
+
+
 def test_columns_of_any_type_pass_through(spark):
     rows = [("a", 1.5, {"x": 1}, [1]), ("A", 1.5, {"y": 2}, [2])]
     df = spark.createDataFrame(rows, "k string, d double, m map<string, int>, l array<int>")
