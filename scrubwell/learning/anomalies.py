@@ -89,7 +89,9 @@ def score_reports(reports: DataFrame) -> DataFrame:
         known = Lookup(own.select(F.col("value").alias(KEY), F.lit(True).alias(f"_no_{name}")))
         marked = known.attach(marked, F.col(name))
     is_placeholder = {name: F.isnotnull(f"_no_{name}") for name in _FIGURES}
-    described = describe(marked, REPORT_COLUMNS, trusted=~is_placeholder["total_laid_off"]).rows
+    described = describe(marked, REPORT_COLUMNS, marked.columns).rows.withColumn(
+        "target", F.when(~is_placeholder["total_laid_off"], F.col("target"))
+    )
     compared = _with_deviations(described)
     score = F.col("_worst.score")
     scored = compared.withColumn("_worst", _worst_finding(is_placeholder)).select(

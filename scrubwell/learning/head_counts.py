@@ -5,8 +5,7 @@ stage hint at that size, and the company's other reports pin it down.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,13 @@ from scrubwell.functions.numbers import read_share
 from scrubwell.functions.text import fold, plain_name
 from scrubwell.learning.regression import predict_out_of_fold
 from scrubwell.learning.scorecard import Predictions, Scorecard, fold_of, reported
+from scrubwell.operators.groups import with_group_figures
 from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.schema import REPORT_COLUMNS
-from scrubwell.session import run_together
 from scrubwell.sources.scratch import Stored, materialize, store
 
+Aggregate = Callable[[Column], Column]
+
 _LARGEST_INTEGER = 2**31 - 1
 # Without its share, a report says much less about the size of the company.
 _WEIGHT_WITHOUT_SHARE = 0.15
@@ -31,22 +32,27 @@ def _log_funds() -> Column:
     return F.when(funds.between(0, _LARGEST_INTEGER - 1), F.log1p(funds))
 
 
-def describe(reports: DataFrame, fold_by: Sequence[str], trusted: Column | None = None) -> Stored:
-    """Store the reports with the model's view of them, measuring the ``median`` of ``target``.
+def describe(
+    reports: DataFrame, fold_by: Sequence[str], keep: Sequence[str], **of_funds: Aggregate
+) -> Stored:
+    """Store the columns ``keep`` with the model's view, measuring the ``median`` of ``target``.
 
-    ``target`` is the log of a total that is above 0 and ``trusted``. Reports that agree in the
-    columns ``fold_by`` share a fold, so no estimate rests on the report itself or on a copy.
+    ``target`` is the log of a total that is above 0. Reports that agree in the columns ``fold_by``
+    share a fold, so no estimate rests on the report itself or on a copy. ``name_funds`` is the mean
+    of the company's ``log_funds``, and ``of_funds`` are further aggregates of them.
     """
-    target = F.log("total_laid_off")
-    described = reports.withColumns(
-        {
-            "name": plain_name(F.col("company")),
-            "stage_name": plain_name(F.col("stage")),
-            "fold": fold_of(fold(F.concat_ws("", *[F.col(n).cast("string") for n in fold_by]))),
-            "target": target if trusted is None else F.when(trusted, target),
-            "log_share": F.log(read_share(F.col("percentage_laid_off"))),
-            "log_funds": _log_funds(),
-        }
+    name = plain_name(F.col("company"))
+    own_fold = fold_of(fold(F.concat_ws("", *[F.col(n).cast("string") for n in fold_by])))
+    figures = {it: of(_log_funds()) for it, of in {"name_funds": F.avg, **of_funds}.items()}
+    described = with_group_figures(reports.withColumn("fold", own_fold), name, **figures).select(
+        *keep,
+        *figures,
+        "fold",
+        name.alias("name"),
+        plain_name(F.col("stage")).alias("stage_name"),
+        F.log("total_laid_off").alias("target"),
+        F.log(read_share(F.col("percentage_laid_off"))).alias("log_share"),
+        _log_funds().alias("log_funds"),
     )
     return store(described, median=F.percentile_approx("target", 0.5, 1000))
 
@@ -56,44 +62,39 @@ def with_estimates(described: DataFrame) -> DataFrame:
 
     Missing funds are taken from the company's other reports, or else from those at its stage.
     """
-
-    def mean_funds(by: str) -> Lookup:
-        means = described.groupBy(F.col(by).alias(KEY)).agg(F.avg("log_funds").alias(f"{by}_funds"))
-        return Lookup(means)
-
-    cases, keys = described, ("name", "stage_name")
-    lookups = run_together(described.sparkSession, *[partial(mean_funds, key) for key in keys])
-    for key, lookup in zip(keys, lookups):
-        cases = lookup.attach(cases, F.col(key), only=F.isnull("log_funds"))
-        if not lookup.is_small:
-            cases = materialize(cases)
-    size = F.coalesce("log_funds", "name_funds", "stage_name_funds")
-    has_share = F.isnotnull("log_share")
-    features = {
-        "share_term": F.coalesce("log_share", F.lit(0.0)),
-        "has_share": has_share.cast("int"),
-        "funds_term": F.coalesce(size, F.lit(0.0)),
-        "funds_curve": F.coalesce(F.sqrt(size), F.lit(0.0)),
-        "has_funds": size.isNotNull().cast("int"),
-    }
-    weight = F.when(has_share, 1.0).otherwise(_WEIGHT_WITHOUT_SHARE)
-    predicted = predict_out_of_fold(
-        cases.withColumns(features | {"weight": weight}), list(features), group="name"
-    )
+    stage = F.col("stage_name")
+    means = Lookup(described.groupBy(stage.alias(KEY)).agg(F.avg("log_funds").alias("stage_funds")))
+    cases = means.attach(described, stage, only=F.isnull("log_funds") & F.isnull("name_funds"))
+    if not means.is_small:
+        cases = materialize(cases)
+    size = "coalesce(log_funds, name_funds, stage_funds)"
+    features = [
+        "coalesce(log_share, 0D)",
+        "int(log_share IS NOT NULL)",
+        f"coalesce({size}, 0D)",
+        f"coalesce(sqrt({size}), 0D)",
+        f"int({size} IS NOT NULL)",
+    ]
+    weight = F.when(F.isnotnull("log_share"), 1.0).otherwise(_WEIGHT_WITHOUT_SHARE)
+    predicted = predict_out_of_fold(cases.withColumn("weight", weight), features, group="name")
     plausible = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(_LARGEST_INTEGER)))
     return predicted.select(*described.columns, F.exp(plausible).alias("estimated_total"))
 
 
-def estimate_totals(reports: DataFrame) -> Predictions:
-    """Every report unchanged, with an ``estimated_total`` that is always a positive number."""
+def estimate_totals(reports: DataFrame, keep: Sequence[str] | None = None) -> Predictions:
+    """Every report unchanged, with an ``estimated_total`` that is always a positive number.
+
+    ``keep`` names the columns to return beside it (default: all) and has no effect on the model.
+    """
+    keep = reports.columns if keep is None else keep
     others = [name for name in REPORT_COLUMNS if name != "total_laid_off"]
-    described, actual = describe(reports, fold_by=others), F.log("total_laid_off")
+    described, actual = describe(reports, others, keep), F.col("target")
     estimated = store(
-        with_estimates(described.rows).select(*reports.columns, "estimated_total"),
+        with_estimates(described.rows).select(*keep, "estimated_total", "target"),
         cases=F.count(actual),
         error=F.avg(F.abs(actual - F.log("estimated_total"))),
         baseline=F.avg(F.abs(actual - (described.figures["median"] or 0.0))),
     )
     cases, error, baseline = estimated.figures.values()
     scorecard = Scorecard("mean absolute log error", cases, error, "median", baseline)
-    return reported("head counts", estimated.rows, scorecard)
+    return reported("head counts", estimated.rows.drop("target"), scorecard)

@@ -7,12 +7,13 @@ company's own contribution is subtracted from the counts before they are used fo
 gives exactly the model that would have been learned without it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubwell.functions.text import core, fold, plain_name, words
 from scrubwell.learning.scorecard import Predictions, Scorecard, reported
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.groups import GROUP, gather, gather_uncrowded
+from scrubwell.operators.lookup import KEY
 from scrubwell.operators.profile import two_commonest
 from scrubwell.sources.scratch import materialize, store
 
@@ -27,9 +28,6 @@ def predict_industries(reports: DataFrame) -> Predictions:
     """Per company: its ``known_label``, a ``predicted_label`` and the ``confidence`` in that."""
     known = F.col("known_label")
     companies = materialize(_companies(reports).withColumn("id", F.monotonically_increasing_id()))
-    clues = _clues(reports, companies)
-    labelled = clues.where(known.isNotNull())
-    model = two_commonest(labelled.groupBy(F.col("clue").alias(KEY), known.alias("value")).count())
 
     def vote(leader: Column) -> Column:
         support = leader["count"] - leader["value"].eqNullSafe(known).cast("int")
@@ -39,12 +37,12 @@ def predict_industries(reports: DataFrame) -> Predictions:
 
     best = F.min(F.least(vote(F.col("first")), vote(F.col("second"))))
     choices = (
-        model.attach(clues, F.col("clue"))
+        _with_leaders(materialize(_clues(reports, companies)))
         .groupBy("id")
         .agg(best["label"].alias("predicted_label"), (1 - best["doubt"]).alias("confidence"))
     )
     predicted = store(
-        companies.drop(KEY).join(choices, "id").drop("id"),
+        companies.drop(*_DETAILS).join(choices, "id").drop("id"),
         cases=F.count(known),
         right=F.count_if(known == F.col("predicted_label")),
     )
@@ -55,16 +53,26 @@ def predict_industries(reports: DataFrame) -> Predictions:
     return reported("industries", predicted.rows, scorecard)
 
 
+def _details_in(reports: DataFrame) -> list[str]:
+    return [name for name in _DETAILS if name in map(str.lower, reports.columns)]
+
+
 def _companies(reports: DataFrame) -> DataFrame:
-    """Each company's least spelling and its commonest label."""
-    label, least = F.col("label"), F.min("company").alias("company")
+    """Each company's least spelling, its commonest label and its set of clues from each detail."""
+    name, label, least = F.col("company"), F.col("label"), F.min("company").alias("company")
     by_frequency = F.when(label.isNotNull(), F.struct(-F.col("rows"), label))
+    details = _details_in(reports)
+    clues = {it: F.concat_ws(" ", F.lit(it), core(F.col(it))) for it in details}
+    sets = [F.collect_set(clue).alias(it) for it, clue in clues.items()]
+    unions = [F.array_distinct(F.flatten(F.collect_list(it))).alias(it) for it in details]
+    variants = reports.where(name.isNotNull()).groupBy(name, "industry", *details).count()
     return (
-        reports.where(F.col("company").isNotNull())
-        .groupBy(fold(F.col("company")).alias(KEY), plain_name(F.col("industry")).alias("label"))
-        .agg(least, F.count("*").alias("rows"))
-        .groupBy(KEY)
-        .agg(least, F.min(by_frequency)["label"].alias("known_label"))
+        gather(variants, fold(name), reports.count())
+        .groupBy(*GROUP, plain_name(F.col("industry")).alias("label"))
+        .agg(least, F.sum("count").alias("rows"), *sets)
+        .groupBy(*GROUP)
+        .agg(least, F.min(by_frequency)["label"].alias("known_label"), *unions)
+        .drop(*GROUP)
     )
 
 
@@ -73,18 +81,43 @@ def _clues(reports: DataFrame, companies: DataFrame) -> DataFrame:
 
     All spellings of a company have the same clues in their name, so those need no shuffle.
     """
-    name, own = F.col("company"), ("id", "known_label")
+
+    def tagged(kind: str, values: Column) -> Column:
+        return F.transform(values, lambda value: F.concat(F.lit(f"{kind} "), value))
+
+    name = F.col("company")
     parts = F.regexp_extract_all(fold(name), F.lit(rf"(?=(\p{{L}}{{{_PART_LENGTH}}}))"), 1)
-    in_name = F.concat(
+    clues = F.concat(
         F.array(F.lit("any company")),
-        F.transform(words(name), lambda word: F.concat(F.lit("word "), word)),
-        F.transform(parts, lambda part: F.concat(F.lit("part "), part)),
+        tagged("word", words(name)),
+        tagged("part", parts),
+        *_details_in(reports),
     )
-    details = F.array(*[F.concat_ws(" ", F.lit(it), core(F.col(it))) for it in _DETAILS])
-    described = materialize(reports.where(name.isNotNull()).select(name, *_DETAILS).distinct())
-    detailed = Lookup(companies.select(KEY, *own)).attach(described, fold(name))
-    return materialize(
-        companies.select(*own, F.explode(F.array_distinct(in_name)).alias("clue")).union(
-            detailed.select(*own, F.explode(details)).distinct()
-        )
+    return companies.select("id", "known_label", F.explode(F.array_distinct(clues)).alias("clue"))
+
+
+def _with_leaders(clues: DataFrame) -> DataFrame:
+    """Add each clue's ``total`` of labelled companies and its ``first`` and ``second`` label.
+
+    Most clues are rare, and are counted where their companies meet. Those that a good part of all
+    companies have are looked up instead.
+    """
+    clue, known, place = F.col("clue"), F.col("known_label"), F.col("place")
+    gathered, crowded = gather_uncrowded(clues, clue, clues.count())
+    same_clue, same_label = Window.partitionBy(*GROUP), Window.partitionBy(*GROUP, known)
+    by_frequency = F.struct((-F.count("*").over(same_label)).alias("order"), known.alias("value"))
+
+    def leader(name: str) -> Column:
+        return F.struct(f"{name}.value", (-F.col(f"{name}.order")).alias("count")).alias(name)
+
+    rare = (
+        gathered.withColumn("place", F.when(known.isNotNull(), by_frequency))
+        .withColumn("first", F.min(place).over(same_clue))
+        .withColumn("total", F.count(known).over(same_clue))
+        .withColumn("second", F.min(F.when(known != F.col("first.value"), place)).over(same_clue))
+        .select(*clues.columns, leader("first"), leader("second"), "total")
     )
+    if crowded is None:
+        return rare
+    counts = crowded.where(known.isNotNull()).groupBy(clue.alias(KEY), known.alias("value")).count()
+    return rare.unionByName(two_commonest(counts).attach(crowded, clue))

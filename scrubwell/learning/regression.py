@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubwell.learning.scorecard import FOLDS
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.groups import with_group_figures
 
 _RIDGE = 1e-3
 
@@ -32,6 +32,8 @@ def predict_out_of_fold(
     rows without error. So that a wild entry cannot spoil the predictions for the rest of its
     group, the two extremes are left out of that mean; with too few rows for that, the mean is
     limited to ``unconfirmed`` either way.
+
+    A feature may also be an SQL function call on the columns, which keeps it out of the shuffle.
     """
     terms = ["1", *features]
     linear = [
@@ -39,21 +41,28 @@ def predict_out_of_fold(
         for weights in _fit_linear(cases, terms)
     ]
 
+    def residuals(held: int) -> dict[str, Column]:
+        weight = F.when((F.col("fold") != held) & F.isnotnull("target"), F.col("weight"))
+        error = weight * F.expr(f"target - ({linear[held]})")
+        return {
+            f"_rows_{held}": F.count(weight),
+            f"_weight_{held}": F.sum(weight),
+            f"_error_{held}": F.sum(error),
+            f"_highest_{held}": F.max(error),
+            f"_lowest_{held}": F.min(error),
+        }
+
     def effect(held: int) -> Column:
-        weight = F.when(F.col("fold") != held, F.col("weight"))
-        error, rows = weight * F.expr(f"target - ({linear[held]})"), F.count(weight)
-        trimmed = (F.sum(error) - F.max(error) - F.min(error)) * rows / (rows - 2)
-        capped = F.signum(F.sum(error)) * F.least(F.abs(F.sum(error)), F.sum(weight) * unconfirmed)
-        return F.when(rows > 2, trimmed).otherwise(capped) / (F.sum(weight) + shrinkage)
+        rows, weight, error, highest, lowest = map(F.col, sums[held])
+        trimmed = (error - highest - lowest) * rows / (rows - 2)
+        capped = F.signum(error) * F.least(F.abs(error), weight * unconfirmed)
+        return F.when(rows > 2, trimmed).otherwise(capped) / (weight + shrinkage)
 
-    effects = Lookup(
-        cases.where(F.col("target").isNotNull())
-        .groupBy(F.col(group).alias(KEY))
-        .agg(*[effect(held).alias(f"_effect_{held}") for held in range(FOLDS)])
-    )
-    by_fold = [F.expr(f"{linear[held]} + coalesce(_effect_{held}, 0)") for held in range(FOLDS)]
+    sums = [residuals(held) for held in range(FOLDS)]
+    figures = {name: figure for of_fold in sums for name, figure in of_fold.items()}
+    by_fold = [F.expr(linear[held]) + F.zeroifnull(effect(held)) for held in range(FOLDS)]
     prediction = F.array(*by_fold)[F.col("fold")].alias("prediction")
-    return effects.attach(cases, F.col(group)).select(*cases.columns, prediction)
+    return with_group_figures(cases, F.col(group), **figures).select(*cases.columns, prediction)
 
 
 def _fit_linear(cases: DataFrame, terms: Sequence[str]) -> list[list[float]]:
