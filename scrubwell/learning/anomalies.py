@@ -12,7 +12,6 @@ from scrubwell.operators.lookup import KEY, Lookup
 from scrubwell.operators.ordering import add_rank
 from scrubwell.operators.profile import stack_columns
 from scrubwell.schema import REPORT_COLUMNS
-from scrubwell.session import run_together
 from scrubwell.sources.scratch import materialize, store
 
 _FIGURES = ("total_laid_off", "funds_raised_millions")
@@ -82,17 +81,17 @@ def score_reports(reports: DataFrame) -> DataFrame:
     The score is that of the report's worst finding, and the reason names it, or is "ordinary" if
     the score is low. Rank 1 is the most suspicious.
     """
-    placeholders = materialize(find_placeholders(reports))
-    marked = reports
+    marked = describe(reports, REPORT_COLUMNS, reports.columns, usual_funds=_median).rows
+    placeholders = materialize(find_placeholders(marked))
     for name in _FIGURES:
         own = placeholders.where(F.col("column_name") == name)
         known = Lookup(own.select(F.col("value").alias(KEY), F.lit(True).alias(f"_no_{name}")))
         marked = known.attach(marked, F.col(name))
+        if not known.is_small:
+            marked = materialize(marked)
     is_placeholder = {name: F.isnotnull(f"_no_{name}") for name in _FIGURES}
-    described = describe(marked, REPORT_COLUMNS, marked.columns).rows.withColumn(
-        "target", F.when(~is_placeholder["total_laid_off"], F.col("target"))
-    )
-    compared = _with_deviations(described)
+    trusted = F.when(~is_placeholder["total_laid_off"], F.col("target"))
+    compared = _with_deviations(marked.withColumn("target", trusted))
     score = F.col("_worst.score")
     scored = compared.withColumn("_worst", _worst_finding(is_placeholder)).select(
         *reports.columns,
@@ -100,25 +99,20 @@ def score_reports(reports: DataFrame) -> DataFrame:
         F.bround(score, 2).alias("anomaly_score"),
         F.when(score >= _UNUSUAL, F.col("_worst.reason")).otherwise("ordinary").alias("reason"),
     )
-    ranked = materialize(scored).withColumn("_descending", 0 - F.col("anomaly_score"))
+    ranked = scored.withColumn("_descending", 0 - F.col("anomaly_score"))
     return add_rank(ranked, "_descending", "anomaly_rank").drop("_descending")
 
 
 def _with_deviations(described: DataFrame) -> DataFrame:
     """Add how far the total lies from its estimate, and the funds from the company's median."""
     error, has_share = F.abs(F.col("target") - F.log("estimated_total")), F.isnotnull("log_share")
-    median_funds = F.percentile_approx("log_funds", 0.5, 100).alias("usual_funds")
-    estimated, usual_funds = run_together(
-        described.sparkSession,
-        lambda: store(
-            with_estimates(described),
-            with_share=_spread(F.when(has_share, error)),
-            without_share=_spread(F.when(~has_share, error)),
-        ),
-        lambda: Lookup(described.groupBy(F.col("name").alias(KEY)).agg(median_funds)),
+    estimated = store(
+        with_estimates(described).drop("name", "stage_name", "name_funds", "fold"),
+        with_share=_spread(F.when(has_share, error)),
+        without_share=_spread(F.when(~has_share, error)),
     )
     with_share, without_share = estimated.figures.values()
-    return usual_funds.attach(estimated.rows, F.col("name")).withColumns(
+    return estimated.rows.withColumns(
         {
             "total_deviation": error / F.when(has_share, with_share).otherwise(without_share),
             "funds_deviation": F.abs(F.col("log_funds") - F.col("usual_funds")) / _FUNDS_SPREAD,
@@ -147,6 +141,10 @@ def _worst_finding(is_placeholder: Mapping[str, Column]) -> Column:
     )
 
 
+def _median(values: Column) -> Column:
+    return F.percentile_approx(values, 0.5, 100)
+
+
 def _spread(error: Column) -> Column:
     """Aggregate: the standard deviation that the median error implies, whatever the outliers."""
     implied = F.percentile_approx(error, 0.5, 1000) / _MEDIAN_DEVIATION
