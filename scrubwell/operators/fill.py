@@ -7,10 +7,10 @@ are reduced to one value first, so the work is linear however large the group is
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import Comparison, value_key
+from scrubwell.functions.compare import Comparison, hashes_alike, value_key
 from scrubwell.functions.text import fold, is_missing
 from scrubwell.operators.graph import connected_components
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.lookup import KEY, Lookup, Touched
 from scrubwell.operators.profile import commonest
 from scrubwell.session import run_together
 from scrubwell.sources.scratch import materialize
@@ -39,6 +39,19 @@ class Donors:
         return offered.withColumn(column, F.coalesce(_stated(column), "_donor")).drop("_donor")
 
 
+def peers_of_gaps(
+    df: DataFrame, incomplete: DataFrame, column: str, by: str, compare: Comparison = fold
+) -> DataFrame:
+    """At least the rows of ``df`` whose group has a gap in ``incomplete``; ``df`` is not shuffled.
+
+    No other row can be a donor to those gaps.
+    """
+    key = value_key(df, by, compare)
+    if not hashes_alike(df.select(key.alias(KEY)), KEY):
+        return df
+    return Touched(incomplete.where(is_missing(F.col(column))), key).inside(df)
+
+
 def fill_from_peers(
     df: DataFrame, column: str, by: str, flag: str | None = None, compare: Comparison = fold
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from scrubwell.functions.compare import Comparison, collated, is_empty
 from scrubwell.functions.dates import MONTH_FIRST, YEAR_FIRST, read_date, read_unambiguous_date
 from scrubwell.functions.text import fold
 from scrubwell.operators.duplicates import remove_duplicates
-from scrubwell.operators.fill import Donors
+from scrubwell.operators.fill import Donors, peers_of_gaps
 from scrubwell.operators.rows import drop_all_null_rows
 from scrubwell.operators.standardize import (
     canonicalize_prefix,
@@ -86,13 +86,19 @@ class Recipe:
         industry = F.col("industry")
         return reports.withColumn("industry", F.when(~is_empty(industry, self.compare), industry))
 
+    def donors(self, reports: DataFrame, incomplete: DataFrame) -> Donors:
+        """What ``reports`` lend to the gaps in ``incomplete``; most other companies are skipped."""
+        prepared = self.prepare(reports), self.prepare(incomplete)
+        peers = peers_of_gaps(*prepared, "industry", "company", self.compare)
+        return industry_donors(peers, self.compare)
+
     def standardize(self, reports: DataFrame, donors: Donors | None = None) -> DataFrame:
         """Every step after the removal of duplicates. Further columns pass through.
 
-        Without ``donors`` the reports fill each other's gaps and are read twice.
+        Without ``donors`` the reports fill each other's gaps and are read several times.
         """
-        reports = self.prepare(reports)
-        reports = (donors or industry_donors(reports, self.compare)).fill(self.usable(reports))
+        donors = donors or self.donors(reports, reports)
+        reports = donors.fill(self.usable(self.prepare(reports)))
         for step in self.after_fill:
             reports = step(reports, self.compare)
         return reports
