@@ -7,15 +7,16 @@ one that it misspells. Every kind of evidence names few targets per label, so th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubwell.functions.text import core, fold, plain_name, trigrams, within_one_edit, words
 from scrubwell.operators.graph import follow_chains
+from scrubwell.operators.groups import GROUP, gather
 from scrubwell.operators.labels import match_rules
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.lookup import KEY, Lookup, Touched
 from scrubwell.operators.ordering import weight_before
-from scrubwell.operators.profile import commonest, stack_columns, two_commonest, value_counts
+from scrubwell.operators.profile import commonest, value_counts
 from scrubwell.operators.similarity import one_edit_pairs
 from scrubwell.schema import LABEL_COLUMNS
 from scrubwell.session import run_together
@@ -53,7 +54,7 @@ def suggest_rules(
     links = (
         _abbreviation_links(labels.entries)
         .unionByName(_company_links(companions, labels))
-        .unionByName(_slip_links(labels.entries))
+        .unionByName(_slip_links(labels.entries, least_confidence))
         .where(F.col("confidence") >= least_confidence)
         .groupBy("node")
         .agg(F.max(F.struct("confidence", "evidence", "successor")).alias("link"))
@@ -149,33 +150,42 @@ def _abbreviation_links(labels: DataFrame) -> DataFrame:
         for pattern in (rf"\A(\S{{{length}}})\S*", rf"( \S{{{length}}})\S*+\z")
     ]
     short_forms = [F.replace(F.regexp_replace("words", cut, "$1"), F.lit(" ")) for cut in cuts]
-    expansions = (
+    looks_short = text.rlike(_DOTTED_WORD + r"|\A\p{Lu}{2,}\z") & ~F.col("is_approved")
+    short = materialize(labels.where(looks_short).select(F.col(KEY).alias("node")))
+    offers = (
         labels.withColumn("words", F.array_join(words(text), " "))
         .withColumn("short", F.explode(F.array_distinct(F.array(*short_forms))))
         .withColumn("node", F.concat_ws(" ", "column_name", "short"))
         .where((F.length("short") > 1) & (F.col("node") != F.col(KEY)))
+    )
+    expansions = (
+        Touched(short, F.col("node"))
+        .inside(offers)
         .groupBy("node")
         .agg(commonest(KEY, "label_rows").alias("successor"))
     )
-    looks_short = text.rlike(_DOTTED_WORD + r"|\A\p{Lu}{2,}\z") & ~F.col("is_approved")
     return (
-        labels.where(looks_short)
-        .select(F.col(KEY).alias("node"))
-        .join(expansions, "node")
+        short.join(expansions, "node")
         .withColumn("confidence", F.lit(_ABBREVIATION_CONFIDENCE))
         .withColumn("evidence", F.lit("abbreviation"))
     )
 
 
-def _slip_links(labels: DataFrame) -> DataFrame:
-    """Link a company name to each commoner one that is a single typing slip away."""
-    names = labels.where("column_name = 'company'").select(KEY, "label_rows")
+def _slip_links(labels: DataFrame, least_confidence: float) -> DataFrame:
+    """Link a company name to each commoner one that is a single typing slip away.
+
+    A name is no target if even a slip with one row would stay below ``least_confidence``.
+    """
+    before_rounding = min(max(least_confidence - 0.001, 0), 0.999)
+    least_rows = int(_ROWS_PER_SLIP * before_rounding / (1 - before_rounding))
+    letters = F.substring_index(KEY, " ", -1)
+    names = labels.where("column_name = 'company' AND label_rows > 0").select(letters, "label_rows")
     ends = [F.expr(f"struct(rows_{end} AS rows, name_{end} AS name)") for end in "ab"]
     rare, usual = F.least(*ends), F.greatest(*ends)
     confidence = F.try_divide(usual["rows"], usual["rows"] + _ROWS_PER_SLIP * rare["rows"])
-    return one_edit_pairs(names.toDF("name", "row_count").where("row_count > 0")).select(
-        rare["name"].alias("node"),
-        usual["name"].alias("successor"),
+    return one_edit_pairs(names.toDF("name", "row_count"), least_rows).select(
+        F.concat(F.lit("company "), rare["name"]).alias("node"),
+        F.concat(F.lit("company "), usual["name"]).alias("successor"),
         F.bround(confidence, 3).alias("confidence"),
         F.lit("typing_slip").alias("evidence"),
     )
@@ -186,21 +196,28 @@ def _companions(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``votes`` of the ``voters``, the companies with the label and some other, name that one.
     """
-    named = reports.select(plain_name(F.col("company")).alias("name"), *columns)
-    label = _label_key(F.col("value")).alias("value")
-    uses = materialize(
-        stack_columns(named, columns, keep=["name"])
-        .groupBy("name", "column_name", "value")
-        .count()
-        .groupBy(F.concat("column_name", F.lit(" "), "name").alias(KEY), label)
+    name = plain_name(F.col("company"))
+    variants = reports.groupBy(*dict.fromkeys(["company", *columns])).count()
+    cells = [F.struct(F.lit(it).alias("column_name"), F.col(it).alias("value")) for it in columns]
+    # Unlike unpivot, inline lets Spark see that a company's rows are still together.
+    uses = (
+        gather(variants, name, reports.count())
+        .select(*GROUP, "count", F.inline(F.array(*cells)))
+        .groupBy(*GROUP, "column_name", "value")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*GROUP, "column_name", _label_key(F.col("value")).alias("value"))
         .agg(F.sum("count").alias("count"))
-    ).dropna()
-    favourite, runner_up = F.col("first.value"), F.col("second.value")
+    )
+    by_use = (
+        Window.partitionBy(*GROUP, "column_name")
+        .orderBy(F.isnull("value"), F.desc("count"), "value")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    favourite, runner_up = (F.nth_value("value", place).over(by_use) for place in (1, 2))
     other = F.when(favourite != F.col("value"), favourite).otherwise(runner_up)
+    successor = F.when(F.isnotnull(KEY), other)
     return (
-        two_commonest(uses)
-        .attach(uses, F.col(KEY))
-        .select(F.col("value").alias("node"), other.alias("successor"))
+        uses.select(F.col("value").alias("node"), successor.alias("successor"))
         .dropna()
         .groupBy("node", "successor")
         .count()
