@@ -2,21 +2,41 @@
 
 Candidates are the names that meet in a MinHash bucket. Names with a long part in common can
 crowd a bucket without being similar enough, so crowded buckets are split further by a rule that
-loses no qualifying pair. Every candidate is then checked on the whole texts.
+loses no qualifying pair. Where two names meet, a small bit mask of their trigrams rules out most
+pairs that cannot qualify. Every other candidate is then checked on the whole texts.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubwell.functions.text import plain_name, trigrams
 from scrubwell.operators.lookup import KEY, Lookup
-from scrubwell.operators.similarity import by_hash, with_names
+from scrubwell.operators.similarity import with_names
 from scrubwell.session import shuffle_partitions
 from scrubwell.sources.scratch import materialize
+from scrubwell.sources.shipping import ship_library
 
 _HASHES_PER_BAND = 6
+# Each name turns into a row per band, of which a task then joins a million or two.
+_NAMES_PER_TASK = 40_000
+# A name's number of trigrams, and the halves of a 128-bit mask in which each of them sets one bit.
+_SKETCH = ("size", "low", "high")
+# Comparing masks is so cheap that splitting pays only in buckets with hundreds of new names.
+_CROWD = 512
+_XXH64_PRIMES = (
+    0x9E3779B185EBCA87,
+    0xC2B2AE3D27D4EB4F,
+    0x165667B19E3779F9,
+    0x85EBCA77C2B2AE63,
+    0x27D4EB2F165667C5,
+)
 
 
 def match_new_names(
@@ -33,18 +53,19 @@ def match_new_names(
     pairs are missed far less often.
     """
     name = plain_name(F.col(column)).alias("name")
-    names = by_hash(
+    names = Lookup(
         arriving.select(name, F.lit(True).alias("is_new"))
         .unionByName(known.select(name, F.lit(False).alias("is_new")))
         .groupBy("name")
         .agg(F.bool_and("is_new").alias("is_new"))
+        .withColumn(KEY, F.monotonically_increasing_id())
     )
     first, second = trigrams(F.col("id_name")), trigrams(F.col("other_name"))
     similarity = F.try_divide(
         F.size(F.array_intersect(first, second)), F.size(F.array_union(first, second))
     )
     return (
-        with_names(find_candidates(names.entries, threshold, miss_rate), names, "name")
+        with_names(find_candidates(names.entries, threshold, miss_rate, _CROWD), names, "name")
         .select(
             F.col("id_name").alias("new_name"),
             F.col("other_name").alias("known_name"),
@@ -57,47 +78,89 @@ def match_new_names(
 def find_candidates(
     names: DataFrame, threshold: float, miss_rate: float, crowd: int = 16
 ) -> DataFrame:
-    """The hashes ``id`` and ``other`` of a new and a known name that may be similar enough.
+    """The keys ``id`` and ``other`` of a new and a known name that may be similar enough.
 
     ``names`` holds ``KEY``, ``name`` and ``is_new``. A bucket with more than ``crowd`` new names
-    counts as crowded; any other yields at most that many candidates per known name.
+    counts as crowded; in any other, a known name's mask is compared with at most that many.
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie strictly between 0 and 1")
     # Halved, so that adding the number of a hash function cannot overflow.
     hashed = F.transform(trigrams(F.col("name")), lambda text: F.shiftright(F.xxhash64(text), 1))
-    sets = names.repartition(shuffle_partitions(names.sparkSession), KEY).select(
+    tasks = max(shuffle_partitions(names.sparkSession), names.count() // _NAMES_PER_TASK)
+    sets = names.repartition(tasks, KEY).select(
         F.col(KEY).alias("id"), "is_new", hashed.alias("trigrams")
     )
     bands = math.ceil(math.log(miss_rate) / math.log(1 - threshold**_HASHES_PER_BAND))
     bucket, is_new = F.col(KEY), F.col("is_new")
-    new = Lookup(_minhash_buckets(sets.where(is_new), bands))
-    known = _minhash_buckets(sets.where(~is_new), bands)
-    crowded = Lookup(new.entries.groupBy(bucket).count().where(F.col("count") > crowd))
-    if not (crowded.is_empty and new.is_small):
-        known = materialize(known)
+    new = _members(materialize(_minhash_buckets(sets.where(is_new), bands)))
+    known = _members(_minhash_buckets(sets.where(~is_new), bands))
+    crowded = Lookup(new.groupBy(bucket).count().where(F.col("count") > crowd), selective=True)
     if not crowded.is_empty:
-        buckets = new.entries.unionByName(known)
-        split = _split_by_rare_trigrams(crowded.matching(buckets, bucket), sets, threshold)
-        buckets = crowded.not_matching(buckets, bucket).unionByName(materialize(split))
-        new, known = Lookup(buckets.where(is_new)), buckets.where(~is_new)
-    pairs = new.select(id="id").attach(known.withColumnRenamed("id", "other"), bucket, "inner")
-    return pairs.select("id", "other").distinct()
+        members = materialize(crowded.matching(new.unionByName(known), bucket))
+        split = materialize(_split_by_rare_trigrams(members, sets, threshold))
+        new = crowded.not_matching(new, bucket).unionByName(split.where(is_new))
+        known = crowded.not_matching(known, bucket).unionByName(split.where(~is_new))
+    return _plausible_pairs(new, known, threshold, tasks)
 
 
 def _minhash_buckets(sets: DataFrame, bands: int) -> DataFrame:
-    """A bucket ``KEY`` per name and band. The names are partitioned already: nothing shuffles."""
-    minima = [
-        F.min(F.xxhash64(F.col("trigram") + F.col("band") * _HASHES_PER_BAND + index))
-        for index in range(_HASHES_PER_BAND)
-    ]
-    return (
-        sets.withColumn("trigram", F.explode("trigrams"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("id", "is_new", "band")
-        .agg(F.xxhash64(*minima).alias(KEY))
-        .drop("band")
-    )
+    """Each name's ``_SKETCH`` and its ``buckets``, one per band. Nothing is shuffled or grouped."""
+    ship_library(sets.sparkSession)
+    schema = "id long, is_new boolean, size int, low long, high long, buckets array<long>"
+    return sets.mapInArrow(partial(_sketch_batches, bands=bands), schema)
+
+
+def _sketch_batches(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
+    """Names share most trigrams, so each hash function is applied to a batch's distinct ones."""
+    for whole in batches:
+        batch = whole.filter(pc.greater(whole["trigrams"].value_lengths(), 0))
+        if not batch.num_rows:
+            continue
+        sizes, held = batch["trigrams"].value_lengths(), batch["trigrams"].flatten().to_numpy()
+        starts = np.cumsum(sizes.to_numpy()) - sizes.to_numpy()
+        bits, is_high = np.int64(1) << (held & 63), held & 64 > 0
+        masks = [np.bitwise_or.reduceat(bits * half, starts) for half in (~is_high, is_high)]
+        distinct, places = np.unique(held, return_inverse=True)
+        buckets = np.zeros((bands, batch.num_rows), np.int64)
+        for band, index in np.ndindex(bands, _HASHES_PER_BAND):
+            hashes = _xxhash64(distinct + (band + 1) * _HASHES_PER_BAND + index)
+            buckets[band] = _xxhash64(buckets[band] ^ np.minimum.reduceat(hashes[places], starts))
+        ends = np.arange(batch.num_rows + 1, dtype=np.int32) * bands
+        lists = pa.ListArray.from_arrays(ends, buckets.T.ravel())
+        columns = [batch["id"], batch["is_new"], sizes, *masks, lists]
+        yield pa.record_batch(columns, names=["id", "is_new", *_SKETCH, "buckets"])
+
+
+def _xxhash64(values: np.ndarray, seed: int = 42) -> np.ndarray:
+    """The XXH64 hash of each 64-bit integer."""
+    first, second, third, fourth, fifth = map(np.uint64, _XXH64_PRIMES)
+    mixed = values.view(np.uint64) * second
+    mixed = (mixed << 31 | mixed >> 33) * first ^ (fifth + np.uint64(seed + 8))
+    mixed = (mixed << 27 | mixed >> 37) * first + fourth
+    mixed = (mixed ^ mixed >> 33) * second
+    mixed = (mixed ^ mixed >> 29) * third
+    return (mixed ^ mixed >> 32).view(np.int64)
+
+
+def _members(names: DataFrame) -> DataFrame:
+    return names.select("id", "is_new", *_SKETCH, F.explode("buckets").alias(KEY))
+
+
+def _plausible_pairs(new: DataFrame, known: DataFrame, threshold: float, tasks: int) -> DataFrame:
+    """The pairs that meet in a bucket and whose masks leave room for the ``threshold``.
+
+    A bit that only one of two masks has stands for at least one trigram that the names do not
+    share. Half of a bucket's key is enough here, as a collision only adds a pair to rule out.
+    """
+    bucket = F.shiftright(KEY, 32).cast("int").alias("bucket")
+    others = [F.col(name).alias(f"other_{name}") for name in _SKETCH]
+    new = new.select(bucket, "id", *_SKETCH).repartition(tasks, "bucket")
+    known = known.select(bucket, F.col("id").alias("other"), *others).repartition(tasks, "bucket")
+    unshared = F.expr("bit_count(low ^ other_low) + bit_count(high ^ other_high)")
+    room = (F.col("size") + F.col("other_size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    met = known.join(new.hint("shuffle_hash"), "bucket")
+    return met.where(unshared <= room).select("id", "other").distinct()
 
 
 def _split_by_rare_trigrams(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -108,11 +171,8 @@ def _split_by_rare_trigrams(members: DataFrame, sets: DataFrame, threshold: floa
     known name may be the smaller, so there is a bucket for each case.
     """
     trigram = F.col("trigram")
-    held = materialize(
-        sets.join(members, "id", "left_semi").select(
-            "id", F.size("trigrams").alias("size"), F.explode("trigrams").alias("trigram")
-        )
-    )
+    involved = sets.join(members, "id", "left_semi")
+    held = materialize(involved.select("id", F.explode("trigrams").alias("trigram")))
     frequencies = Lookup(held.groupBy(trigram.alias(KEY)).count())
     rarest_first = Window.partitionBy("id").orderBy("count", "trigram")
     ranked = frequencies.attach(held, trigram).withColumn("rank", F.row_number().over(rarest_first))
@@ -122,8 +182,9 @@ def _split_by_rare_trigrams(members: DataFrame, sets: DataFrame, threshold: floa
 
     is_smaller = F.col("is_new") == F.col("new_is_smaller")
     return (
-        members.join(ranked.where(leaves_room_for(threshold)), "id")
+        members.join(ranked, "id")
+        .where(leaves_room_for(threshold))
         .withColumn("new_is_smaller", F.explode(F.lit([True, False])))
         .where(~is_smaller | leaves_room_for(2 * threshold / (1 + threshold)))
-        .select("id", "is_new", F.xxhash64(KEY, "trigram", "new_is_smaller").alias(KEY))
+        .select("id", "is_new", *_SKETCH, F.xxhash64(KEY, "trigram", "new_is_smaller").alias(KEY))
     )
