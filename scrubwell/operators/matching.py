@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubwell.functions.compare import Comparison, none_null, row_key
+from scrubwell.functions.compare import Comparison, hashes_alike, none_null, row_key, stable_hash
 from scrubwell.functions.text import fold
-from scrubwell.operators.lookup import KEY, Lookup
+from scrubwell.operators.lookup import KEY, Lookup, Touched
 
 
 def _tuples(df: DataFrame, on: Sequence[str], compare: Comparison, only: Column | None) -> Lookup:
@@ -85,11 +85,23 @@ def upsert(
 def count_differences(
     first: DataFrame, second: DataFrame, first_name: str, second_name: str
 ) -> DataFrame:
-    """Each exact row that the two tables hold a different number of times, with both counts."""
+    """Each exact row that the two tables hold a different number of times, with both counts.
+
+    A first pass, made at once, shuffles only a 92-bit fingerprint of each row. Rows whose
+    fingerprints cancel out between the tables are left alone, and the rest are counted in full.
+    Both tables must give the same rows whenever they are read.
+    """
     both = first.withColumn("_in_first", F.lit(True)).unionByName(
         second.withColumn("_in_first", F.lit(False))
     )
     in_first = F.col("_in_first")
+    if all(hashes_alike(both, name) for name in first.columns):
+        values = [F.col(name) for name in first.columns]
+        hashed = both.withColumn("_hash", stable_hash(values))
+        weight = F.shiftrightunsigned(stable_hash(values, seed=1), 36) + 1
+        balance = F.sum(F.when(in_first, 1).otherwise(-1) * weight).alias("balance")
+        uneven = hashed.groupBy("_hash").agg(balance).where("balance != 0")
+        both = Touched(uneven, F.col("_hash")).inside(hashed)
     return (
         both.groupBy(*first.columns)
         .agg(F.count_if(in_first).alias(first_name), F.count_if(~in_first).alias(second_name))
