@@ -24,6 +24,8 @@ _PIECES_PER_TASK = 4
 _SLOTS_PER_PIECE = 16
 # A bitmap of this many buckets takes at most 2 ** 20 rows of two integers.
 _BUCKETS = 2**26
+# Where in its hash a key finds the bits that it sets within one word of the bitmap.
+_BIT_OFFSETS = (0, 40, 46, 52)
 
 
 class Lookup:
@@ -104,31 +106,39 @@ class Lookup:
 class Touched:
     """Divides a table, without a shuffle, into rows whose key may have arrived and all others.
 
-    Keys are hashed into ``buckets`` (a power of two), so the bitmap of touched ones can always be
-    broadcast. Rows that merely share a bucket with an arriving key count as touched too.
+    Each key is hashed into four of ``buckets`` (a power of two), so the bitmap of touched ones can
+    always be broadcast. Rows that share all four with arriving keys count as touched too.
     """
 
     def __init__(self, arrivals: DataFrame, key: Column, buckets: int = _BUCKETS) -> None:
-        self._bucket = F.xxhash64(key).bitwiseAND(buckets - 1)
+        bits = [f"(1L << int((_code >> {at}) & {min(buckets, 64) - 1}))" for at in _BIT_OFFSETS]
+        self._code = F.xxhash64(key)
+        self._word = F.expr(f"(_code & {buckets - 1}) >> 6")
+        self._mask = F.expr(" | ".join(bits))
         self._bitmap = materialize(
-            arrivals.select(self._bucket.alias("_bit"))
-            .groupBy(F.expr("_bit >> 6").alias("_word"))
-            .agg(F.expr("bit_or(1L << int(_bit & 63))").alias("_bits"))
+            arrivals.select(self._code.alias("_code"))
+            .groupBy(self._word.alias("_word"))
+            .agg(F.bit_or(self._mask).alias("_bits"))
             .repartition(1)
         )
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """At least all rows whose key has arrived, and all or none of any other key's."""
-        return self._join(rows, "left_semi")
+        return self._select(rows, touched=True)
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows that ``inside`` leaves out."""
-        return self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        is_set = F.expr("_word = (_bit >> 6) AND bit_get(_bits, int(_bit & 63)) = 1")
-        hashed = rows.withColumn("_bit", self._bucket)
-        return hashed.join(F.broadcast(self._bitmap), is_set, how).drop("_bit")
+        return self._select(rows, touched=False)
+
+    def _select(self, rows: DataFrame, touched: bool) -> DataFrame:
+        is_set = F.col("_bits").bitwiseAND(self._mask).eqNullSafe(self._mask)
+        # In a semi or anti join, Spark would work the key out again for each use of its hash.
+        return (
+            rows.withColumn("_code", self._code)
+            .join(F.broadcast(self._bitmap), F.col("_word") == self._word, "left")
+            .where(is_set if touched else ~is_set)
+            .drop("_code", "_word", "_bits")
+        )
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from scrubwell.queries import sql_parts as sql
 from scrubwell.queries.cleaning import CLEAN_LAYOFFS_ALT_SQL, CLEAN_LAYOFFS_SQL
 from scrubwell.queries.workspace import deliveries, layoffs
 from scrubwell.schema import REPORT_COLUMNS
+from scrubwell.session import tasks_for
 
 
 def _violations_sql(source: str, unreadable_date: str = sql.UNREADABLE_DATE) -> str:
@@ -93,8 +94,9 @@ GROUP BY ALL HAVING main_count <> alt_count"""
 
 def duplicates_after_standardizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the published rows that became equal only through filling and standardizing."""
-    published = clean(layoffs(spark, data_dir))
-    return count_copies(published).where(F.col("copies") > 1)
+    raw = layoffs(spark, data_dir)
+    with tasks_for(raw):
+        return count_copies(clean(raw)).where(F.col("copies") > 1)
 
 
 DUPLICATES_AFTER_STANDARDIZING_SQL = f"""

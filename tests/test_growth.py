@@ -1,9 +1,14 @@
 """What keeps the disk traffic of the cleaning job and its audits in proportion to the table."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from scrubwell.operators.lookup import Touched
+from scrubwell.queries import audits
 from scrubwell.session import shuffle_partitions
-from tests.support import Report, column
+from tests.support import Report, column, plan_of, reports
 from tests.test_increments import published_job
 
 STATED = [Report(f"Firm {n}") for n in range(200)]
@@ -26,3 +31,20 @@ def test_a_large_tally_is_written_by_the_tasks_that_count_it(database, monkeypat
     job.repair_dates()
     assert len(database.read(job.tables.industries).inputFiles()) > usual_tasks
     assert column(job.published(), "industry") == ["Retail"] * len(rows)
+
+
+def test_a_well_filled_bitmap_still_keeps_other_rows_out(spark):
+    touched = Touched(spark.range(4_000), F.col("id"), buckets=2**16)
+    assert touched.outside(spark.range(4_000)).isEmpty()
+    assert touched.inside(spark.range(4_000, 104_000)).count() < 1_000
+
+
+def widest_shuffle(df):
+    return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(df))))
+
+
+def test_the_search_for_remaining_duplicates_grows_with_the_table(spark, tmp_path, usual_tasks):
+    reports(spark, STATED + GAPS).write.parquet(str(tmp_path / "layoffs.parquet"))
+    found = audits.duplicates_after_standardizing(spark, str(tmp_path))
+    assert widest_shuffle(found) > usual_tasks
+    assert column(found, "copies") == [2] * len(STATED)
