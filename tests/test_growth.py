@@ -1,10 +1,12 @@
 """What keeps the disk traffic of the cleaning job and its audits in proportion to the table."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from scrubwell.operators import fill
 from scrubwell.operators.lookup import Touched
 from scrubwell.queries import audits
 from scrubwell.session import shuffle_partitions
@@ -48,3 +50,12 @@ def test_the_search_for_remaining_duplicates_grows_with_the_table(spark, tmp_pat
     found = audits.duplicates_after_standardizing(spark, str(tmp_path))
     assert widest_shuffle(found) > usual_tasks
     assert column(found, "copies") == [2] * len(STATED)
+
+
+def test_only_companies_with_a_gap_are_grouped_to_count_fillable_ones(spark):
+    gaps = [Report(name, industry="") for name in ("FÍRM 1", "Firm 1", "Birch", None)]
+    df = reports(spark, [*STATED, *gaps, Report(None)])
+    with mock.patch.object(fill, "_with_key", wraps=fill._with_key) as grouped:
+        assert column(fill.count_fillable(df, "industry", "company"), "fillable") == [2]
+    companies = set(column(grouped.call_args.args[0], "company"))
+    assert companies == {row.company for row in gaps}
