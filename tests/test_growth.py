@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from scrubwell.operators import fill
 from scrubwell.operators.lookup import Touched
+from scrubwell.plans.job import CleaningJob
 from scrubwell.queries import audits
 from scrubwell.session import shuffle_partitions
 from tests.support import Report, column, plan_of, reports
-from tests.test_increments import published_job
+from tests.test_increments import by_hand, published_job
+from tests.test_job import outputs, store_raw
 
 STATED = [Report(f"Firm {n}") for n in range(200)]
 GAPS = [row._replace(industry=None) for row in STATED]
@@ -59,3 +61,10 @@ def test_only_companies_with_a_gap_are_grouped_to_count_fillable_ones(spark):
         assert column(fill.count_fillable(df, "industry", "company"), "fillable") == [2]
     companies = set(column(grouped.call_args.args[0], "company"))
     assert companies == {row.company for row in gaps}
+
+
+def test_a_larger_table_has_its_duplicates_removed_in_more_tasks(database, usual_tasks):
+    job = CleaningJob(database)
+    job.run(store_raw(database, STATED * 3))
+    assert len(database.read(job.tables.distinct).inputFiles()) > 2 * usual_tasks
+    assert outputs(job) == by_hand(STATED)
