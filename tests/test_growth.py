@@ -68,3 +68,19 @@ def test_a_larger_table_has_its_duplicates_removed_in_more_tasks(database, usual
     job.run(store_raw(database, STATED * 3))
     assert len(database.read(job.tables.distinct).inputFiles()) > 2 * usual_tasks
     assert outputs(job) == by_hand(STATED)
+
+
+def filling_tasks(job):
+    """How many tasks wrote the reports from Lima, which are the ones that had a gap."""
+    filled = job.published().where("location = 'Lima'")
+    return filled.select(F.input_file_name()).distinct().count()
+
+
+def test_a_restarted_job_takes_its_number_of_tasks_from_the_stored_table(database, usual_tasks):
+    rows = STATED + [row._replace(location="Lima") for row in GAPS]
+    raw = store_raw(database, rows)
+    CleaningJob(database).run(raw, run_id="nightly", until="deduplicate")
+    job = CleaningJob(database)
+    assert job.run(raw, run_id="nightly") == ["publish"]
+    assert filling_tasks(job) > usual_tasks
+    assert outputs(job) == by_hand(rows)
