@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scrubwell.operators import fill
 from scrubwell.operators.lookup import Touched
 from scrubwell.plans.job import CleaningJob
+from scrubwell.plans.recipes import ALT
 from scrubwell.queries import audits
 from scrubwell.session import shuffle_partitions
 from tests.support import Report, column, plan_of, reports
@@ -84,3 +85,10 @@ def test_a_restarted_job_takes_its_number_of_tasks_from_the_stored_table(databas
     assert job.run(raw, run_id="nightly") == ["publish"]
     assert filling_tasks(job) > usual_tasks
     assert outputs(job) == by_hand(rows)
+
+
+def test_a_larger_table_is_filled_under_trimmed_names_in_more_tasks(database, usual_tasks):
+    rows = STATED + [row._replace(company=f" {row.company}", location="Lima") for row in GAPS]
+    job = published_job(database, rows, buckets=None, recipe=ALT)
+    assert filling_tasks(job) > usual_tasks
+    assert column(job.published(), "industry") == ["Retail"] * len(rows)
