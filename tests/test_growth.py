@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scrubwell.operators import fill
 from scrubwell.operators.lookup import Touched
+from scrubwell.plans.audit import value_changes
 from scrubwell.plans.job import CleaningJob
 from scrubwell.plans.recipes import ALT
 from scrubwell.queries import audits
@@ -92,3 +93,9 @@ def test_a_larger_table_is_filled_under_trimmed_names_in_more_tasks(database, us
     job = published_job(database, rows, buckets=None, recipe=ALT)
     assert filling_tasks(job) > usual_tasks
     assert column(job.published(), "industry") == ["Retail"] * len(rows)
+
+
+def test_the_log_of_changed_values_grows_with_the_table(spark, usual_tasks):
+    changes = value_changes(reports(spark, (STATED + GAPS) * 2))
+    assert widest_shuffle(changes) > usual_tasks
+    assert changes.collect() == [("industry", None, "Retail", len(GAPS))]
