@@ -25,7 +25,9 @@ def replay_table(
     """Feed ``history`` to ``job`` by ascending ``arrival``; rows that share one stay together."""
     spark = history.sparkSession
     folder = scratch_folder(spark).fresh_child("replay")
-    _with_wave(history, arrival, waves).write.partitionBy("wave").parquet((folder / "waiting").uri)
+    # Spark's own sort depends on a session setting that a job in another thread may be changing.
+    ordered = _with_wave(history, arrival, waves).sortWithinPartitions("wave")
+    ordered.write.partitionBy("wave").parquet((folder / "waiting").uri)
     _deliver(folder, waves, lambda inbox: job(read_arrivals(spark, inbox, schema)))
     folder.remove()
 
