@@ -42,9 +42,12 @@ def _screened(
         return df.limit(0), _with_group(df, keys, compare)
     grouped = _with_group(df, keys, compare)
     is_hashed = hashes_alike(grouped, "_match")
-    hashed = grouped.drop("_match") if is_hashed else _with_collated_hash(df, compare)
-    repeated = Touched(hashed.groupBy("_hash").count().where(F.col("count") > 1), F.col("_hash"))
-    suspects = repeated.inside(hashed).withColumn("_match", row_key(df, keys, compare))
+    hashed = grouped if is_hashed else _with_collated_hash(df, compare)
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    repeated = Touched(shared, F.col("_hash"), wide=True)
+    suspects = repeated.inside(hashed)
+    if not is_hashed:
+        suspects = suspects.withColumn("_match", row_key(df, keys, compare))
     return repeated.outside(hashed).select(*df.columns), suspects
 
 

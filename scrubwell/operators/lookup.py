@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubwell.functions.compare import hashes_alike, sortable_columns
+from scrubwell.functions.compare import all_of, hashes_alike, sortable_columns
 from scrubwell.session import broadcast_limit, shuffle_partitions
 from scrubwell.sources.scratch import materialize, store
 
@@ -22,9 +22,9 @@ _PIECES_PER_TASK = 4
 # Load is counted per slot (a hash of the key) to keep the count small. Many slots per piece
 # mean that few ordinary keys share a slot with a hot one and get replicated along with it.
 _SLOTS_PER_PIECE = 16
-# A bitmap of this many buckets takes at most 2 ** 20 rows of two integers.
+# A bitmap of this many buckets takes at most 2 ** 20 rows of two integers, or five if it is wide.
 _BUCKETS = 2**26
-# Where in its hash a key finds the bits that it sets within one word of the bitmap.
+# Where in its hash a key finds the bits that it sets within one row of the bitmap.
 _BIT_OFFSETS = (0, 40, 46, 52)
 
 
@@ -108,17 +108,23 @@ class Touched:
 
     Each key is hashed into four of ``buckets`` (a power of two), so the bitmap of touched ones can
     always be broadcast. Rows that share all four with arriving keys count as touched too.
+
+    A ``wide`` bitmap has separate buckets for each of the four. It holds four times as many keys
+    in the same number of rows.
     """
 
-    def __init__(self, arrivals: DataFrame, key: Column, buckets: int = _BUCKETS) -> None:
+    def __init__(
+        self, arrivals: DataFrame, key: Column, buckets: int = _BUCKETS, wide: bool = False
+    ) -> None:
         bits = [f"(1L << int((_code >> {at}) & {min(buckets, 64) - 1}))" for at in _BIT_OFFSETS]
+        masks = bits if wide else [" | ".join(bits)]
         self._code = F.xxhash64(key)
         self._word = F.expr(f"(_code & {buckets - 1}) >> 6")
-        self._mask = F.expr(" | ".join(bits))
+        self._masks = {f"_bits_{index}": F.expr(mask) for index, mask in enumerate(masks)}
         self._bitmap = materialize(
             arrivals.select(self._code.alias("_code"))
             .groupBy(self._word.alias("_word"))
-            .agg(F.bit_or(self._mask).alias("_bits"))
+            .agg(*[F.bit_or(mask).alias(name) for name, mask in self._masks.items()])
             .repartition(1)
         )
 
@@ -131,13 +137,14 @@ class Touched:
         return self._select(rows, touched=False)
 
     def _select(self, rows: DataFrame, touched: bool) -> DataFrame:
-        is_set = F.col("_bits").bitwiseAND(self._mask).eqNullSafe(self._mask)
+        masks = self._masks.items()
+        is_set = all_of([F.col(name).bitwiseAND(mask).eqNullSafe(mask) for name, mask in masks])
         # In a semi or anti join, Spark would work the key out again for each use of its hash.
         return (
             rows.withColumn("_code", self._code)
             .join(F.broadcast(self._bitmap), F.col("_word") == self._word, "left")
             .where(is_set if touched else ~is_set)
-            .drop("_code", "_word", "_bits")
+            .drop("_code", "_word", *self._masks)
         )
 
 

@@ -1,12 +1,14 @@
 """What keeps the disk traffic of the cleaning job and its audits in proportion to the table."""
 
 import re
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from scrubwell.operators import fill
+from scrubwell.functions.text import fold
+from scrubwell.operators import duplicates, fill
 from scrubwell.operators.lookup import Touched
 from scrubwell.plans.audit import value_changes
 from scrubwell.plans.job import CleaningJob
@@ -45,6 +47,24 @@ def test_a_well_filled_bitmap_still_keeps_other_rows_out(spark):
     assert touched.inside(spark.range(4_000, 104_000)).count() < 1_000
 
 
+def test_unique_rows_skip_the_shuffle_even_when_many_others_repeat(spark, monkeypatch):
+    # Ten repeated rows for each entry of the bitmap, as in a table of hundreds of millions.
+    monkeypatch.setattr(duplicates, "Touched", partial(Touched, buckets=2**16))
+    names = spark.range(110_000).select(F.format_string("Firm %d", "id").alias("name"))
+    copies = spark.range(10_000).select(F.format_string("fírm %d", "id").alias("name"))
+    df = names.union(copies)
+    _, suspects = duplicates._screened(df, df.columns, fold)
+    assert 20_000 <= suspects.count() < 20_500
+    kept = duplicates.remove_duplicates(df)
+    assert kept.count() == 110_000
+    assert kept.exceptAll(names).isEmpty()
+
+
+def test_removing_duplicates_folds_a_row_once_per_scan(spark):
+    plan = plan_of(duplicates.remove_duplicates(reports(spark, STATED * 2)))
+    assert plan.count("concat_ws(") == plan.count(") Scan ExistingRDD") == 2
+
+
 def widest_shuffle(df):
     return max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(df))))
 
